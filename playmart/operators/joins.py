@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Key, how: str = "left") ->
       aggregated on the join key, or if the next step could reuse the join's partitioning.
     """
     key = key_columns(on)
-    key_hash = F.hash(*map(quote_name, key))
-    salt = F.when(any_null(key), F.hash(*map(quote_name, rows.columns))).otherwise(key_hash)
+    # A literal zero would be folded away, and the extra join key with it.
+    zero = F.hash(quote_name(key[0])) * 0
+    salt = F.when(any_null(key), F.hash(*map(quote_name, rows.columns))).otherwise(zero)
     salted = rows.withColumn("_salt", salt)
-    return salted.join(dimension.withColumn("_salt", key_hash), ["_salt", *key], how).drop("_salt")
+    return salted.join(dimension.withColumn("_salt", zero), [*key, "_salt"], how).drop("_salt")

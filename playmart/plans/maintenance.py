@@ -41,14 +41,17 @@ def truncate_and_reload(
     """Refresh a table in place, so that its location and grants stay what they are.
 
     The rows first go into a clone, ``<name>_new``; the table is emptied only once they have all
-    passed its checks. ``after_step`` is told of each step and the table that it concerned.
+    passed its checks. After a later failure the clone stays, as the only full copy of the rows.
+    ``after_step`` is told of each step and the table that it concerned.
     """
     after_step("start", spec)
-    clone_name = f"{spec.name}_new"
-    warehouse.drop_tables([spec.named(clone_name)])
-    clone = warehouse.clone_empty(spec, clone_name)
+    clone = warehouse.clone_empty(spec, f"{spec.name}_new")
     after_step("clone", clone)
-    warehouse.append(clone, rows)
+    try:
+        warehouse.append(clone, rows)
+    except Exception:
+        warehouse.drop_tables([clone])
+        raise
     after_step("fill", clone)
     warehouse.truncate(spec)
     after_step("truncate", spec)

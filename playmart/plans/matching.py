@@ -68,7 +68,8 @@ def match_tolerantly(plays: DataFrame, songs: DataFrame, max_gap: float = 2.0) -
     around = nearest_by_length(probes, entries, ["text"], max_gap)
     best = F.least(scored(F.col("below")), scored(F.col("above"))).alias("best")
     winners = around.select(*PROBE, best).where(F.col("best").isNotNull())
-    return lookup(plays, winners.select(*PROBE, "best.*"), PROBE)
+    found = ["best.song_id", "best.artist_id", "best.gap_seconds"]
+    return lookup(plays, winners.select(*PROBE, *found), PROBE)
 
 
 def nearest_by_length(
