@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import any_null, quote_name
+from playmart.functions.values import any_null, column, quote_name
 from playmart.operators.keys import Key, key_columns
 
 
@@ -19,8 +19,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: Key, how: str = "left") ->
       aggregated on the join key, or if the next step could reuse the join's partitioning.
     """
     key = key_columns(on)
-    # A literal zero would be folded away, and the extra join key with it.
-    zero = F.hash(quote_name(key[0])) * 0
-    salt = F.when(any_null(key), F.hash(*map(quote_name, rows.columns))).otherwise(zero)
+    scattered = F.when(any_null(key), F.hash(*map(quote_name, rows.columns)))
+    salt = scattered.otherwise(F.hash(*map(quote_name, key)))
+    # Equal numbers of different types have different hashes.
+    same_salt = F.hash(*[column(name).try_cast(rows.schema[name].dataType) for name in key])
     salted = rows.withColumn("_salt", salt)
-    return salted.join(dimension.withColumn("_salt", zero), [*key, "_salt"], how).drop("_salt")
+    return salted.join(dimension.withColumn("_salt", same_salt), ["_salt", *key], how).drop("_salt")

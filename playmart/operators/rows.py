@@ -1,15 +1,17 @@
 """Projections and filters over any table. None of them shuffles."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from playmart.functions.text import empty_to_null, sanitize
-from playmart.functions.values import all_of, column, nan_to_null
+from playmart.functions.values import all_of, column, nan_to_null, quote_name
+
+_COLUMNS_PER_STEP = 3
 
 
 class MissingColumnError(ValueError):
@@ -49,33 +51,32 @@ def union_labelled(batches: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def sanitize_table(rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
-    """Neutralize HTML in every text column except those in ``skip``."""
-    return _convert_by_type(rows, {StringType: sanitize}, skip)
+    """Neutralize HTML in every text column except those in ``skip``.
+
+    Columns are done a few at a time, each batch inside a one-row generator. That keeps the
+    optimizer from merging the batches, or copying them into later filters, until the generated
+    method is too long for the JVM to compile and runs several times slower.
+    """
+    names = rows.columns
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skip]
+    for batch in batched(texts, _COLUMNS_PER_STEP):
+        sanitized = F.struct(*[sanitize(column(name)).alias(name) for name in batch])
+        others = [quote_name(name) for name in names if name not in batch]
+        rows = rows.select(*others, F.inline(F.array(sanitized)))
+    return rows.select(*map(quote_name, names))
 
 
 def blanks_to_null(
     rows: DataFrame, skip: Sequence[str] = (), keep_empty_text: bool = False
 ) -> DataFrame:
     """Turn NaN and, unless it is to be kept, empty text into null."""
-    rules = {DoubleType: nan_to_null, FloatType: nan_to_null}
+    rules = {"double": nan_to_null, "float": nan_to_null}
     if not keep_empty_text:
-        rules[StringType] = empty_to_null
-    return _convert_by_type(rows, rules, skip)
+        rules["string"] = empty_to_null
+    affected = [(name, kind) for name, kind in rows.dtypes if kind in rules and name not in skip]
+    return rows.withColumns({name: rules[kind](column(name)) for name, kind in affected})
 
 
 def clean(rows: DataFrame, skip: Sequence[str] = (), keep_empty_text: bool = False) -> DataFrame:
     """What every value goes through before it is stored: sanitizing, then nulls for blanks."""
     return blanks_to_null(sanitize_table(rows, skip), skip, keep_empty_text)
-
-
-def _convert_by_type(
-    rows: DataFrame,
-    rules: Mapping[type[DataType], Callable[[Column], Column]],
-    skip: Sequence[str],
-) -> DataFrame:
-    converted = {
-        field.name: rules[type(field.dataType)](column(field.name))
-        for field in rows.schema
-        if type(field.dataType) in rules and field.name not in skip
-    }
-    return rows.withColumns(converted) if converted else rows

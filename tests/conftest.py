@@ -1,10 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.session import configured
 from playmart.warehouse.store import Warehouse
+from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,19 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def dataset(request, data_root, tmp_path_factory):
+    """The folder of the dataset that the test is parametrized with."""
+    writers = {"awkward": write_awkward_dataset, "empty": write_empty_dataset}
+    if request.param not in writers:
+        return str(data_root / request.param)
+    folder = tmp_path_factory.getbasetemp() / request.param
+    if not folder.exists():
+        folder.mkdir()
+        writers[request.param](folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.temporary(spark)
@@ -39,16 +55,5 @@ def warehouse(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def apply(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
