@@ -5,12 +5,14 @@ from functools import reduce
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import empty_to_null, sanitize
 from playmart.functions.values import all_of, column, nan_to_null, quote_name
 
+# Sanitizing more columns in one step generates a method that is too long for the JVM to compile,
+# and runs three times slower.
 _COLUMNS_PER_STEP = 3
 
 
@@ -50,19 +52,24 @@ def union_labelled(batches: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_batches(rows.select(F.lit(name).alias(label), "*") for name, rows in batches.items())
 
 
-def sanitize_table(rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
-    """Neutralize HTML in every text column except those in ``skip``.
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``rows.withColumns(columns)`` for costly expressions; the columns come last.
 
-    Columns are done a few at a time, each batch inside a one-row generator. That keeps the
-    optimizer from merging the batches, or copying them into later filters, until the generated
-    method is too long for the JVM to compile and runs several times slower.
+    The optimizer copies an ordinary column's expression into every later filter that mentions
+    it. It does not look through a generator, here one of a single row, while filters on the other
+    columns still reach the scan.
     """
+    others = [quote_name(name) for name in rows.columns if name not in columns]
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*others, F.inline(F.array(values)))
+
+
+def sanitize_table(rows: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+    """Neutralize HTML in every text column except those in ``skip``."""
     names = rows.columns
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in skip]
     for batch in batched(texts, _COLUMNS_PER_STEP):
-        sanitized = F.struct(*[sanitize(column(name)).alias(name) for name in batch])
-        others = [quote_name(name) for name in names if name not in batch]
-        rows = rows.select(*others, F.inline(F.array(sanitized)))
+        rows = compute_once(rows, {name: sanitize(column(name)) for name in batch})
     return rows.select(*map(quote_name, names))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.text import is_filled
 from playmart.functions.times import from_epoch_millis
 from playmart.functions.values import is_finite, parse_user_id
-from playmart.operators.rows import blanks_to_null
+from playmart.operators.rows import blanks_to_null, compute_once
 from playmart.schemas import ORIGIN
 
 PLAY_PAGE = "NextSong"
@@ -23,9 +23,8 @@ def only_plays(events: DataFrame) -> DataFrame:
 
 def with_identity(events: DataFrame) -> DataFrame:
     """Add ``start_time`` and the numeric ``user_id``; each is null where the event gives none."""
-    return events.withColumns(
-        {"start_time": from_epoch_millis(F.col("ts")), "user_id": parse_user_id(F.col("userid"))}
-    )
+    start_time, user_id = from_epoch_millis(F.col("ts")), parse_user_id(F.col("userid"))
+    return compute_once(events, {"start_time": start_time, "user_id": user_id})
 
 
 def identified(events: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def coerce_types(events: DataFrame, strict: bool = False) -> DataFrame:
     value that cannot be converted becomes null, or with ``strict`` fails the job.
     """
     ts, registration, userid = F.col("ts"), F.col("registration"), F.col("userid")
-    event_time, user_id = from_epoch_millis(ts), parse_user_id(userid)
+    events, event_time, user_id = with_identity(events), F.col("start_time"), F.col("user_id")
     registered_at = from_epoch_millis(F.when(is_finite(registration), F.floor(registration)))
     if strict:
         culprit = (

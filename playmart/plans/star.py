@@ -14,7 +14,7 @@ from playmart.functions.text import is_filled, sanitize
 from playmart.functions.times import calendar_fields, from_epoch_millis
 from playmart.functions.values import any_null, parse_user_id
 from playmart.operators.keys import drop_null_keys, keep_first
-from playmart.operators.rows import clean
+from playmart.operators.rows import clean, compute_once
 from playmart.plans.events import identified, only_plays, with_identity
 from playmart.plans.matching import PROBE, match_exactly
 from playmart.schemas import ORIGIN
@@ -60,10 +60,11 @@ def artist_candidates(records: DataFrame, mode: LoadMode = BULK) -> Candidates:
 def user_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
     """The plays of signed-up users. Plays while logged out and those of user 0 are skipped."""
     user_id = F.col("user_id")
-    profiles = only_plays(events).select(
+    plays = compute_once(only_plays(events), {"user_id": parse_user_id(F.col("userid"))})
+    profiles = plays.select(
         *ORIGIN,
         "userid",
-        parse_user_id(F.col("userid")).alias("user_id"),
+        "user_id",
         F.col("firstname").alias("first_name"),
         F.col("lastname").alias("last_name"),
         "gender",
@@ -98,8 +99,8 @@ def play_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
 
 def play_times(events: DataFrame) -> DataFrame:
     """The ``start_time`` of every play that has one, whoever played it."""
-    times = only_plays(events).select(from_epoch_millis(F.col("ts")).alias("start_time"))
-    return drop_null_keys(times, "start_time")
+    plays = compute_once(only_plays(events), {"start_time": from_epoch_millis(F.col("ts"))})
+    return drop_null_keys(plays.select("start_time"), "start_time")
 
 
 def with_calendar(times: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from playmart.operators.joins import lookup
 from playmart.operators.keys import keep_first
 from playmart.plans.events import is_play, only_plays, with_identity
 from playmart.schemas import ORIGIN
-from playmart.sources.json_lines import field_kinds
+from playmart.sources.json_lines import count_shapes
 from playmart.warehouse.specs import SONGPLAYS, TableSpec
 
 
@@ -20,7 +20,7 @@ def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
     Lines are first counted per file and shape, of which there are few, and only the shapes are
     taken apart into fields.
     """
-    shapes = field_kinds(lines).groupBy("file_path", "names", "kinds").agg(F.count("*").alias("n"))
+    shapes = count_shapes(lines)
     field = F.explode(F.array_union("names", F.lit(schema.names))).alias("field")
     # Counted from the end, because the last value of a repeated name is the one that counts.
     place = F.array_position(F.reverse("names"), F.col("field")).cast("int")
@@ -29,7 +29,7 @@ def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
         shapes.select("*", field)
         .groupBy("field", kind, F.col("field").isin(schema.names).alias("is_declared"))
         .agg(
-            F.sum("n").alias("n_lines"),
+            F.sum("n_lines").alias("n_lines"),
             F.count_distinct("file_path").alias("n_files"),
             F.min("file_path").alias("first_file"),
         )

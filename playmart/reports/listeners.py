@@ -17,6 +17,7 @@ from playmart.operators.rows import filter_equals, union_batches
 from playmart.operators.sequences import with_next, with_running_totals
 from playmart.plans.events import LEVELS, PLAY_PAGE, of_real_users
 from playmart.schemas import ORIGIN
+from playmart.scratch import Scratch
 from playmart.warehouse.specs import TableSpec
 
 MILLIS_PER_HOUR = 3_600_000
@@ -132,20 +133,34 @@ def cohort_retention(plays: DataFrame) -> DataFrame:
 
 def level_history(events: DataFrame) -> DataFrame:
     """Each user's free and paid periods by event time, as a type 2 slowly changing dimension."""
-    levels = of_real_users(events.where(F.col("level").isin(*LEVELS)))
-    key = ["user_id", "start_time"]
-    levels = keep_first(levels.select(*key, "level", *ORIGIN), key, ORIGIN).drop(*ORIGIN)
-    hour = time_slot(F.col("start_time"), 3600)
-    linked = with_next(levels, ["user_id"], "start_time", hour, ["level", "start_time"])
-    changed_at = F.when(F.col("next.level") != F.col("level"), F.col("next.start_time"))
-    linked = linked.select(*key, "level", changed_at.alias("changed_at"))
-    changes = F.col("changed_at").isNotNull().cast("int")
-    counted = with_running_totals(linked, ["user_id"], ["start_time"], hour, n_changes=changes)
+    pieces = Scratch(events.sparkSession).save(_hourly_level_runs(events))
+    hour = F.col("hour")
+    linked = with_next(pieces, ["user_id"], "valid_from", hour, ["level", "valid_from"])
+    changed_at = F.when(F.col("next.level") != F.col("level"), F.col("next.valid_from"))
+    linked = linked.withColumn("valid_to", changed_at).drop("next")
+    changes = F.col("valid_to").isNotNull().cast("int")
+    counted = with_running_totals(linked, ["user_id"], ["valid_from"], hour, n_changes=changes)
     version_no = (F.col("n_changes") - changes + 1).cast("int").alias("version_no")
     return counted.groupBy("user_id", version_no, "level").agg(
-        F.min("start_time").alias("valid_from"),
-        F.max("changed_at").alias("valid_to"),
-        F.count("*").alias("n_events"),
+        F.min("valid_from").alias("valid_from"),
+        F.max("valid_to").alias("valid_to"),
+        F.sum("n_events").alias("n_events"),
+    )
+
+
+def _hourly_level_runs(events: DataFrame) -> DataFrame:
+    """Runs of one level within a user's hour; there are far fewer of them than events."""
+    key = ["start_time", "user_id"]
+    levels = of_real_users(events.where(F.col("level").isin(*LEVELS)))
+    in_hour = Window.partitionBy("hour", "user_id").orderBy("start_time")
+    return (
+        keep_first(levels.select(*key, "level", *ORIGIN), key, ORIGIN)
+        .withColumn("hour", time_slot(F.col("start_time"), 3600))
+        .withColumn("is_change", F.col("level") != F.lag("level").over(in_hour))
+        .withColumn("run", F.count_if("is_change").over(in_hour))
+        .groupBy("hour", "user_id", "run", "level")
+        .agg(F.min("start_time").alias("valid_from"), F.count("*").alias("n_events"))
+        .drop("run")
     )
 
 

@@ -10,9 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from playmart.functions.text import is_blank
+from playmart.operators.rows import compute_once
 from playmart.schemas import ORIGIN
 from playmart.scratch import Scratch
 from playmart.sources.files import list_files, number_lines, read_lines
@@ -26,6 +34,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _ERROR,
 }
 _STRING_MARK = "="
+_KINDS = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -82,13 +91,13 @@ def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> D
     typed = sorted((f for f in schema if f.dataType != StringType()), key=lambda f: f.name)
     as_text = [StructField(_STRING_MARK + field.name, StringType()) for field in typed]
     second_try = F.when(record[_ERROR].isNotNull(), _parse(_mark_strings(body), as_text))
-    parsed = lines.withColumn("record", _once(_parse(body, schema.fields)))
-    parsed = parsed.withColumn("_tokens", _once(second_try))
+    first_try = {"record": _parse(body, schema.fields), "_is_blank": is_blank(body)}
+    parsed = compute_once(compute_once(lines, first_try), {"_tokens": second_try})
 
     misfits = [F.when(_is_misfit(field, record, tokens), field.name) for field in typed]
     bad_field = F.coalesce(*misfits, F.lit(None).cast("string"))
     verdict = (
-        F.when(is_blank(body), None)
+        F.when(F.col("_is_blank"), None)
         .when(record.isNull() | tokens[_ERROR].isNotNull() | _has_trailer(body), "not_object")
         .when(tokens.isNotNull() & bad_field.isNotNull(), "wrong_type")
     )
@@ -97,25 +106,34 @@ def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> D
         verdict = F.when(verdict.isNotNull(), F.raise_error(message)).cast("string")
     reason = F.col("reason")
     outcome = {
-        "record": F.when(reason.isNull() & ~is_blank(body), record.dropFields(_ERROR)),
+        "record": F.when(reason.isNull() & ~F.col("_is_blank"), record.dropFields(_ERROR)),
         "bad_field": F.when(reason == "wrong_type", bad_field),
         "body": F.when(reason.isNotNull(), body),
     }
-    return parsed.withColumn("reason", _once(verdict)).withColumns(outcome).drop("_tokens")
+    judged = compute_once(parsed, {"reason": verdict})
+    return judged.withColumns(outcome).drop("_tokens", "_is_blank")
 
 
-def field_kinds(lines: DataFrame) -> DataFrame:
-    """``(file_path, names, kinds)`` for each line that is one JSON object, whatever it holds.
+def count_shapes(lines: DataFrame) -> DataFrame:
+    """``n_lines`` per ``file_path`` and shape, over the lines that are one JSON object.
 
-    The two arrays follow the line's top-level fields in order, repeated names included.
+    A shape is two arrays, the ``names`` and ``kinds`` of the top-level fields in their order,
+    repeated names included. Equal shapes may come in several rows.
     """
-    body = F.col("body")
-    is_object = body.rlike(r"\A\s*\{") & _parse(body, [])[_ERROR].isNull() & ~_has_trailer(body)
-    fields = F.from_json(_mark_strings(body), "map<string, string>", _STRICT_JSON)
-    objects = lines.where(is_object).select("file_path", _once(fields).alias("fields"))
-    names = F.transform(F.map_keys("fields"), lambda name: F.substr(name, F.lit(2)))
-    kinds = F.transform(F.map_values("fields"), _kind)
-    return objects.select("file_path", names.alias("names"), kinds.alias("kinds"))
+    body, parsed = F.col("body"), F.col("parsed")
+    wrapped = F.concat(F.lit('{"fields":'), _mark_strings(body), F.lit("}"))
+    as_map = _parse(wrapped, [StructField("fields", MapType(StringType(), StringType()))])
+    objects = compute_once(lines.where(~_has_trailer(body)), {"parsed": as_map})
+    objects = objects.where(parsed[_ERROR].isNull() & parsed["fields"].isNotNull())
+    initials = F.transform(F.map_values(parsed["fields"]), lambda token: F.left(token, F.lit(1)))
+    shape = [F.map_keys(parsed["fields"]).alias("marked_names"), initials.alias("initials")]
+    return (
+        objects.groupBy("file_path", *shape)
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("names", F.transform("marked_names", lambda name: F.substr(name, F.lit(2))))
+        .withColumn("kinds", F.transform("initials", _kind))
+        .drop("marked_names", "initials")
+    )
 
 
 def _records(parsed: DataFrame, schema: StructType, origin: list[str]) -> DataFrame:
@@ -128,11 +146,6 @@ def _parse(text: Column, fields: list[StructField]) -> Column:
     return F.from_json(text, StructType([*fields, StructField(_ERROR, StringType())]), _STRICT_JSON)
 
 
-def _once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def _mark_strings(body: Column) -> Column:
     """Put a mark at the start of every JSON string, so that ``"39"`` and ``39`` differ as text."""
     return F.regexp_replace(body, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{_STRING_MARK}$1')
@@ -149,14 +162,11 @@ def _has_trailer(body: Column) -> Column:
 
 
 def _kind(token: Column) -> Column:
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_STRING_MARK), "string")
-        .when(token.startswith("{"), "object")
-        .when(token.startswith("["), "array")
-        .when(token.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    """The kind of a JSON value, from the first character of its marked text."""
+    kind = F.when(token.isNull(), "null")
+    for initial, name in _KINDS.items():
+        kind = kind.when(token.startswith(initial), name)
+    return kind.otherwise("number")
 
 
 def _is_misfit(field: StructField, record: Column, tokens: Column) -> Column:
@@ -166,5 +176,5 @@ def _is_misfit(field: StructField, record: Column, tokens: Column) -> Column:
         return token.isNotNull() & token.try_cast(field.dataType).isNull()
     unread = token.isNotNull() & record[field.name].isNull()
     if isinstance(field.dataType, NumericType):
-        return unread | token.rlike(rf"\A[{_STRING_MARK}{{\[tf]")
+        return unread | F.left(token, F.lit(1)).isin(*_KINDS)
     return unread
