@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from playmart.plans.star import MODES, LoadMode
 from playmart.reports import charts
 from playmart.schemas import TREE_SCHEMAS
 from playmart.session import build_session
+from playmart.sources.jdbc import connect
 from playmart.sources.pipe_csv import write_export
 from playmart.streaming.loads import follow_tree
 from playmart.streaming.runner import Schedule
@@ -70,6 +72,14 @@ def export_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
     write_export(warehouse.read(TABLES[args.table]), args.folder)
 
 
+def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Replace the five star tables in a relational database."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = connect(warehouse.spark, args.url, properties)
+    for spec in STAR:
+        database.publish(spec, warehouse.read(spec))
+
+
 def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small files of a table."""
     maintenance.compact(warehouse, TABLES[args.table])
@@ -141,6 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     add(export_csv, place, table).add_argument("folder")
     add(compact, place, table)
 
+    sub = add(publish, place)
+    sub.add_argument("url", help="a JDBC URL")
+    sub.add_argument("--properties", type=Path, help="a JSON file with the user, password and so on")
+
     sub = add(top_songs, place)
     sub.add_argument("--year", type=int, required=True)
     sub.add_argument("--rows", type=int, default=10)

@@ -9,7 +9,8 @@ ALLOWED_TAGS = "a abbr acronym b blockquote code em i li ol strong ul".split()
 _TAG = "/?(?:" + "|".join(ALLOWED_TAGS) + ")"
 _ENTITY = "(?:[A-Za-z][A-Za-z0-9]*+|#[0-9]++|#[xX][0-9A-Fa-f]++);"
 _SANITIZING_STEPS = (
-    ("(?s)<!--.*?-->", ""),
+    # An unclosed comment is matched and put back, or every further "<!--" would search to the end.
+    ("(?s)<!--.*?-->|(<!--.*)", "$1"),
     (f"&(?!{_ENTITY})", "&amp;"),
     (f"<(?!{_TAG}>)", "&lt;"),
     (f">(?<!<{_TAG}>)", "&gt;"),

@@ -56,6 +56,18 @@ def audit_star_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_play_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored plays credited to another artist than their song's, which skews artist charts."""
+    data = Dataset(spark, data_dir)
+    return matches.miscredited_plays(data.stored(SONGPLAYS), data.stored(SONGS))
+
+
+def stale_user_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored names, genders and levels that the user's latest logged play contradicts."""
+    data = Dataset(spark, data_dir)
+    return audits.differences(data.stored(USERS), deliveries.latest_profiles(data.events), USERS.key)
+
+
 def profile_log_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and markup in every field of the log."""
     return audits.profile_columns(Dataset(spark, data_dir).events.drop(*ORIGIN))

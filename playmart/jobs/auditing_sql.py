@@ -5,6 +5,7 @@ from pyspark.sql.types import StringType
 from playmart.jobs.cleaning_sql import SONGS_WITH_ARTISTS
 from playmart.jobs.common_sql import (
     catalog_cte,
+    cleaned,
     events_cte,
     json_cte,
     log_tables_cte,
@@ -87,6 +88,26 @@ FOREIGN_KEY_AUDITS = " UNION ALL ".join(
     ]
 )
 
+MISCREDITED_PLAYS = """
+SELECT song_id, p.artist_id, count(*) AS n_plays, min(start_time) AS first_play,
+    max(start_time) AS last_play, s.artist_id AS song_artist_id
+FROM stored_plays p JOIN stored_songs s USING (song_id)
+WHERE p.artist_id IS DISTINCT FROM s.artist_id GROUP BY ALL
+"""
+
+STALE_USER_VALUES = f"""
+WITH {events_cte()},
+    latest AS (
+        SELECT user_id, {cleaned("firstname")} AS first_name, {cleaned("lastname")} AS last_name,
+            {cleaned("p.gender")} AS gender, {cleaned("p.level")} AS level
+        FROM logged_plays p WHERE start_time IS NOT NULL AND user_id > 0
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, file_path, line_no) = 1)
+""" + " UNION ALL ".join(
+    f"""SELECT user_id, '{name}' AS column_name, u.{name} AS stored_value, l.{name} AS expected_value
+    FROM stored_users u JOIN latest l USING (user_id) WHERE u.{name} IS DISTINCT FROM l.{name}"""
+    for name in ("first_name", "last_name", "gender", "level")
+)
+
 LOG_PROFILE = " UNION ALL ".join(
     _column_profile(field.name.lower(), field.dataType == StringType()) for field in LOG_SCHEMA
 )

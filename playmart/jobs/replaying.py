@@ -15,7 +15,7 @@ from playmart.operators.keys import flag_new
 from playmart.reports.wide import with_attributes
 from playmart.schemas import ORIGIN
 from playmart.scratch import Scratch
-from playmart.session import LISTING_SETTINGS, configured
+from playmart.session import TINY_FILE_SETTINGS, configured
 from playmart.sources.archive import restore_tree
 from playmart.streaming import counts, levels, matches, stretches
 from playmart.streaming.loads import follow_tree
@@ -125,5 +125,5 @@ def _replay_tree(data: Dataset, warehouse: Warehouse, tree: str) -> None:
     root, schedule = Scratch(data.spark).folder, _new_schedule(data.spark)
     for files in cut_into_deliveries(data.table(f"{tree}_lines"), F.col("file_path"), N_DELIVERIES):
         restore_tree(files, root)
-        with configured(data.spark, LISTING_SETTINGS):
+        with configured(data.spark, TINY_FILE_SETTINGS):
             follow_tree(warehouse, tree, root, schedule).awaitTermination()

@@ -1,5 +1,7 @@
 """Jobs that create, fill, refresh and repair warehouse tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the staged files into the stored plays; return all plays, flagging the new."""
     data = Dataset(spark, data_dir)
-    warehouse = data.sandbox(SONGPLAYS)
-    loads.load_staged_files(warehouse, SONGPLAYS, data.restore("staged_csv"))
-    return flag_new(warehouse.read(SONGPLAYS), data.stored(SONGPLAYS), SONGPLAYS.key)
+    # Staged rows are prepared already, so only the key is enforced and values go in as they are.
+    target = replace(SONGPLAYS, max_lengths={})
+    warehouse = data.sandbox(target)
+    loads.load_staged_files(warehouse, target, data.restore("staged_csv"))
+    return flag_new(warehouse.read(target), data.stored(target), target.key)
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,13 @@ def repair_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.select(*SONGPLAYS.names, (~F.col("untouched")).alias("repaired"))
 
 
+def compact_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the stored plays into few files in key order, and return the table."""
+    warehouse = Dataset(spark, data_dir).sandbox(SONGPLAYS)
+    maintenance.compact(warehouse, SONGPLAYS)
+    return warehouse.read(SONGPLAYS)
+
+
 def backfill_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the time rows that stored plays lack; return the time table, flagging the new."""
     data = Dataset(spark, data_dir)

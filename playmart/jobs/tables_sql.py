@@ -72,6 +72,8 @@ LEFT JOIN new_plays n ON n.start_time = p.start_time
     AND n.user_id = CASE WHEN p.song_id IS NULL THEN p.user_id END
 """
 
+UNCHANGED_PLAYS = "SELECT * FROM stored_plays"
+
 BACKFILLED_TIMES = f"""
 WITH play_times AS ({calendar_of("stored_plays")})
 SELECT * FROM {merged("stored_times", "play_times", "start_time")}

@@ -1,16 +1,18 @@
 """Iterative graph algorithms on edge tables.
 
-Each iteration is written to the shared folder, which keeps plans short and means that a lost
-executor costs at most the current iteration.
+Progress is written to the shared folder, which keeps plans short and means that a lost executor
+costs at most a few iterations.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.values import sum_where
 from playmart.operators.joins import lookup
 from playmart.scratch import Scratch
 
+_ITERATIONS_PER_SAVE = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of undirected ``(source, target)`` edges as ``(node, component)``.
@@ -65,55 +67,70 @@ def pagerank(
     """Score the nodes of ``(source, target, weight)`` edges; the scores add up to 1.
 
     Returns ``(node, score, weight_in, weight_out)``. A node without outgoing edges spreads its
-    score evenly over all nodes. Edges are partitioned once, those of a hub in several shards, so
-    an iteration moves only scores and partial sums.
+    score evenly over all nodes. The links are partitioned once, those of a hub in several shards,
+    so an iteration is one join and one sum that move only scores.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.save(edges)
-    is_sink = F.col("n_shards") == 0
     nodes, counts = scratch.save_and_measure(
-        _node_weights(edges, edges_per_shard), n_nodes=F.count("*"), n_sinks=F.count_if(is_sink)
+        _node_weights(edges, edges_per_shard),
+        n_nodes=F.greatest(F.count("*"), F.lit(1)),
+        n_sinks=F.count_if(F.col("weight_out") == 0),
     )
-    n_nodes = max(counts["n_nodes"], 1)
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-    stranded = counts["n_sinks"] / n_nodes
-
-    shares = _sharded_shares(edges, nodes).repartition("node", "shard").persist()
-    shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    flow = [F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("flow")]
-    kept = [F.max(name).alias(name) for name in ("weight_in", "weight_out", "n_shards")]
-    idle = nodes.withColumn("flow", F.lit(0.0))
+    n_nodes, sink_share = counts["n_nodes"], counts["n_sinks"] / counts["n_nodes"]
+    pool = _vertex(F.lit(None).cast(nodes.schema["node"].dataType), F.lit(n_nodes), edges_per_shard)
+    links = scratch.save(_links(edges, nodes, pool, damping, n_nodes))
+    links = links.repartition("vertex", "shard").sortWithinPartitions("vertex", "shard").persist()
+
+    pooled = F.lit((1 - damping + damping * sink_share) / n_nodes)
+    scores = nodes.select("vertex", F.lit(1 / n_nodes).alias("score"))
+    scores = scores.union(nodes.limit(1).select(pool, pooled))
+    shard = F.explode(F.sequence(F.lit(0), F.col("vertex.n_shards") - 1)).alias("shard")
+    received = F.sum(F.col("score") * F.col("factor")).alias("score")
     try:
-        for _ in range(iterations):
-            flows = scores.where(~is_sink).select("node", "score", shard)
-            flows = flows.join(shares, ["node", "shard"]).select(*flow)
-            base = (1 - damping + damping * stranded) / n_nodes
-            scores, totals = scratch.save_and_measure(
-                idle.unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*kept, (F.sum("flow") * damping + base).alias("score")),
-                stranded=sum_where(is_sink, "score"),
-            )
-            stranded = totals["stranded"]
+        for done in range(1, iterations + 1):
+            flows = scores.select("*", shard).join(links, ["vertex", "shard"])
+            scores = flows.groupBy(F.col("receiver").alias("vertex")).agg(received)
+            if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
+                scores = scratch.save(scores)
     finally:
-        shares.unpersist()
-    return scores.select("node", "score", "weight_in", "weight_out")
+        links.unpersist()
+    return nodes.join(scores, "vertex").select("node", "score", "weight_in", "weight_out")
+
+
+def _vertex(node: Column, n_edges: Column, edges_per_shard: int) -> Column:
+    """A node with the number of shards that its links lie in, so that its score can find them."""
+    return F.struct(node.alias("node"), (F.floor(n_edges / edges_per_shard) + 1).alias("n_shards"))
 
 
 def _node_weights(edges: DataFrame, edges_per_shard: int) -> DataFrame:
     ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"), "weight")
     leaves = F.col("end") == 0
     return ends.groupBy("node").agg(
+        _vertex(F.col("node"), F.count_if(leaves), edges_per_shard).alias("vertex"),
         sum_where(~leaves, "weight").alias("weight_in"),
         sum_where(leaves, "weight").alias("weight_out"),
-        F.ceil(F.count_if(leaves) / edges_per_shard).alias("n_shards"),
     )
 
 
-def _sharded_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return lookup(edges.withColumnRenamed("source", "node"), nodes, "node").select(
-        "node",
-        F.pmod(F.xxhash64("target"), F.col("n_shards")).alias("shard"),
-        "target",
-        (F.col("weight") / F.col("weight_out")).alias("share"),
+def _links(edges: DataFrame, nodes: DataFrame, pool: Column, damping: float, n_nodes: int) -> DataFrame:
+    """One iteration as links: each ``receiver`` gets ``factor`` times the score of ``vertex``.
+
+    What all nodes get alike, from random jumps and from nodes without edges, would need a total
+    over all scores in every iteration. Instead it is the score of one extra vertex, the pool,
+    which links to every node and is itself fed by the share of each link that ends up spread.
+    """
+
+    def seen_from(end: str, **columns: Column) -> DataFrame:
+        return nodes.select(F.col("node").alias(end), *[c.alias(n) for n, c in columns.items()])
+
+    vertex, is_sink = F.col("vertex"), F.col("weight_out") == 0
+    receivers = seen_from("target", receiver=vertex, spread=F.when(is_sink, 1.0).otherwise(1 - damping))
+    edges = lookup(edges, seen_from("source", vertex=vertex, total=F.col("weight_out")), "source")
+    along_edges = lookup(edges, receivers, "target").select(
+        "vertex", "receiver", (damping * F.col("weight") / F.col("total")).alias("factor"), "spread"
     )
+    to_nodes = along_edges.union(receivers.select(pool, "receiver", F.lit(1.0), "spread"))
+    to_pool = to_nodes.groupBy("vertex").agg(pool, F.sum(F.col("factor") * F.col("spread")) / n_nodes)
+    shard = F.pmod(F.xxhash64("receiver"), F.col("vertex.n_shards"))
+    return to_nodes.drop("spread").union(to_pool).withColumn("shard", shard)

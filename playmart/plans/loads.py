@@ -20,7 +20,7 @@ from playmart.plans import star
 from playmart.plans.star import BULK, LoadMode
 from playmart.schemas import ORIGIN, TREE_SCHEMAS
 from playmart.scratch import Scratch
-from playmart.session import in_parallel
+from playmart.session import TINY_FILE_SETTINGS, configured, in_parallel
 from playmart.sources.files import read_lines
 from playmart.sources.json_lines import JSON_FILES, Delivery, stage_delivery
 from playmart.sources.pipe_csv import read_staged
@@ -105,7 +105,8 @@ def stage_trees(
     def stage(tree: str) -> Callable[[], Delivery]:
         return lambda: stage_delivery(trees[tree], TREE_SCHEMAS[tree], scratch, strict)
 
-    return in_parallel(scratch.spark, {tree: stage(tree) for tree in trees})
+    with configured(scratch.spark, TINY_FILE_SETTINGS):
+        return in_parallel(scratch.spark, {tree: stage(tree) for tree in trees})
 
 
 def quarantine(warehouse: Warehouse, deliveries: Mapping[str, Delivery]) -> int:

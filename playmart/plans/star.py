@@ -16,11 +16,19 @@ from playmart.functions.values import any_null, parse_user_id
 from playmart.operators.keys import drop_null_keys, keep_first
 from playmart.operators.rows import clean, compute_once
 from playmart.plans.events import identified, only_plays, with_identity
-from playmart.plans.matching import PROBE, match_exactly
+from playmart.plans.matching import PROBE, STRICT_PROBE, match_exactly
 from playmart.schemas import ORIGIN
 from playmart.warehouse.constraints import is_too_long
 from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS, USERS, TableSpec
 
+# The raw fields that have another name in their table.
+ARTIST_FIELDS = {f"artist_{name}": name for name in ARTISTS.names if name not in ARTISTS.key}
+USER_FIELDS = {"firstname": "first_name", "lastname": "last_name"}
+PLAY_FIELDS = {"sessionid": "session_id", "useragent": "user_agent"}
+
+# The columns of a play that come from the catalog, and so are clean already.
+LOOKED_UP = ("song_id", "artist_id")
+
 
 @dataclass(frozen=True)
 class LoadMode:
@@ -53,23 +61,14 @@ def song_candidates(records: DataFrame, mode: LoadMode = BULK) -> Candidates:
 
 
 def artist_candidates(records: DataFrame, mode: LoadMode = BULK) -> Candidates:
-    unprefixed = {f"artist_{name}": name for name in ARTISTS.names if name != "artist_id"}
-    return _catalog_candidates(records.withColumnsRenamed(unprefixed), ARTISTS, mode)
+    return _catalog_candidates(records.withColumnsRenamed(ARTIST_FIELDS), ARTISTS, mode)
 
 
 def user_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
     """The plays of signed-up users. Plays while logged out and those of user 0 are skipped."""
     user_id = F.col("user_id")
     plays = compute_once(only_plays(events), {"user_id": parse_user_id(F.col("userid"))})
-    profiles = plays.select(
-        *ORIGIN,
-        "userid",
-        "user_id",
-        F.col("firstname").alias("first_name"),
-        F.col("lastname").alias("last_name"),
-        "gender",
-        "level",
-    )
+    profiles = plays.withColumnsRenamed(USER_FIELDS).select(*ORIGIN, "userid", *USERS.names)
     profiles = profiles.where(is_filled(F.col("userid")) & ~user_id.eqNullSafe(0))
     profiles = clean(profiles, [*ORIGIN, "userid"], mode.keep_empty_text)
     reason = F.when(user_id.isNull(), "malformed_user_id").when(is_too_long(USERS), "too_long")
@@ -79,19 +78,9 @@ def user_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
 
 def play_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
     """The plays that have a key, still raw; :func:`finish_plays` makes facts of them."""
-    plays = with_identity(only_plays(events)).select(
-        *ORIGIN,
-        *SONGPLAYS.key,
-        "ts",
-        "userid",
-        "level",
-        F.col("sessionid").alias("session_id"),
-        "location",
-        F.col("useragent").alias("user_agent"),
-        "song",
-        "length",
-        "artist",
-    )
+    plays = with_identity(only_plays(events)).withColumnsRenamed(PLAY_FIELDS)
+    own = [name for name in SONGPLAYS.names if name not in LOOKED_UP]
+    plays = plays.select(*ORIGIN, "ts", "userid", *own, *STRICT_PROBE)
     accepted, rejected = _set_aside(plays, SONGPLAYS, F.when(any_null(SONGPLAYS.key), "null_key"))
     unused = ["ts", "userid"] if mode.match_artist else ["ts", "userid", "artist"]
     return Candidates(accepted.drop(*unused), rejected)
@@ -117,7 +106,7 @@ def finish_plays(
         probed = ["song", "artist"] if mode.match_artist else ["song"]
         plays = plays.withColumns({name: sanitize(F.col(name)) for name in probed})
     matched = match_exactly(plays.drop(*ORIGIN), songs, artists if mode.match_artist else None)
-    return clean(matched.select(*SONGPLAYS.names), ["song_id", "artist_id"], mode.keep_empty_text)
+    return clean(matched.select(*SONGPLAYS.names), LOOKED_UP, mode.keep_empty_text)
 
 
 def dim_songs(records: DataFrame, mode: LoadMode = BULK) -> DataFrame:
@@ -163,7 +152,7 @@ def play_ids(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The key and the two ids of :func:`fact_songplays`, without shuffling its long text columns."""
     plays = identified(only_plays(events)).select(*SONGPLAYS.key, *ORIGIN, *PROBE)
     first = keep_first(plays, SONGPLAYS.key, ORIGIN).drop(*ORIGIN)
-    return match_exactly(first, songs).select(*SONGPLAYS.key, "song_id", "artist_id")
+    return match_exactly(first, songs).select(*SONGPLAYS.key, *LOOKED_UP)
 
 
 def _catalog_candidates(records: DataFrame, spec: TableSpec, mode: LoadMode) -> Candidates:

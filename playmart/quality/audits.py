@@ -42,6 +42,29 @@ def audit_foreign_key(rows: DataFrame, target: DataFrame, name: str) -> DataFram
     )
 
 
+def differences(stored: DataFrame, expected: DataFrame, key: Key) -> DataFrame:
+    """The cells in which two versions of a table disagree, for the keys that both have once.
+
+    Returns the key, ``column_name``, and ``stored_value`` and ``expected_value`` as text, over the
+    columns of ``expected``. A null differs from any value.
+    """
+    key = key_columns(key)
+    names = [name for name in expected.columns if name not in key]
+
+    def as_texts(rows: DataFrame, side: str) -> DataFrame:
+        texts = F.array(*[_as_text(rows.schema[name]) for name in names])
+        return rows.select(*map(column, key), texts.alias(side))
+
+    return (
+        as_texts(stored, "stored_value")
+        .join(as_texts(expected, "expected_value"), key)
+        .where("stored_value != expected_value")
+        .withColumn("column_name", F.lit(names))
+        .select(*map(column, key), F.inline(F.arrays_zip("column_name", "stored_value", "expected_value")))
+        .where("stored_value IS DISTINCT FROM expected_value")
+    )
+
+
 def count_rows_and_nulls(rows: DataFrame, key: Key) -> DataFrame:
     """``n_rows``, ``n_keys`` and ``n_null_cells``: enough to tell two loads of a table apart."""
     n_null = sum(column(name).isNull().cast("int") for name in rows.columns)

@@ -8,10 +8,12 @@ from playmart.functions.times import from_epoch_millis
 from playmart.functions.values import any_null, or_zero
 from playmart.operators.joins import lookup
 from playmart.operators.keys import keep_first
-from playmart.plans.events import is_play, only_plays, with_identity
+from playmart.operators.rows import clean
+from playmart.plans.events import is_play, of_real_users, only_plays, with_identity
+from playmart.plans.star import USER_FIELDS
 from playmart.schemas import ORIGIN
 from playmart.sources.json_lines import count_shapes
-from playmart.warehouse.specs import SONGPLAYS, TableSpec
+from playmart.warehouse.specs import SONGPLAYS, USERS, TableSpec
 
 
 def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -76,6 +78,13 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     ).agg(F.sum("n_events").alias("n_events"), F.sum("n_plays").alias("n_plays"))
 
 
+def latest_profiles(events: DataFrame) -> DataFrame:
+    """The users table as it would be if each user's latest play won, rather than the first seen."""
+    profiles = of_real_users(only_plays(events)).withColumnsRenamed(USER_FIELDS)
+    profiles = profiles.select(*USERS.names, *ORIGIN, F.negative("ts").alias("age"))
+    return clean(keep_first(profiles, USERS.key, ["age", *ORIGIN]).select(*USERS.names))
+
+
 def overruled_values(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     """The values that a load discards because an earlier record has the same key.
 

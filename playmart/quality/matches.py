@@ -51,6 +51,17 @@ def ambiguous_matches(songs: DataFrame, events: DataFrame) -> DataFrame:
     return shared.join(demand, ["title", "duration"], "left").withColumn("n_plays", or_zero("n_plays"))
 
 
+def miscredited_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """Stored plays whose copy of ``artist_id`` is not their song's, counted per song and artist."""
+    credited = plays.where(F.col("song_id").isNotNull()).groupBy("song_id", "artist_id").agg(
+        F.count("*").alias("n_plays"),
+        F.min("start_time").alias("first_play"),
+        F.max("start_time").alias("last_play"),
+    )
+    owners = songs.select("song_id", F.col("artist_id").alias("song_artist_id"))
+    return lookup(credited, owners, "song_id", "inner").where("artist_id IS DISTINCT FROM song_artist_id")
+
+
 def missing_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """What users play that the catalog cannot match, with its demand and the likely ``cause``.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import week_start
+from playmart.functions.times import time_literal, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_k, top_k_per_group
 from playmart.scratch import Scratch
@@ -35,9 +35,15 @@ def top_songs(
     k: int = 10,
     matched_only: bool = False,
 ) -> DataFrame:
-    """:func:`most_played` among the plays that the time dimension puts in ``year``."""
+    """:func:`most_played` among the plays that the time dimension puts in ``year``.
+
+    That dimension is as large as the facts. So the span of the year's instants is read first and
+    pushed into the scan of the plays, and those of other years never enter the join.
+    """
     instants = times.where(F.col("year") == year).select("start_time")
-    plays = plays.select("start_time", "song_id", "artist_id")
+    span = instants.agg(F.min("start_time"), F.max("start_time")).first()
+    in_span = F.lit(False) if None in tuple(span) else F.col("start_time").between(*map(time_literal, span))
+    plays = plays.where(in_span).select("start_time", "song_id", "artist_id")
     in_year = lookup(plays, instants, "start_time", "left_semi")
     return most_played(in_year, songs, artists, k, matched_only)
 

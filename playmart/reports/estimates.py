@@ -17,6 +17,8 @@ LISTENER_SKETCHES = TableSpec(
 
 # Tasks' summaries are merged in this many groups before the last merge, which is a single task.
 _MERGE_GROUPS = 256
+# One task merges all quantile summaries of a level, so their number must not grow with the input.
+_MAX_QUANTILE_SUMMARIES = 16_384
 
 
 def listener_sketches(plays: DataFrame, log2_buckets: int = 13) -> DataFrame:
@@ -74,12 +76,10 @@ def length_quantiles(
 ) -> DataFrame:
     """Percentiles of played track lengths per level, off by at most 1/``accuracy`` in rank."""
     plays = only_plays(events).where(F.col("level").isin(*LEVELS) & is_finite(F.col("length")))
-    # One task merges a level's summaries, so their number follows the cluster and not the input.
-    n_summaries = 4 * events.sparkSession.sparkContext.defaultParallelism
     lengths = F.percentile_approx("length", [p / 100 for p in percentiles], accuracy)
     summaries = (
         plays.select("level", "length")
-        .coalesce(max(n_summaries, 4096))
+        .coalesce(_MAX_QUANTILE_SUMMARIES)
         .groupBy("level")
         .agg(lengths.alias("length_seconds"), F.count("*").alias("n_plays"))
         .withColumn("percentile", F.lit(list(percentiles)))

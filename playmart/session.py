@@ -10,11 +10,15 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# By default a stream looks up each of up to 10,000 new files in a task of its own.
-LISTING_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+# A catalog is one tiny file per song. Left to its defaults, Spark reads only 32 such files per
+# task, and a stream looks up each of up to 10,000 new files in a task of its own.
+TINY_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 SETTINGS = {
-    **LISTING_SETTINGS,
+    **TINY_FILE_SETTINGS,
     # Joins depend on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -48,7 +48,7 @@ def restore_tree(archive: DataFrame, root: str) -> None:
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = fs.FileSystem.from_uri(root)
+    files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     files.create_dir(base)
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     for name, parts in groupby(pieces, key=itemgetter(0)):

@@ -12,11 +12,11 @@ from playmart.warehouse.specs import SONGPLAYS
 def publish_months(plays: DataFrame, root: str) -> None:
     """Replace the folder of every month that ``plays`` touches; other months are left alone.
 
-    Rebalancing gives files of even size: a busy month is split, and a quiet one gets one file.
+    Nothing is shuffled: months are few, so each task writes its own file into each that it has.
     """
     day = F.col("start_time").cast("date")
     dated = plays.withColumns({"year": F.year(day), "month": F.month(day)})
-    writer = dated.hint("rebalance", "year", "month").write.partitionBy("year", "month")
+    writer = dated.write.partitionBy("year", "month")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(root)
 
 

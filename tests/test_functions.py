@@ -41,6 +41,7 @@ def test_sanitize_escapes_all_but_entities_and_plain_allowed_tags(spark):
         "<<b>>&lt;b>": "&lt;<b>&gt;&lt;b&gt;",
         "a<!-- x\ny -->b<!-- -->c-->": "abc--&gt;",
         "<!-->": "&lt;!--&gt;",
+        "<!-- -->" + "<!--$1" * 100_000: "&lt;!--$1" * 100_000,
         "<!<!-- -->-- x -->": "&lt;!-- x --&gt;",
         "<<!-- -->b>&am<!-- -->p;": "<b>&amp;",
     }

@@ -20,7 +20,6 @@ from playmart.warehouse.specs import (
     SONGS,
     STAR,
     TIME,
-    USERS,
     TableSpec,
 )
 from playmart.warehouse.store import Warehouse

@@ -133,7 +133,8 @@ def test_rankings_agree_with_a_window(series):
     best = top_k_per_group(series, ["group"], "value", ["tick"], 3)
     assert rows_of(best) == rows_of(in_group.where("rank <= 3"))
     assert "row_number(), 3, Partial" in final_plan(best)
-    assert rows_of(top_k(series, "value", ["tick"], 7), *overall.columns) == rows_of(overall.where("rank <= 7"))
+    best = top_k(series, "value", ["tick"], 7)
+    assert rows_of(best, *overall.columns) == rows_of(overall.where("rank <= 7"))
 
 
 def test_rank_all_carries_ranks_across_ranges(series, configure):
@@ -176,7 +177,8 @@ def test_connected_components_follow_long_chains_and_hubs(spark):
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_pagerank_with_sharded_hubs_equals_brute_force(spark, iterations):
     chance = random.Random(4)
-    weights = {(chance.choice([0, chance.randrange(12)]), chance.randrange(20)): chance.randint(1, 5) for _ in range(60)}
+    sources = [chance.choice([0, chance.randrange(12)]) for _ in range(60)]
+    weights = {(source, chance.randrange(20)): chance.randint(1, 5) for source in sources}
     out, into = Counter(), Counter()
     for (source, target), weight in weights.items():
         out[source] += weight

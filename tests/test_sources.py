@@ -1,6 +1,5 @@
 """Files and databases. The damaged lines and records in here are made up for the tests."""
 
-import json
 import math
 from datetime import datetime
 

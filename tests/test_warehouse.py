@@ -72,7 +72,7 @@ def test_insert_ignore_adds_new_keys_and_changes_nothing_else(warehouse, items):
 
 
 def test_keys_are_compared_in_the_type_of_the_table(warehouse, items):
-    batch = items(("x", "x", "01"), ("x", "x", "2"), ("x", "x", "02"), ddl="note string, name string, id string")
+    batch = items(*[("x", "x", key) for key in ("01", "2", "02")], ddl="note string, name string, id string")
     assert warehouse.insert_ignore(ITEMS, batch) == 1
 
 
