@@ -76,9 +76,8 @@ def profile_log_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and kinds of value that the raw JSON really holds, against the declared ones."""
     data = Dataset(spark, data_dir)
-    is_input = F.col("file_path").endswith(".json")
     drift = {
-        tree: deliveries.schema_drift(data.table(f"{tree}_lines").where(is_input), schema)
+        tree: deliveries.schema_drift(data.json_lines(tree), schema)
         for tree, schema in TREE_SCHEMAS.items()
     }
     return union_labelled(drift, "tree")

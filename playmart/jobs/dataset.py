@@ -8,6 +8,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.schemas import LOG_SCHEMA, SONG_SCHEMA
@@ -60,6 +61,10 @@ class Dataset:
     def records(self) -> DataFrame:
         return self.table("song_records")
 
+    def json_lines(self, tree: str) -> DataFrame:
+        """The archived lines of the ``song`` or ``log`` files that a load would read."""
+        return self.table(f"{tree}_lines").where(F.col("file_path").endswith(".json"))
+
     def stored(self, spec: TableSpec) -> DataFrame:
         """The snapshot of a warehouse table."""
         return self.table(SNAPSHOT_NAMES[spec.name])

@@ -8,19 +8,19 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.keys import Key, key_columns, prepare
-from playmart.operators.rows import MissingColumnError, union_batches
+from playmart.operators.rows import MissingColumnError, union_batches, union_labelled
 from playmart.plans import star
 from playmart.plans.star import BULK, LoadMode
 from playmart.schemas import ORIGIN, TREE_SCHEMAS
 from playmart.scratch import Scratch
-from playmart.session import TINY_FILE_SETTINGS, configured, in_parallel
+from playmart.session import in_parallel, tuned_for_tiny_files
 from playmart.sources.files import read_lines
 from playmart.sources.json_lines import JSON_FILES, Delivery, stage_delivery
 from playmart.sources.pipe_csv import read_staged
@@ -34,6 +34,7 @@ from playmart.warehouse.specs import (
     TIME,
     USERS,
     TableSpec,
+    refused_files,
 )
 from playmart.warehouse.store import Warehouse
 
@@ -79,42 +80,38 @@ def load_lines(
     warehouse: Warehouse, trees: Mapping[str, DataFrame], mode: LoadMode = BULK, strict: bool = False
 ) -> LoadReport:
     """Load the raw lines of a ``song`` tree, a ``log`` tree or both. Each is parsed once."""
-    added: Counter[str] = Counter()
-
-    def load_records() -> None:
-        if "song" in deliveries:
-            added.update(load_catalog(warehouse, deliveries["song"].records, mode))
-        if "log" in deliveries:
-            added.update(load_events(warehouse, deliveries["log"].records, mode))
-
-    with Scratch(warehouse.spark) as scratch:
-        deliveries = stage_trees(trees, scratch, strict)
-        warehouse.create_tables([QUARANTINE])
-        steps = {"records": load_records, "bad": lambda: quarantine(warehouse, deliveries)}
-        added[QUARANTINE.name] = in_parallel(warehouse.spark, steps)["bad"]
-    report = LoadReport({tree: found.n_files for tree, found in deliveries.items()}, dict(added))
+    spark = warehouse.spark
+    warehouse.create_tables([QUARANTINE])
+    with Scratch(spark) as scratch:
+        parsing = {
+            tree: partial(stage_delivery, lines, TREE_SCHEMAS[tree], scratch, strict)
+            for tree, lines in trees.items()
+        }
+        with tuned_for_tiny_files(spark):
+            deliveries = in_parallel(spark, parsing)
+        bad_lines = {tree: delivery.bad_lines for tree, delivery in deliveries.items()}
+        writes = {
+            "records": partial(_load_deliveries, warehouse, deliveries, mode),
+            "bad lines": partial(quarantine, warehouse, bad_lines),
+        }
+        added, n_quarantined = in_parallel(spark, writes).values()
+    files_found = {tree: delivery.n_files for tree, delivery in deliveries.items()}
+    report = LoadReport(files_found, {**added, QUARANTINE.name: n_quarantined})
     logger.info("Files found: %s. Rows added: %s.", report.files_found, report.rows_added)
     return report
 
 
-def stage_trees(
-    trees: Mapping[str, DataFrame], scratch: Scratch, strict: bool = False
-) -> dict[str, Delivery]:
-    """Parse the lines of each tree with the schema that is declared for its name."""
-
-    def stage(tree: str) -> Callable[[], Delivery]:
-        return lambda: stage_delivery(trees[tree], TREE_SCHEMAS[tree], scratch, strict)
-
-    with configured(scratch.spark, TINY_FILE_SETTINGS):
-        return in_parallel(scratch.spark, {tree: stage(tree) for tree in trees})
+def _load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, Delivery], mode: LoadMode) -> Counter:
+    added = Counter()
+    for tree, load in (("song", load_catalog), ("log", load_events)):
+        if tree in deliveries:
+            added.update(load(warehouse, deliveries[tree].records, mode))
+    return added
 
 
-def quarantine(warehouse: Warehouse, deliveries: Mapping[str, Delivery]) -> int:
-    """Keep the bad lines of deliveries for repair. Returns how many were not there yet."""
-    bad_lines = union_batches(
-        delivery.bad_lines.withColumn("tree", F.lit(tree)) for tree, delivery in deliveries.items()
-    )
-    return warehouse.insert_ignore(QUARANTINE, bad_lines)
+def quarantine(warehouse: Warehouse, bad_lines: Mapping[str, DataFrame]) -> int:
+    """Keep each tree's bad lines for repair. Returns how many were not there yet."""
+    return warehouse.insert_ignore(QUARANTINE, union_labelled(bad_lines, "tree"))
 
 
 def load_catalog(
@@ -219,6 +216,7 @@ def load_staged_files(
 
     A target with a key gets the first row of each new key, and one without gets every row.
     The files hold the columns of ``layout``, by default the target's; ``file_path`` is on offer too.
+    The table ``<target>_refused_files`` lists what the latest load refused.
     """
     warehouse.create_tables([target])
     with Scratch(warehouse.spark) as scratch:
@@ -227,6 +225,6 @@ def load_staged_files(
             added = warehouse.insert_ignore(target, staged.rows, ["file_path", "position"])
         else:
             added = warehouse.append(target, staged.rows)
-        refused, measured = Scratch(warehouse.spark).save_and_measure(staged.refused, n=F.count("*"))
-    logger.info("Added %d rows to %s and refused %d files.", added, target.name, measured["n"])
+        refused = warehouse.publish(refused_files(target), staged.refused)
+    logger.info("Added %d rows to %s and refused %d files.", added, target.name, refused.count())
     return BulkLoadReport(added, refused)

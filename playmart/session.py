@@ -22,6 +22,10 @@ SETTINGS = {
     # Joins depend on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 shuffle partitions, Spark otherwise averages their sizes and sees no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load generates more than the default 100 classes, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state grows with the number of users, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,19 +44,16 @@ def build_session(app_name: str = "playmart", metastore: bool = True) -> SparkSe
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings to the session for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
+def tuned_for_tiny_files(spark: SparkSession) -> Iterator[None]:
+    """Apply those of the tiny-file settings that the session lacks, for the length of a block."""
+    unset = [name for name in TINY_FILE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, TINY_FILE_SETTINGS[name])
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -62,8 +62,7 @@ def stage_delivery(
 ) -> Delivery:
     """Parse ``lines`` now and number them. The result can be read as long as ``scratch`` lasts."""
     parsed, n_files = number_lines(parse_lines(lines, schema, strict), scratch)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "bad_field", "body")
-    return Delivery(_records(parsed, schema, list(ORIGIN)), bad, n_files)
+    return Delivery(_records(parsed, schema, list(ORIGIN)), bad_lines(parsed), n_files)
 
 
 def transform_tree(
@@ -114,6 +113,11 @@ def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> D
     return judged.withColumns(outcome).drop("_tokens", "_is_blank")
 
 
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """Of numbered lines that :func:`parse_lines` has seen, the bad ones with what is wrong."""
+    return parsed.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "bad_field", "body")
+
+
 def count_shapes(lines: DataFrame) -> DataFrame:
     """``n_lines`` per ``file_path`` and shape, over the lines that are one JSON object.
 

@@ -164,6 +164,12 @@ QUARANTINE = TableSpec(
 )
 
 
+def refused_files(target: TableSpec) -> TableSpec:
+    """The table that lists the files which a bulk load into ``target`` refused."""
+    columns = {"file_path": "string", "reason": "string", "n_bad_records": "bigint"}
+    return TableSpec(f"{target.name}_refused_files", columns, key=("file_path",))
+
+
 def play_ledger(name: str) -> TableSpec:
     """A table of just the keys of plays, with which a stream recognizes resent events.
 

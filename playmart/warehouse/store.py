@@ -39,7 +39,10 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """A warehouse of its own in the shared folder, whose files go when the application ends."""
+        """A warehouse of its own in the shared folder, whose files go when the application ends.
+
+        Use it in a session without a metastore, so that its name goes too.
+        """
         return cls(spark, f"playmart_{uuid.uuid4().hex}", Scratch(spark).folder)
 
     def qualified(self, spec: TableSpec) -> str:

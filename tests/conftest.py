@@ -1,11 +1,10 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from playmart.session import configured
+from playmart.session import SETTINGS
 from playmart.warehouse.store import Warehouse
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
 
@@ -15,12 +14,12 @@ def spark(tmp_path_factory):
     """A local session whose time zone has daylight saving, to expose any dependence on it."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -34,17 +33,20 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dataset_folders(data_root, tmp_path_factory):
+    """The sample datasets, and two that the tests write for themselves, by name."""
+    folders = {name: data_root / name for name in ("sf0.001", "sf0.01", "sf0.1")}
+    for name, write in {"awkward": write_awkward_dataset, "empty": write_empty_dataset}.items():
+        folders[name] = tmp_path_factory.mktemp(name)
+        write(folders[name])
+    return {name: str(folder) for name, folder in folders.items()}
+
+
 @pytest.fixture
-def dataset(request, data_root, tmp_path_factory):
+def dataset(request, dataset_folders):
     """The folder of the dataset that the test is parametrized with."""
-    writers = {"awkward": write_awkward_dataset, "empty": write_empty_dataset}
-    if request.param not in writers:
-        return str(data_root / request.param)
-    folder = tmp_path_factory.getbasetemp() / request.param
-    if not folder.exists():
-        folder.mkdir()
-        writers[request.param](folder)
-    return str(folder)
+    return dataset_folders[request.param]
 
 
 @pytest.fixture
@@ -55,5 +57,16 @@ def warehouse(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    with ExitStack() as stack:
-        yield lambda settings: stack.enter_context(configured(spark, settings))
+    earlier = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
