@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     place = argparse.ArgumentParser(add_help=False)
     place.add_argument("--database", default="playmart", help="the warehouse's name")
-    place.add_argument("--location", help="the folder for a database that is new")
+    place.add_argument("--location", help="the folder in which a new database gets its own")
     mode = argparse.ArgumentParser(add_help=False)
     mode.add_argument("--mode", choices=MODES, default="bulk")
     mode.add_argument("--sanitize-probe", action="store_true", help="let titles like R&B match")

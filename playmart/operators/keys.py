@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.values import any_null, quote_name
+from playmart.functions.values import any_null, any_of, quote_name
 from playmart.operators.rows import clean, require_columns, select_rename
 
 Key = str | Sequence[str]
@@ -16,9 +16,11 @@ def key_columns(key: Key) -> list[str]:
 
 
 def drop_null_keys(rows: DataFrame, key: Key) -> DataFrame:
-    """Drop the rows that have a null in any column of ``key``."""
-    require_columns(rows, key_columns(key))
-    return rows.where(~any_null(key_columns(key)))
+    """Drop the rows that have a null, or NaN, in any column of ``key``."""
+    key = key_columns(key)
+    require_columns(rows, key)
+    nans = [F.isnan(quote_name(n)) for n, kind in rows.dtypes if n in key and kind in ("float", "double")]
+    return rows.where(~any_of([any_null(key), *nans]))
 
 
 def keep_first(

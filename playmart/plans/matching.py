@@ -24,14 +24,14 @@ def songs_with_artists(songs: DataFrame, artists: DataFrame, how: str = "inner")
 def song_index(songs: DataFrame, artists: DataFrame | None = None) -> DataFrame:
     """One row per ``(song, length)`` with the smallest ``song_id``, its artist and ``n_candidates``.
 
-    With ``artists`` the artist's name is part of the index.
+    With ``artists`` the artist's name is part of the index. Nulls and NaN are not in it, and so
+    match nothing.
     """
     probe = PROBE if artists is None else STRICT_PROBE
     if artists is not None:
         songs = songs_with_artists(songs, artists)
     entries = songs.withColumnsRenamed({"title": "song", "duration": "length"})
-    # Spark's joins take NaN to equal itself, and an unknown length must match nothing.
-    entries = entries.where(~F.isnan("length")).select(*probe, "song_id", "artist_id")
+    entries = entries.select(*probe, "song_id", "artist_id")
     return keep_first(entries, probe, ["song_id"], n_candidates=F.count("*"))
 
 

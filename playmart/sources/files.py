@@ -91,12 +91,14 @@ def number_lines(
         n_files=F.count_if(F.col("split_start") == 0),
         n_bytes=F.sum(F.octet_length("file_path") + 64),
     )
-    if (measured["n_bytes"] or 0) <= max_broadcast_bytes:
-        offsets = F.broadcast(offsets)
-    numbered = lines.join(offsets, split, "left").withColumn(
-        "line_no", F.col("split_row") + F.col("_offset")
+    fits = (measured["n_bytes"] or 0) <= max_broadcast_bytes
+    numbered = (
+        lines.join(F.broadcast(offsets) if fits else offsets, split, "left")
+        .withColumn("line_no", F.col("split_row") + F.col("_offset"))
+        .drop("split_start", "split_row", "_offset")
     )
-    return NumberedLines(numbered.drop("split_start", "split_row", "_offset"), measured["n_files"])
+    # A shuffle join is too costly to repeat for each reader of the result.
+    return NumberedLines(numbered if fits else scratch.save(numbered), measured["n_files"])
 
 
 def count_records(lines: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def follow_matches(
     table; new plays are looked up there, and new records improve the stored plays.
     """
     warehouse.create_tables([BEST_SONGS, matches])
-    offers = records.where((F.col("song_id") != "") & ~F.isnan("duration"))
+    offers = records.where(F.col("song_id") != "")
     offers = offers.selectExpr("title AS song", "duration AS length", "song_id")
     both = only_plays(events).select(*ORIGIN, *PROBE).unionByName(offers, allowMissingColumns=True)
 

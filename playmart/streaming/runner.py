@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.values import all_of
-
 _SAMPLED_BOUNDS = 1000
 
 
@@ -42,9 +40,6 @@ def cut_into_deliveries(rows: DataFrame, by: Column, count: int) -> list[DataFra
     sample = sorted(row.value for row in values.orderBy(F.xxhash64("value")).take(_SAMPLED_BOUNDS))
     if not sample:
         return [rows] * count
-    bounds = [None, *(sample[len(sample) * i // count] for i in range(1, count)), None]
-
-    def within(low: object, high: object) -> Column:
-        return all_of([by >= low] * (low is not None) + [by < high] * (high is not None))
-
-    return [rows.where(within(low, high)) for low, high in pairwise(bounds)]
+    starts = [by >= sample[len(sample) * i // count] for i in range(1, count)]
+    reached = [F.lit(True), *starts, F.lit(False)]
+    return [rows.where(this & ~following) for this, following in pairwise(reached)]

@@ -9,6 +9,7 @@ from pyspark.sql.types import FractionalType
 
 from playmart.functions.values import any_of, column, quote_name
 from playmart.operators.joins import lookup
+from playmart.operators.keys import keep_first
 from playmart.operators.rows import require_columns
 from playmart.warehouse.specs import TableSpec
 
@@ -56,6 +57,13 @@ def guarded(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def guarded_unique(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """``rows``, failing the job if a key comes twice. A join on the key reuses this shuffle."""
+    counted = keep_first(rows, spec.key, _copies=F.count("*"))
+    check = F.assert_true(F.col("_copies") == 1, f"Refused: repeated_key in {spec.name}")
+    return counted.where(check.isNull()).drop("_copies")
+
+
 def with_typed_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the key columns early, so that ``'07'`` and ``'7'`` are seen to be one key."""
     require_columns(rows, spec.names)

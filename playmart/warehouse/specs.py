@@ -1,5 +1,6 @@
 """Table definitions, and those of the star schema."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
@@ -57,6 +58,12 @@ class TableSpec:
     def named(self, name: str) -> "TableSpec":
         return replace(self, name=name)
 
+    def restricted_to(self, names: Collection[str]) -> "TableSpec":
+        """The key and the named columns, with their rules."""
+        columns = {name: kind for name, kind in self.columns.items() if name in (*self.key, *names)}
+        limits = {name: limit for name, limit in self.max_lengths.items() if name in columns}
+        return replace(self, columns=columns, max_lengths=limits)
+
     def unconstrained(self) -> "TableSpec":
         """The same columns without a key or length limits."""
         return replace(self, key=(), max_lengths={})

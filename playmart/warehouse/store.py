@@ -16,7 +16,13 @@ from playmart.functions.values import any_of, column, quote_name
 from playmart.operators.keys import keep_first
 from playmart.operators.rows import require_columns, union_batches
 from playmart.scratch import Scratch
-from playmart.warehouse.constraints import ConstraintError, guarded, violations, with_typed_key
+from playmart.warehouse.constraints import (
+    ConstraintError,
+    guarded,
+    guarded_unique,
+    violations,
+    with_typed_key,
+)
 from playmart.warehouse.specs import STAR, TableSpec
 
 _KEY_PROPERTY = "playmart.key"
@@ -25,12 +31,12 @@ _LENGTHS_PROPERTY = "playmart.max_lengths"
 _MAX_KEY_RANGES = 64
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
-    """The tables of one database. ``location`` is where a database that is new will lie."""
+    """The tables of one database.
+
+    A new database gets a folder of its own, ``<location>/<database>.db``, so that dropping it
+    touches nothing else in ``location``. The default place is Spark's warehouse folder.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
@@ -56,7 +62,7 @@ class Warehouse:
         name = quote_name(self.database)
         if recreate:
             self.spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
-        place = f" LOCATION {_literal(self.location)}" if self.location else ""
+        place = " LOCATION " + _literal(f"{self.location}/{self.database}.db") if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{place}")
 
     def create_tables(self, specs: Iterable[TableSpec] = STAR) -> None:
@@ -155,26 +161,23 @@ class Warehouse:
     # Changing rows
 
     def upsert(self, spec: TableSpec, rows: DataFrame, update: Sequence[str] | None = None) -> int:
-        """Insert new keys whole, overwrite the ``update`` columns of known ones, even with null.
+        """Insert new keys whole, and overwrite the ``update`` columns of known ones, even with null.
 
-        ``rows`` must be unique by key. By default all columns are overwritten. Returns the number
-        of keys that were new.
+        By default all columns are overwritten. A key that comes twice in ``rows`` fails the job.
+        Returns the number of keys that were new.
         """
         key = _key_of(spec)
         values = [name for name in spec.names if name not in key]
         update = values if update is None else update
         rows = guarded(rows, spec)
         require_columns(rows, update)
-
-        def packed(side: DataFrame, name: str) -> DataFrame:
-            return side.select(*map(column, key), F.struct(*map(column, values)).alias(name))
-
         old, new = F.col("_old"), F.col("_new")
         merged = [
             (F.coalesce(new, old) if name in update else F.coalesce(old, new))[name].alias(name)
             for name in values
         ]
-        joined = packed(self.read_near(spec, rows), "_old").join(packed(rows, "_new"), key, "full")
+        stored = _packed(self.read_near(spec, rows), key, "_old")
+        joined = stored.join(_packed(guarded_unique(rows, spec), key, "_new"), key, "full")
         inserted = Observation()
         joined = joined.observe(inserted, F.count_if(old.isNull()).alias("count"))
         self.replace_partitions(spec, joined.select(*map(column, key), *merged))
@@ -183,15 +186,19 @@ class Warehouse:
     def update(self, spec: TableSpec, changes: DataFrame) -> None:
         """Overwrite, in stored rows, the columns that ``changes`` has. No row is added.
 
-        ``changes`` must be unique by key and hold the column that the table is partitioned by.
+        ``changes`` must hold each key at most once, and the column that the table is partitioned by.
         """
-        key = _key_of(spec)
-        changed = [name for name in spec.names if name in changes.columns and name not in key]
+        key, part = _key_of(spec), spec.restricted_to(changes.columns)
+        changes = guarded(changes, part)
         new = F.col("_new")
-        packed = changes.select(*map(column, key), F.struct(*map(column, changed)).alias("_new"))
-        values = {name: F.when(new.isNull(), column(name)).otherwise(new[name]) for name in changed}
+        values = {
+            name: F.when(new.isNull(), column(name)).otherwise(new[name])
+            for name in part.names
+            if name not in key
+        }
         stored = self.read_near(spec, changes)
-        self.replace_partitions(spec, stored.join(packed, key, "left").withColumns(values))
+        joined = stored.join(_packed(guarded_unique(changes, part), key, "_new"), key, "left")
+        self.replace_partitions(spec, joined.withColumns(values))
 
     def replace(
         self, spec: TableSpec, rows: DataFrame, properties: Mapping[str, str] | None = None
@@ -308,6 +315,16 @@ class Warehouse:
         return table.agg(F.count("*").alias("n_rows")).select(F.inline(described), "n_rows")
 
 
+def _packed(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+    """The key, and all else in one struct: after an outer join, a null struct means no row."""
+    values = [column(other) for other in rows.columns if other not in key]
+    return rows.select(*map(column, key), F.struct(*values).alias(name))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _previous(spec: TableSpec) -> TableSpec:
     return spec.named(f"{spec.name}__previous")
 

@@ -67,6 +67,7 @@ def test_a_null_in_any_key_column_drops_the_row(spark):
     rows = spark.createDataFrame([("a", "x"), ("b", None)], "first string, second string")
     counts = [drop_null_keys(rows, key).count() for key in ("first", "second", ["first", "second"])]
     assert counts == [2, 1, 1]
+    assert rows_of(drop_null_keys(spark.createDataFrame([(math.nan,), (0.0,)], "x double"), "x")) == [(0.0,)]
 
 
 @pytest.mark.parametrize("n_partitions", [1, 5])

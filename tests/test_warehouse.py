@@ -60,7 +60,10 @@ def test_reset_leaves_thirty_typed_columns_and_no_rows(spark, warehouse, data_ro
 def test_reset_spares_other_tables_unless_the_database_is_recreated(spark, warehouse, items):
     warehouse.reset()
     assert warehouse.read(ITEMS).count() == 1
+    neighbour = Path(urlparse(warehouse.location).path) / "input.json"
+    neighbour.write_text("{}")
     warehouse.reset(recreate_database=True)
+    assert neighbour.exists()
     names = {table.name for table in spark.catalog.listTables(warehouse.database)}
     assert names == {spec.name for spec in STAR}
 
@@ -131,6 +134,17 @@ def test_upsert_overwrites_only_the_named_columns_even_with_null(warehouse, item
     assert rows_of(warehouse.read(ITEMS)) == [(1, None, None), (2, "two", "y")]
 
 
+@pytest.mark.parametrize("write", ["upsert", "update"])
+@pytest.mark.parametrize(
+    "row, rule",
+    [((1, "b", None), "repeated_key"), ((2, "long", None), "too_long"), ((None, "b", None), "null_key")],
+)
+def test_changes_are_checked_like_new_rows(warehouse, items, write, row, rule):
+    with pytest.raises(PySparkException, match=rule):
+        getattr(warehouse, write)(ITEMS, items((1, "a", None), row))
+    assert rows_of(warehouse.read(ITEMS)) == [(1, "one", None)]
+
+
 def test_a_failed_rewrite_leaves_the_table_readable(spark, warehouse, items, ticks):
     with pytest.raises(PySparkException, match="lost"):
         warehouse.upsert(ITEMS, failing(items((2, "a", None)), "id"))
