@@ -5,6 +5,7 @@ per-value Python function. Short plain values belong in :func:`playmart.function
 """
 
 import html
+import html.entities
 import re
 import sys
 from collections import Counter
@@ -30,10 +31,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_BARE_AMPERSAND = re.compile(r"&(?!(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)")
+_AMPERSAND = re.compile(r"&(?!#[0-9]{1,7};|#[xX][0-9A-Fa-f]{1,6};)(?P<entity>(?:[A-Za-z0-9]+;)?)")
 _IGNORED_IN_URL = re.compile(r"[\x00-\x20\x7f-\xa0\s]")
-_SCHEME = re.compile(r"([^/?#:]*):")
-_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100}")
+_SCHEME = re.compile(r"((?:&#|[^/?#:])*+):")
 
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,12 +67,13 @@ def clean_html(document: str) -> str:
 
 
 def _escape(text: str) -> str:
-    return _BARE_AMPERSAND.sub("&amp;", text).replace("<", "&lt;").replace(">", "&gt;")
+    def escape_unless_known(found: re.Match) -> str:
+        return found[0] if found["entity"] in html.entities.html5 else "&amp;" + found["entity"]
+
+    return _AMPERSAND.sub(escape_unless_known, text).replace("<", "&lt;").replace(">", "&gt;")
 
 
 def _is_safe_link(url: str) -> bool:
-    if _OVERLONG_ENTITY.search(url):
-        return False
     scheme = _SCHEME.match(_IGNORED_IN_URL.sub("", html.unescape(url)))
     return scheme is None or scheme[1].lower() in ALLOWED_SCHEMES
 

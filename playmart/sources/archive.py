@@ -6,6 +6,7 @@ one row per line, ``(file_path, line_no, body)``, or one per file, ``(file_path,
 
 import os
 import posixpath
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What would hide a file from Spark, break Hadoop's paths or lead out of the target folder.
+_UNSAFE_IN_PATH = re.compile(r"(?<![^/])[._/]|/\Z|[%:\x00]")
+
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -28,7 +32,8 @@ def restore_tree(archive: DataFrame, root: str) -> None:
     """Write the archived files below ``root``, under their own names.
 
     Spark's writers cannot name files, so the tasks stream them out through Arrow. Each file gets
-    its name only when it is complete, which makes a retried task harmless.
+    its name only when it is complete, which makes a retried task harmless. Characters that are
+    unsafe in a path are written as ``%%`` and their hex code; the tree readers turn them back.
     """
     if "line_no" in archive.columns:
         order, text = ["file_path", "line_no"], F.concat("body", F.lit("\n"))
@@ -52,9 +57,7 @@ def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     files.create_dir(base)
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     for name, parts in groupby(pieces, key=itemgetter(0)):
-        if posixpath.isabs(name) or ".." in name.split("/"):
-            raise ValueError(f"The archived path {name!r} leads out of the target folder.")
-        target = posixpath.join(base, name)
+        target = posixpath.join(base, _UNSAFE_IN_PATH.sub(lambda found: f"%%{ord(found[0]):02X}", name))
         folder = posixpath.dirname(target)
         unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.part")
         files.create_dir(folder)

@@ -34,6 +34,8 @@ def path_below(spark: SparkSession, root: str) -> Column:
     # The scan reports a URL: a scheme, perhaps a host, and then the percent-encoded path.
     above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
     encoded = F.regexp_replace("_metadata.file_path", above, "")
+    # The "%%XX" escapes of a restored archive are decoded along with the URL's own.
+    encoded = F.replace(encoded, F.lit("%25%25"), F.lit("%"))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 

@@ -110,6 +110,7 @@ def test_time_functions_agree_with_python_in_any_zone(spark, configure, zone):
     "document, expected",
     [
         ("a & b < c", "a &amp; b &lt; c"),
+        ("&eacute; &#233; &unknown;", "&eacute; &#233; &amp;unknown;"),
         ("<!DOCTYPE html><!-- <b> -->x<!-- open", "x"),
         ('<div class="x">y</div>', '&lt;div class="x"&gt;y&lt;/div&gt;'),
         ("<B onclick=run()>x", "<b>x</b>"),

@@ -128,11 +128,13 @@ def test_restoring_an_archive_twice_gives_the_same_files(spark, tmp_path):
     assert files == {"a/b.json": "\né\n", "c.gz": "plain\n"}
 
 
-def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
-    archive = spark.createDataFrame([("../escaped", "x")], "file_path string, body string")
-    with pytest.raises(PySparkException, match="leads out of"):
-        restore_tree(archive, str(tmp_path / "root"))
-    assert not (tmp_path / "escaped").exists()
+def test_any_archived_path_stays_in_its_folder_and_is_read_back(spark, tmp_path):
+    paths = ["../out", "/absolute", "_tmp/.hidden", "a//b/", "12:00", "50%", "%%5F", "[x]*?#", "é \n\\"]
+    archive = spark.createDataFrame([(path, "x") for path in paths], "file_path string, body string")
+    restore_tree(archive, str(tmp_path / "root"))
+    assert [path.name for path in tmp_path.iterdir()] == ["root"]
+    lines = read_lines(spark, str(tmp_path / "root"), "*")
+    assert sorted(line.file_path for line in lines.collect()) == sorted(paths)
 
 
 def test_an_export_damages_no_value(spark, tmp_path):
