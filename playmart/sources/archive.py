@@ -28,17 +28,20 @@ _UNSAFE_IN_PATH = re.compile(r"(?<![^/])[._/]|/\Z|[%:\x00]")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def restore_tree(archive: DataFrame, root: str) -> None:
+def restore_tree(archive: DataFrame, root: str, lines_per_part: int = 100_000) -> None:
     """Write the archived files below ``root``, under their own names.
 
     Spark's writers cannot name files, so the tasks stream them out through Arrow. Each file gets
-    its name only when it is complete, which makes a retried task harmless. Characters that are
-    unsafe in a path are written as ``%%`` and their hex code; the tree readers turn them back.
+    its name only when it is complete, which makes a retried task harmless.
+
+    Two things are marked in a name with ``%%``, and undone by the readers in
+    :mod:`playmart.sources.files`. A character that is unsafe in a path becomes ``%%`` and its hex
+    code. A long file is written by several tasks, and goes on in ``%%part1-<name>`` and so forth.
     """
     if "line_no" in archive.columns:
-        order, text = ["file_path", "line_no"], F.concat("body", F.lit("\n"))
+        archive = archive.withColumn("body", F.concat("body", F.lit("\n")))
     else:
-        order, text = ["file_path"], F.col("body")
+        archive = archive.withColumn("line_no", F.lit(1))
     if not urlparse(root).scheme:
         root = os.path.abspath(root)
     # Creating a file costs more than its few bytes suggest, so the task count is not left to size.
@@ -46,23 +49,27 @@ def restore_tree(archive: DataFrame, root: str) -> None:
         archive.sparkSession.sparkContext.defaultParallelism,
         int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions")),
     )
-    pieces = archive.repartition(n_tasks, "file_path").sortWithinPartitions(*order)
-    pieces = pieces.select("file_path", text.alias("text"))
-    written = pieces.mapInArrow(partial(_write_files, root), "file_path string")
+    written = (
+        archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
+        .repartition(n_tasks, "file_path", "part")
+        .sortWithinPartitions("file_path", "line_no")
+        .select("file_path", "part", "body")
+        .mapInArrow(partial(_write_files, root), "file_path string")
+    )
     written.write.format("noop").mode("append").save()
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     files.create_dir(base)
-    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
-    for name, parts in groupby(pieces, key=itemgetter(0)):
-        target = posixpath.join(base, _UNSAFE_IN_PATH.sub(lambda found: f"%%{ord(found[0]):02X}", name))
-        folder = posixpath.dirname(target)
-        unfinished = posixpath.join(folder, f".{uuid.uuid4().hex}.part")
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (path, part), pieces in groupby(rows, key=itemgetter(0, 1)):
+        safe_path = _UNSAFE_IN_PATH.sub(lambda found: f"%%{ord(found[0]):02X}", path)
+        folder, name = posixpath.split(posixpath.join(base, safe_path))
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
         files.create_dir(folder)
         with files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file:
-            for _, text in parts:
+            for *_, text in pieces:
                 file.write(text.encode())
-        files.move(unfinished, target)
+        files.move(unfinished, f"{folder}/%%part{part}-{name}" if part else f"{folder}/{name}")
     yield from ()

@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.text import is_blank
+from playmart.functions.values import or_zero
 from playmart.scratch import Scratch
 
 # The largest table of splits that is sent to every executor. It describes about 100 TB of logs.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
+# How the "%%" marks of a restored archive look in a URL; see playmart.sources.archive.
+_ARCHIVE_MARK = "%25%25"
+_PART_PREFIX = rf"{_ARCHIVE_MARK}part(-?\d+)-"
+
 
 class NumberedLines(NamedTuple):
     lines: DataFrame
@@ -33,9 +38,8 @@ def path_below(spark: SparkSession, root: str) -> Column:
     folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
     # The scan reports a URL: a scheme, perhaps a host, and then the percent-encoded path.
     above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", above, "")
-    # The "%%XX" escapes of a restored archive are decoded along with the URL's own.
-    encoded = F.replace(encoded, F.lit("%25%25"), F.lit("%"))
+    encoded = F.regexp_replace("_metadata.file_path", f"{above}|{_PART_PREFIX}", "")
+    encoded = F.replace(encoded, F.lit(_ARCHIVE_MARK), F.lit("%"))
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -48,7 +52,7 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0) -> DataFrame:
-    """``(file_path, split_start, body, split_row)`` per line of the files under ``root``.
+    """``(file_path, split, body, split_row)`` per line of the files under ``root``.
 
     The two split columns sort the lines of a file; :func:`number_lines` turns them into numbers.
     """
@@ -58,18 +62,18 @@ def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0)
     return with_split_rows(_located(text, root))
 
 
-def stream_lines(spark: SparkSession, root: str, pattern: str, **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The lines of files as they land. Apply :func:`with_split_rows` to each micro-batch."""
-    reader = spark.readStream.options(**tree_options(pattern), **options)
+    # By default a stream ignores files dated over a week before its newest, as a late copy may be.
+    reader = spark.readStream.options(**tree_options(pattern), maxFileAge="36500d")
     return _located(reader.text(root, lineSep="\n"), root)
 
 
 def _located(text: DataFrame, root: str) -> DataFrame:
-    return text.select(
-        path_below(text.sparkSession, root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("body"),
-    )
+    part = F.regexp_extract("_metadata.file_name", rf"\A{_PART_PREFIX}", 1).try_cast("bigint")
+    split = F.struct(or_zero(part).alias("part"), F.col("_metadata.file_block_start").alias("start"))
+    file_path = path_below(text.sparkSession, root)
+    return text.select(file_path.alias("file_path"), split.alias("split"), F.col("value").alias("body"))
 
 
 def with_split_rows(lines: DataFrame) -> DataFrame:
@@ -85,19 +89,19 @@ def number_lines(
     The lines themselves are not sorted: each split gets an offset from the sizes of those before.
     """
     lines = scratch.save(lines)
-    split = ["file_path", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("split_row").alias("first"))
-    earlier = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("n")
+    split = ["file_path", "split"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("split_row").alias("_first_row"))
+    n_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("split")) - F.col("n")
     offsets, measured = scratch.save_and_measure(
-        sizes.select(*split, (earlier + 1 - F.col("first")).alias("_offset")),
-        n_files=F.count_if(F.col("split_start") == 0),
-        n_bytes=F.sum(F.octet_length("file_path") + 64),
+        sizes.select(*split, "_first_row", n_before.alias("_n_before")),
+        n_files=F.count_if(F.col("_n_before") == 0),
+        n_bytes=F.sum(F.octet_length("file_path") + 96),
     )
     fits = (measured["n_bytes"] or 0) <= max_broadcast_bytes
     numbered = (
         lines.join(F.broadcast(offsets) if fits else offsets, split, "left")
-        .withColumn("line_no", F.col("split_row") + F.col("_offset"))
-        .drop("split_start", "split_row", "_offset")
+        .withColumn("line_no", F.col("_n_before") + F.col("split_row") - F.col("_first_row") + 1)
+        .drop("split", "split_row", "_first_row", "_n_before")
     )
     # A shuffle join is too costly to repeat for each reader of the result.
     return NumberedLines(numbered if fits else scratch.save(numbered), measured["n_files"])

@@ -77,7 +77,7 @@ def transform_tree(
     Returns the number of files found.
     """
     read_json_tree(spark, root, schema).transform(transform).write.parquet(output)
-    return list_files(spark, root, JSON_FILES).count()
+    return list_files(spark, root, JSON_FILES).select("file_path").distinct().count()
 
 
 def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:

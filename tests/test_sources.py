@@ -94,7 +94,7 @@ def test_line_numbers_survive_split_files(spark, tmp_path, configure, max_broadc
     sizes = {"big.json": 3000, "small.json": 3, "tiny.json": 1}
     files = {name: "".join(f"{n}\n" for n in range(1, size + 1)) for name, size in sizes.items()}
     lines = read_lines(spark, write_files(tmp_path, files), JSON_FILES)
-    assert lines.select("split_start").distinct().count() > 5
+    assert lines.select("split").distinct().count() > 5
     numbered, n_files = number_lines(lines, Scratch(spark), max_broadcast_bytes)
     assert n_files == 3
     assert numbered.where("body = line_no").count() == sum(sizes.values())
@@ -128,6 +128,14 @@ def test_restoring_an_archive_twice_gives_the_same_files(spark, tmp_path):
     assert files == {"a/b.json": "\né\n", "c.gz": "plain\n"}
 
 
+def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
+    archive = spark.range(1, 121).selectExpr("'_a.json' AS file_path", "id AS line_no", "string(id) AS body")
+    restore_tree(archive, str(tmp_path), lines_per_part=10)
+    assert len(list(tmp_path.iterdir())) == 12
+    lines, n_files = number_lines(read_lines(spark, str(tmp_path), JSON_FILES), Scratch(spark))
+    assert n_files == 1 and rows_of(lines, *archive.columns) == rows_of(archive)
+
+
 def test_any_archived_path_stays_in_its_folder_and_is_read_back(spark, tmp_path):
     paths = ["../out", "/absolute", "_tmp/.hidden", "a//b/", "12:00", "50%", "%%5F", "[x]*?#", "é \n\\"]
     archive = spark.createDataFrame([(path, "x") for path in paths], "file_path string, body string")

@@ -1,6 +1,7 @@
 """Streams under late, repeated and interrupted deliveries."""
 
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from playmart.jobs.dataset import SCHEMAS
 from playmart.streaming import counts, levels, matches, stretches
 from playmart.streaming.loads import follow_tree
 from playmart.streaming.runner import Schedule, cut_into_deliveries
-from playmart.warehouse.specs import QUARANTINE, SONGPLAYS, TIME, USERS
+from playmart.warehouse.specs import QUARANTINE, SONGPLAYS, SONGS, TIME, USERS
 from playmart.warehouse.store import Warehouse
 from tests.support import NEW_YEAR_MILLIS, at, play, rows_of, table, write_files
 
@@ -78,6 +79,15 @@ def test_a_replayed_or_interrupted_delivery_adds_no_rows(warehouse, tmp_path, sc
     assert [warehouse.read(spec).count() for spec in (TIME, USERS, QUARANTINE)] == [2, 1, 1]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_loaded(warehouse, tmp_path, schedule):
+    root = write_files(tmp_path / "songs", {"1.json": '{"song_id": "S1"}'})
+    follow_tree(warehouse, "song", root, schedule).awaitTermination()
+    write_files(tmp_path / "songs", {"2.json": '{"song_id": "S2"}'})
+    os.utime(f"{root}/2.json", (10**9, 10**9))
+    follow_tree(warehouse, "song", root, schedule).awaitTermination()
+    assert warehouse.read(SONGS).count() == 2
+
+
 def test_a_late_event_never_undoes_a_newer_level(warehouse, events, tmp_path):
     running = levels.follow_levels(warehouse, events.stream, Schedule(str(tmp_path / "c"), "0 seconds"))
     try:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -226,3 +227,10 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert scratch.save(spark.range(3)).count() == 3
     assert not Path(urlparse(scratch.folder).path).exists()
     assert neighbour.count() == 1
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
