@@ -41,7 +41,8 @@ def fold(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only ASCII white space."""
-    return ~text.rlike(r"\S")
+    # White space sorts before "!", so most text is settled by its first byte.
+    return (text < "!") & ~text.rlike(r"\S")
 
 
 def is_filled(value: Column) -> Column:

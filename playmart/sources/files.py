@@ -18,7 +18,8 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 
 # How the "%%" marks of a restored archive look in a URL; see playmart.sources.archive.
 _ARCHIVE_MARK = "%25%25"
-_PART_PREFIX = rf"{_ARCHIVE_MARK}part(-?\d+)-"
+_PART_MARK = f"{_ARCHIVE_MARK}part"
+_PART_PREFIX = rf"{_PART_MARK}(-?\d+)-"
 
 
 class NumberedLines(NamedTuple):
@@ -33,14 +34,16 @@ def tree_options(pattern: str) -> dict[str, str]:
 
 def path_below(spark: SparkSession, root: str) -> Column:
     """For a file scan of ``root``, the path of each row's file relative to that folder."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    status = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    given = hadoop_path(root)
+    status = given.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(given)
     folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-    # The scan reports a URL: a scheme, perhaps a host, and then the percent-encoded path.
-    above = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{folder.depth()}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", f"{above}|{_PART_PREFIX}", "")
-    encoded = F.replace(encoded, F.lit(_ARCHIVE_MARK), F.lit("%"))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    folder_url = hadoop_path(folder.toString()).toUri().toString().rstrip("/") + "/"
+    encoded = F.substr("_metadata.file_path", F.lit(len(folder_url) + 1))
+    unmarked = F.replace(F.regexp_replace(encoded, _PART_PREFIX, ""), F.lit(_ARCHIVE_MARK), F.lit("%"))
+    decoded = F.url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B")))
+    # This runs for every line, and most paths have nothing to decode.
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
@@ -70,7 +73,8 @@ def stream_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 
 def _located(text: DataFrame, root: str) -> DataFrame:
-    part = F.regexp_extract("_metadata.file_name", rf"\A{_PART_PREFIX}", 1).try_cast("bigint")
+    name = F.col("_metadata.file_name")
+    part = F.when(name.startswith(_PART_MARK), F.regexp_extract(name, _PART_PREFIX, 1).try_cast("bigint"))
     split = F.struct(or_zero(part).alias("part"), F.col("_metadata.file_block_start").alias("start"))
     file_path = path_below(text.sparkSession, root)
     return text.select(file_path.alias("file_path"), split.alias("split"), F.col("value").alias("body"))

@@ -162,7 +162,9 @@ def _has_trailer(body: Column) -> Column:
         return F.json_array_length(F.concat(F.lit("["), body, F.lit(end)))
 
     is_single = length_within("]").eqNullSafe(1) & length_within(",0]").eqNullSafe(2)
-    return F.when(body.rlike(r"\}[ \t\r\n]*+[^ \t\r\n]"), ~is_single).otherwise(False)
+    # Nearly every line ends with its first closing brace, and then there is nothing to parse.
+    n_after = F.octet_length(body) - F.octet_length(F.substring_index(body, "}", 1)) - 1
+    return F.when(n_after > body.endswith("\r").cast("int"), ~is_single).otherwise(False)
 
 
 def _kind(token: Column) -> Column:
