@@ -4,6 +4,7 @@ Non-negative matrix factorization gives users and songs a weight for each of a f
 is scored against the leading songs of their strongest tastes, never against the whole catalog.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,8 @@ from playmart.session import in_parallel
 
 _PAIR = ["user", "item"]
 _ITEMS_PER_CHUNK = 10_000
-_PAIRS_PER_BLOCK = 2_000_000
+_MIN_BLOCK_PAIRS = 100_000
+_MAX_BLOCK_PAIRS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,16 @@ def hit_rates(lists: dict[str, DataFrame], history: History, later_plays: DataFr
 
 
 def _score_by_taste(history: History, n_tastes: int, tastes_per_user: int, shortlist: int) -> DataFrame:
-    n_blocks = max(4, history.n_pairs // _PAIRS_PER_BLOCK)
-    ratings = history.heard.withColumn("rating", F.log1p("n_plays"))
+    n_cores = history.heard.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (math.ceil(history.n_pairs / size) for size in (_MAX_BLOCK_PAIRS, _MIN_BLOCK_PAIRS))
+    n_blocks = max(fewest, min(n_cores, most))
+    # One block in a fixed order is exactly repeatable; with several, a score's last digit can vary.
+    in_order = history.heard.repartition(n_blocks, "user").sortWithinPartitions(*_PAIR)
+    ratings = in_order.withColumn("rating", F.log1p("n_plays"))
     model = ALS(
         rank=n_tastes,
         implicitPrefs=True,
         nonnegative=True,
-        alpha=4.0,
         regParam=0.1,
         maxIter=8,
         numUserBlocks=n_blocks,

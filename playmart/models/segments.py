@@ -28,17 +28,14 @@ def segment_listeners(plays: DataFrame, k: int = 4, n_starts: int = 4) -> DataFr
     """
     part = F.floor(F.hour("start_time") / 6)
     shares = [(F.count_if(part == i) / F.count("*")).alias(name) for i, name in enumerate(DAY_PARTS)]
-    users, measured = Scratch(plays.sparkSession).save_and_measure(
-        plays.groupBy("user_id").agg(*shares), count=F.count("*")
-    )
-    if not measured["count"]:
+    users = Scratch(plays.sparkSession).save(plays.groupBy("user_id").agg(*shares))
+    if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(users)
-    runs = {
-        f"seed {seed}": KMeans(k=k, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment")
-        for seed in range(n_starts)
-    }
-    models = in_parallel(plays.sparkSession, {n: partial(run.fit, vectors) for n, run in runs.items()})
+    # The default solver fails if there are fewer than k distinct points.
+    k_means = partial(KMeans, k=k, solver="row", maxIter=60, tol=1e-3, predictionCol="segment")
+    runs = {f"seed {seed}": partial(k_means(seed=seed).fit, vectors) for seed in range(n_starts)}
+    models = in_parallel(plays.sparkSession, runs)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")
 

@@ -144,7 +144,8 @@ def _parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """``(file_path, position, reason, row)`` per record. A header counts only if it never ends."""
     text = F.col("text")
     records = records.where(~F.col("is_header") | _has_open_quote(text))
-    records = records.withColumn("text", F.regexp_replace(text, r"\r\z", ""))
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    records = records.withColumn("text", without_return)
     fields = F.regexp_extract_all(F.concat(text, F.lit("|")), F.lit(rf"\G({_FIELD})\|"))
     records = records.withColumn("fields", fields)
     raw = {f"_value{i}": _unquote(F.get("fields", i)) for i in range(len(spec.columns))}

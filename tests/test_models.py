@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from playmart.functions.times import time_literal
 from playmart.jobs import predicting
 from playmart.jobs.dataset import Dataset
-from playmart.models import churn, forecast, linking, recommend
+from playmart.models import churn, forecast, linking, recommend, segments
 from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS
-from tests.support import assert_same_rows, duck, play, rows_of, table
+from tests.support import assert_same_rows, at, duck, play, rows_of, table
 
 CUTOFF = datetime(2019, 1, 21)
 on_each_dataset = pytest.mark.parametrize("dataset", ["sf0.1", "awkward", "empty"], indirect=True)
@@ -46,6 +46,14 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, dataset):
         assert n_hits > 1.15 * sum(bool(later[user] & set(popular[user])) for user in tested)
 
 
+def test_later_plays_and_row_order_do_not_influence_recommendations(spark, dataset_folders, tmp_path):
+    folder = dataset_folders["sf0.01"]
+    past = Dataset(spark, folder).stored(SONGPLAYS).where(F.col("start_time") < time_literal(CUTOFF))
+    past.repartition(5, "session_id").write.parquet(str(tmp_path / "stored_plays.parquet"))
+    with_later, without = (predicting.recommend_songs(spark, str(path)) for path in (folder, tmp_path))
+    assert rows_of(with_later) == rows_of(without)
+
+
 def test_hit_rates_count_only_known_users_who_return(spark):
     def plays(*pairs):
         return table(spark, "stored_plays", [{"user_id": u, "song_id": s} for u, s in pairs])
@@ -92,6 +100,13 @@ def test_segments_are_tight(spark, dataset):
         assert ((shares - centres[labels]) ** 2).sum() <= shares.var(axis=0).sum() * len(rows) / 2
 
 
+@pytest.mark.parametrize("hours", [[1], [1, 2], [1, 7], [1, 2, 7, 13]])
+def test_there_are_no_more_segments_than_kinds_of_listener(spark, hours):
+    plays = table(spark, "stored_plays", [{"start_time": at(hours=hour), "user_id": hour} for hour in hours])
+    labels = {row.segment for row in segments.segment_listeners(plays).collect()}
+    assert len(labels) == len({hour // 6 for hour in hours})
+
+
 @on_each_dataset
 def test_the_forecast_beats_last_weeks_mean(spark, dataset):
     rows = predicting.forecast_hourly_plays(spark, dataset).collect()
