@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while not _are_stars(links):
         links = scratch.save(_relink_lower(scratch.save(_relink_higher(links))))
+        scratch.keep_only(links)
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
@@ -79,8 +80,8 @@ def pagerank(
     )
     n_nodes, sink_share = counts["n_nodes"], counts["n_sinks"] / counts["n_nodes"]
     pool = _vertex(F.lit(None).cast(nodes.schema["node"].dataType), F.lit(n_nodes), edges_per_shard)
-    links = scratch.save(_links(edges, nodes, pool, damping, n_nodes))
-    links = links.repartition("vertex", "shard").sortWithinPartitions("vertex", "shard").persist()
+    saved_links = scratch.save(_links(edges, nodes, pool, damping, n_nodes))
+    links = saved_links.repartition("vertex", "shard").sortWithinPartitions("vertex", "shard").persist()
 
     pooled = F.lit((1 - damping + damping * sink_share) / n_nodes)
     scores = nodes.select("vertex", F.lit(1 / n_nodes).alias("score"))
@@ -93,8 +94,10 @@ def pagerank(
             scores = flows.groupBy(F.col("receiver").alias("vertex")).agg(received)
             if done % _ITERATIONS_PER_SAVE == 0 or done == iterations:
                 scores = scratch.save(scores)
+                scratch.keep_only(nodes, saved_links, scores)
     finally:
         links.unpersist()
+    scratch.keep_only(nodes, scores)
     return nodes.join(scores, "vertex").select("node", "score", "weight_in", "weight_out")
 
 

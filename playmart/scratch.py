@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -33,8 +33,9 @@ class Scratch:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._saved: dict[DataFrame, str] = {}
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
@@ -49,7 +50,14 @@ class Scratch:
         """Compute ``rows`` once and return them as a Parquet scan without lineage."""
         path = self.path("rows")
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        saved = self.spark.read.schema(rows.schema).parquet(path)
+        self._saved[saved] = path
+        return saved
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove the files of everything that :meth:`save` has returned, except for ``needed``."""
+        for saved in set(self._saved) - set(needed):
+            self._files.delete(self.spark._jvm.org.apache.hadoop.fs.Path(self._saved.pop(saved)), True)
 
     def save_and_measure(
         self, rows: DataFrame, **aggregates: Column

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,11 +44,11 @@ def build_session(app_name: str = "playmart", metastore: bool = True) -> SparkSe
 
 
 @contextmanager
-def tuned_for_tiny_files(spark: SparkSession) -> Iterator[None]:
-    """Apply those of the tiny-file settings that the session lacks, for the length of a block."""
-    unset = [name for name in TINY_FILE_SETTINGS if spark.conf.get(name, None) is None]
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session lacks, for the length of a block."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, TINY_FILE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -56,6 +56,14 @@ def tuned_for_tiny_files(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def tuned_for_tiny_files(spark: SparkSession) -> AbstractContextManager[None]:
+    return with_defaults(spark, TINY_FILE_SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that none idles behind another's last tasks.
 
