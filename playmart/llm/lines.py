@@ -57,14 +57,13 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     )
     remaining = F.array_except(_places(F.col("lines")), "removed")
     shortened = F.array_join(F.transform(remaining, lambda place: F.col("lines")[place]), "\n")
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text")))
-        .withField("n_lines", F.size("lines"))
-        .withField("n_removed", F.size("removed"))
-        .withField("removed_spans", F.col("spans"))
-    )
-    return marked.select(F.inline(F.array(row)))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {
+        "text": F.when(F.size("removed") > 0, shortened).otherwise(F.col("row.text")),
+        "n_lines": F.size("lines"),
+        "n_removed": F.size("removed"),
+        "removed_spans": F.col("spans"),
+    }
+    return marked.select([value.alias(name) for name, value in columns.items()])
 
 
 def _places(items: Column) -> Column:

@@ -111,7 +111,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     key = ["doc_id", "origin"]
     times = draw(docs, recipe).groupBy("doc_id", _origin()).count()
     rows = docs.select("doc_id", _origin(), F.struct("*").alias("row"))
-    return rows.join(times, key).select(F.inline(F.array_repeat("row", F.col("count").cast("int"))))
+    return rows.join(times, key).select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 
 def _origin() -> Column:
