@@ -21,27 +21,39 @@ from playmart.llm.arrays import starts_of
 
 Configuration = tuple[int, ...]
 
-# How strongly a configuration's use answers to the price of its contents, at each pricing. The
-# rate rises, so that prices move far at first, and wasted places are punished sharply at the end.
-_RATES = np.geomspace(100, 5000, 30)
-_UPDATES_PER_PRICING = 30
+# How strongly a configuration's use answers to the price of its contents. A high rate punishes
+# every wasted place; a low one lets prices move far, as they must where bins cannot be filled.
+_RATES = (3000.0, 300.0)
+_PRICINGS = _UPDATES_PER_PRICING = 30
 # The use of a new configuration, and that at which one is given up, as parts of its greatest use.
 _TRIAL_SHARE, _NEGLIGIBLE_SHARE = 1e-2, 1e-4
 _LENGTHS_PER_TABLE = 64
 _ROUNDINGS = 3
-_ROUND_UP_FROM = 0.1
+_ROUND_UP_FROM = 0.05
 
 
 def plan_bins(demand: np.ndarray) -> Counter[Configuration]:
     """How many bins to fill in each way, so that length ``l`` gets exactly ``demand[l]`` places.
 
-    The capacity is ``len(demand) - 1``. The fractional solution is rounded down, and then up where
-    its remainders are largest and enough items are left. The program is solved again for the rest,
-    and the last few items go where they fit best.
+    The capacity is ``len(demand) - 1``. The lower rate is tried too if the higher one does not come
+    within a thousandth of the items' volume.
+    """
+    plans, volume = [], demand @ np.linspace(0, 1, len(demand))
+    for rate in _RATES:
+        plans.append(_solve_and_round(demand, rate))
+        if plans[-1].total() <= 1.001 * volume + 1:
+            break
+    return min(plans, key=Counter.total)
+
+
+def _solve_and_round(demand: np.ndarray, rate: float) -> Counter[Configuration]:
+    """Round the fractional solution down, and then up where its remainders are largest.
+
+    The program is solved again for the items that are left, and the last few go where they fit best.
     """
     left, bins = demand.astype(np.int64), Counter()
     for _ in range(_ROUNDINGS):
-        uses = solve_relaxation(left) if left.any() else {}
+        uses = solve_relaxation(left, rate) if left.any() else {}
         rounded_down = [(configuration, int(use)) for configuration, use in uses.items() if use >= 1]
         remainders = sorted(((use % 1, configuration) for configuration, use in uses.items()), reverse=True)
         rounded_up = [(configuration, 1) for part, configuration in remainders if part >= _ROUND_UP_FROM]
@@ -53,12 +65,12 @@ def plan_bins(demand: np.ndarray) -> Counter[Configuration]:
     return _fill_gaps(bins, left)
 
 
-def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
+def solve_relaxation(demand: np.ndarray, rate: float = _RATES[0]) -> dict[Configuration, float]:
     """Fractional uses of configurations that come close to the demand with the fewest bins."""
     prices = np.linspace(0, 1, len(demand))
     uses = {(length,): float(demand[length]) for length in np.flatnonzero(demand).tolist()}
     chance = np.random.default_rng(0)
-    for rate in _RATES:
+    for _ in range(_PRICINGS):
         uses = dict.fromkeys(_promising(prices, demand, chance), 0.0) | uses
         sizes = np.array([len(configuration) for configuration in uses])
         owners, lengths = np.repeat(np.arange(len(uses)), sizes), np.fromiter(chain(*uses), np.int64)
