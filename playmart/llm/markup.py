@@ -32,12 +32,18 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Such a number is no character, and too long for Python to convert.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(slots=True)
 class Node:
-    """A container. ``names`` are its class, id and role; ``blocks`` are by their place in the page."""
+    """A container.
+
+    ``names`` are its class, id and role. ``blocks`` are its own texts, by their place in the page,
+    and ``layout`` has the tags of those and of its children.
+    """
 
     parent: int
     tag: str
@@ -67,11 +73,11 @@ def parse_page(html: str) -> list[Node]:
         n_open[tag] -= 1
         return tag
 
-    tokens = _TOKEN.findall(html.removeprefix("﻿"))
+    tokens = _TOKEN.findall(html.removeprefix("\ufeff"))
     for place, (text, _, end, tag, attributes, bare) in enumerate(tokens):
         tag = tag.lower()
         if text or bare:
-            pending.append(unescape(text) or bare)
+            pending.append(unescape(_HUGE_REFERENCE.sub("&#0", text) if "&#" in text else text) or bare)
             nodes[stack[-1][1]].n_linked += in_link and len(pending[-1].strip())
         elif tag == "a":
             in_link = not end and "href" in attributes.lower()

@@ -14,7 +14,8 @@ with one page. So what the markup says of a branch, and its share of link text,
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -43,10 +44,21 @@ _LETTERS = re.compile(r"[a-z]+")
 _DISTINCT_SIBLINGS = 16
 # How far a varied layout alone can raise a branch's importance.
 _PRESENTATION_WEIGHT = 0.25
+# A block belongs to the template if it stands in this share of a node's pages, and in this many.
+_TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.9, 5
 
 _OUTLINE = "version bigint, nodes array<struct<node: bigint, style: int, blocks: array<struct<feature: int, size: int>>>>"
 
 
+class _SiteNode(NamedTuple):
+    """What the site's tree knows of a node; see :func:`_merge`."""
+
+    presentation: float
+    content: float
+    volume: int
+    template: Sequence[int] | None
+
+
 def main_texts(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``.
 
@@ -61,7 +73,7 @@ def main_texts(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     outlines = workspace.save(_outlines(pages))
     tree = workspace.save(_merge(outlines))
     visits = outlines.select("page", F.explode("nodes.node").alias("node"))
-    known = F.collect_set(F.struct("node", "presentation", "content")).alias("known")
+    known = F.collect_set(F.struct("node", *_SiteNode._fields)).alias("known")
     per_page = workspace.save(lookup(visits, tree, "node", "inner").groupBy("page").agg(known))
     workspace.keep_only(per_page)
 
@@ -69,8 +81,9 @@ def main_texts(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
         for rows in (batch.slice(start, 500) for batch in batches for start in range(0, len(batch), 500)):
             texts = []
             for (nodes, keys), entries in zip(_parsed(rows), rows["known"].to_pylist()):
-                measured = {entry["node"]: (entry["presentation"], entry["content"]) for entry in entries or ()}
-                texts.append(_main_text(nodes, [measured.get(key, (0.0, 1.0)) for key in keys], min_importance))
+                site = {entry.pop("node"): _SiteNode(**entry) for entry in entries or ()}
+                measured = [site.get(key) or _SiteNode(0, 1, _size(node), None) for node, key in zip(nodes, keys)]
+                texts.append(_main_text(nodes, measured, min_importance))
             yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
@@ -84,12 +97,13 @@ def _site(url: Column, html: Column) -> Column:
 
 
 def _merge(outlines: DataFrame) -> DataFrame:
-    """``(node, presentation, content)`` for the nodes that several different pages have.
+    """``(node, presentation, content, volume, template)`` for the nodes that several different pages have.
 
     ``presentation`` is the entropy of a node's layouts over its pages. ``content`` is 1 minus the
     entropy with which its blocks spread over its pages, averaged by length: 1 if each page has its
     own text, and near 0 if all have the same. Entropies are taken to the base of one page more than
-    there are, so that a few pages prove less than many.
+    there are, so that a few pages prove less than many. ``volume`` is the length of the node's distinct
+    blocks, and ``template`` lists those that nearly all its pages have.
     """
     visits = outlines.select("version", F.inline("nodes"))
     n = F.col("n")
@@ -102,18 +116,28 @@ def _merge(outlines: DataFrame) -> DataFrame:
         .agg(F.sum(n).alias("n_pages"), (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("of_layouts"))
         .where(F.col("n_pages") > 1)
     )
-    texts = (
+    blocks = (
         visits.select("node", "version", F.inline("blocks"))
         .groupBy("node", "feature", "size")
         .agg(F.count_distinct("version").alias("n"))
+    )
+    size = F.col("size")
+    texts = blocks.groupBy("node").agg(
+        (F.sum(n * size * F.log(n)) / F.sum(n * size)).alias("of_text"), F.sum(size).alias("volume")
+    )
+    templates = (
+        lookup(blocks.where(n >= _TEMPLATE_PAGES), layouts, "node", "inner")
+        .where(n >= _TEMPLATE_SHARE * F.col("n_pages"))
         .groupBy("node")
-        .agg((F.sum(n * F.col("size") * F.log(n)) / F.sum(n * F.col("size"))).alias("of_text"))
+        .agg(F.collect_list("feature").alias("template"))
     )
     base = F.log(F.col("n_pages") + 1)
-    return layouts.join(texts, "node", "left").select(
+    return layouts.join(texts, "node", "left").join(templates, "node", "left").select(
         "node",
         F.round(F.col("of_layouts") / base, 6).alias("presentation"),
         F.round(1 - F.coalesce("of_text", F.lit(0.0)) / base, 6).alias("content"),
+        F.coalesce("volume", F.lit(0)).alias("volume"),
+        "template",
     )
 
 
@@ -122,9 +146,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
     outline_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
 
     def outline(nodes: list[Node], keys: list[int]) -> tuple:
-        # Dates and counters vary without making a text new.
-        blocks = [[text.encode().translate(None, b"0123456789") for text in node.blocks.values()] for node in nodes]
-        features = [[(_short_hash(text), len(text) + 1) for text in texts] for texts in blocks]
+        features = [list(map(_feature_and_size, node.blocks.values())) for node in nodes]
         styles = [_short_hash(" ".join(node.layout).encode()) for node in nodes]
         plausible = [own for own, prior in zip(features, _priors(nodes)) if prior]
         return xxhash.xxh3_64_intdigest(repr(plausible).encode()) >> 1, list(zip(keys, styles, features))
@@ -137,6 +159,15 @@ def _outlines(pages: DataFrame) -> DataFrame:
     return pages.select("page", "site", "html").mapInArrow(outlined, f"{_OUTLINE}, page bigint")
 
 
+def _feature_and_size(block: str) -> tuple[int, int]:
+    """Digits are left out, because dates and counters vary without making a text new."""
+    whole = block.encode()
+    letters = whole.translate(None, b"0123456789")
+    # A block that is mostly digits is a figure, as in a table, and counts as it is.
+    counted = letters if 2 * len(letters) > len(whole) else whole
+    return _short_hash(counted), len(counted)
+
+
 def _short_hash(data: bytes) -> int:
     return xxhash.xxh32_intdigest(data) - 2**31
 
@@ -195,31 +226,42 @@ def _priors(nodes: list[Node]) -> list[float]:
     ]
 
 
-def _main_text(nodes: list[Node], measured: list[tuple[float, float]], min_importance: float) -> str:
-    """Cut a page's unimportant branches, given each node's presentation and content importance."""
+def _main_text(nodes: list[Node], measured: list[_SiteNode], min_importance: float) -> str:
+    """Cut a page's unimportant branches. Its core, where the site has most of its text, always stays."""
     priors = _priors(nodes)
     sizes = [_size(node) * (prior > 0) for node, prior in zip(nodes, priors)]
-    own = [prior * content for prior, (_, content) in zip(priors, measured)]
-    weights = [size * importance for size, importance in zip(sizes, own)]
-    core = max(range(len(nodes)), key=lambda number: weights[number] * own[number])
-    if priors[core] < min_importance or not weights[core]:
+    own = [prior * site.content for prior, site in zip(priors, measured)]
+    titles, in_titled_article = _branch_totals(nodes, [node.has_title for node in nodes]), [False]
+    for node, n_titles in zip(nodes[1:], titles[1:]):
+        in_titled_article.append(in_titled_article[node.parent] or (node.tag == "article" and n_titles > 0))
+
+    def claim(number: int) -> tuple[bool, float]:
+        follows_title = nodes[number].has_title and len(nodes[number].blocks) > 2
+        return in_titled_article[number], measured[number].volume * own[number] ** 2 * (3 if follows_title else 1)
+
+    candidates = [number for number, size in enumerate(sizes) if size and priors[number] >= min_importance]
+    if not candidates:
         return ""
-    threshold = min_importance * own[core]
-    spine = _path_to_root(nodes, core)
-    branch_weights, branch_sizes = _branch_totals(nodes, weights), _branch_totals(nodes, sizes)
+    spine = _path_to_root(nodes, max(candidates, key=claim))
+    threshold = min_importance * own[spine[0]]
+    weights = _branch_totals(nodes, [size * importance for size, importance in zip(sizes, own)])
     stays = dict.fromkeys(spine, True)
-    for number, (node, (presentation, _)) in enumerate(zip(nodes, measured)):
-        content = branch_weights[number] / max(branch_sizes[number], 1)
-        importance = content + (1 - content) * _PRESENTATION_WEIGHT * presentation
-        stays.setdefault(number, number and stays[node.parent] and importance >= threshold)
-    kept = [stays[number] and own[number] >= threshold and sizes[number] > 0 for number in range(len(nodes))]
-
-    inside = {_article_root(nodes, kept, spine)}
-    blocks = {}
-    for number, node in enumerate(nodes):
-        if number in inside or node.parent in inside:
+    for number, size in enumerate(_branch_totals(nodes, sizes)):
+        content = weights[number] / max(size, 1)
+        importance = content + (1 - content) * _PRESENTATION_WEIGHT * measured[number].presentation
+        stays.setdefault(number, importance >= threshold and stays.get(nodes[number].parent))
+    kept = [bool(stays[number] and size) and own[number] >= threshold for number, size in enumerate(sizes)]
+
+    inside, blocks = {_article_root(nodes, kept, spine)}, {}
+    for number, (node, site) in enumerate(zip(nodes, measured)):
+        if node.parent in inside:
             inside.add(number)
-            blocks |= node.blocks if kept[number] else {}
+        if number in inside and kept[number]:
+            # Where little varies, the pages are near copies and what they share is their text.
+            template = set(site.template or ()) if site.content >= min_importance else ()
+            for place, text in node.blocks.items():
+                if not template or _feature_and_size(text)[0] not in template:
+                    blocks[place] = text
     return "\n".join(blocks[place] for place in sorted(blocks))
 
 
@@ -231,7 +273,15 @@ def _path_to_root(nodes: list[Node], number: int) -> list[int]:
 
 
 def _article_root(nodes: list[Node], kept: list[bool], spine: list[int]) -> int:
-    """The smallest declared article around the main text that has the title too; else the page."""
+    """The branch that is the article: the smallest with both core and title, or the article around that.
+
+    A branch with siblings of its own kind is only a section. Without a title, only a declared
+    article limits the page.
+    """
     titles = _branch_totals(nodes, [node.has_title and keep for node, keep in zip(nodes, kept)])
-    declared = [number for number in spine if _is_declared_main(nodes[number])]
-    return next((number for number in declared if titles[number] or not titles[0]), 0)
+    if not titles[0]:
+        return next((number for number in spine if _is_declared_main(nodes[number])), 0)
+    titled = [number for number in spine if titles[number]]
+    kinds = Counter((node.parent, _kind(node)) for node, n_kept in zip(nodes, _branch_totals(nodes, kept)) if n_kept)
+    articles = [number for number in titled if nodes[number].tag == "article"]
+    return (articles or [number for number in titled if kinds[nodes[number].parent, _kind(nodes[number])] == 1])[0]
