@@ -117,7 +117,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep the document with the largest id of each group; a repeated row stays once."""
-    return only_documents(docs, exact_duplicate_groups(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    return only_documents(docs, exact_duplicate_groups(docs).where("kept"), once=True)
 
 
 def grow_directory(depths: np.ndarray, loads: np.ndarray, capacity: int) -> np.ndarray:

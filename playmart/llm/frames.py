@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.scratch import Scratch
 from playmart.session import with_defaults
 
+MAX_BROADCAST_ROWS = 1_000_000
 # Left alone, Spark keeps a shuffle's files until the driver happens to collect its garbage.
 _LEAN_ON_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,10 +41,26 @@ def ids_and_texts(docs: DataFrame, *others: Column) -> DataFrame:
     return identified.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), *others)
 
 
-def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``, with their columns as they are."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+def only_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``, with their columns as they are.
+
+    With ``once``, rows that repeat both id and text stay once; ``chosen`` must then repeat their id.
+    """
+    ids, measured = Workspace(docs.sparkSession).save_and_measure(
+        chosen.groupBy(F.col("doc_id").alias("chosen_id")).count(), n_ids=F.count("*"), n_rows=F.sum("count")
+    )
+    ids = sized_for_join(ids.select("chosen_id"), measured["n_ids"])
+    kept = docs.join(ids, docs["doc_id"] == ids["chosen_id"], "left_semi")
+    has_repeats = (measured["n_rows"] or 0) > measured["n_ids"]
+    return kept.dropDuplicates(["doc_id", "text"]) if once and has_repeats else kept
+
+
+def sized_for_join(numbers: DataFrame, n_rows: int) -> DataFrame:
+    """Have a table of a few numbers per row broadcast if it is short, so that texts need not move.
+
+    Spark would judge by the size of its files, which for such a table says little.
+    """
+    return numbers.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
 
 
 def uniform(*values: Column | str, seed: int) -> Column:

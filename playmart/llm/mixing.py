@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import Workspace, ids_and_texts
+from playmart.llm.frames import Workspace, ids_and_texts, sized_for_join
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_running_totals
 
@@ -108,10 +108,13 @@ def draw(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Each row of ``docs`` as often as it is drawn: not at all, once or several times."""
-    key = ["doc_id", "origin"]
-    times = draw(docs, recipe).groupBy("doc_id", _origin()).count()
-    rows = docs.select("doc_id", _origin(), F.struct("*").alias("row"))
-    return rows.join(times, key).select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
+    origin = F.xxhash64(_origin()).alias("origin")
+    times, measured = Workspace(docs.sparkSession).save_and_measure(
+        draw(docs, recipe).groupBy("doc_id", origin).count(), n_rows=F.count("*")
+    )
+    rows = docs.select("doc_id", origin, F.struct("*").alias("row"))
+    drawn = rows.join(sized_for_join(times, **measured), ["doc_id", "origin"])
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 
 def _origin() -> Column:

@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep the document with the smallest id of each group; a repeated row stays once."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id"))
-    return only_documents(docs, leaders).dropDuplicates(["doc_id", "text"])
+    return only_documents(docs, leaders, once=True)
 
 
 def _links(distinct: DataFrame, n: int, max_distance: int, shard_size: int, workspace: Workspace) -> DataFrame:

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from playmart.llm import jobs
-from playmart.llm.frames import Workspace
+from playmart.llm import frames, jobs
 from tests.llm.support import odd_documents
 
 
@@ -19,10 +18,10 @@ def corpus(spark, sample, tmp_path):
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tokenizer_folder):
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tokenizer_folder, monkeypatch):
     tables = [jobs.table(spark, corpus, "documents")]
     for _, stage in corpus_pipeline.STAGES:
-        tables.append(Workspace(spark).save(stage(spark, tables[-1], corpus)))
+        tables.append(frames.Workspace(spark).save(stage(spark, tables[-1], corpus)))
     assert all(docs.dtypes == tables[0].dtypes for docs in tables[:-1])
     raw, good, distinct, unlike, mixed, pieces = (docs.collect() for docs in tables)
     assert set(raw) > set(good) > set(distinct) > set(unlike) > set(mixed)
@@ -30,6 +29,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, toke
     assert sorted(row.text.encode().lower() for row in distinct) == sorted({row.text.encode().lower() for row in good})
     times = Counter(row.doc_id for row in mixed)
     assert max(times.values()) == 2 and Counter(row.doc_id for row in pieces if row.piece == 0) == times
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(pieces)
 
 
