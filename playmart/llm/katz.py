@@ -3,7 +3,8 @@
 An n-gram seen ``r`` times gets its Good-Turing discounted count over the count of its context. What
 the discounts free goes to the words never seen after that context, in proportion to their
 probability after the next shorter context; the backoff weight makes the total exactly 1. What the
-discounts of single words free is the probability of an unknown word.
+discounts of single words free goes to unknown words, in portions of one occurrence each; were they
+all one event, gibberish would score better than prose.
 
 Tokens are words between ASCII white space, with A to Z lower-cased, and one end token per text.
 N-grams are known by 64-bit hashes, and none is pruned. The corpus is held as chunks of a few million
@@ -100,7 +101,8 @@ class KatzModel:
         def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
                 keys = keys_of(block, n_shards).view(np.int64)
-                yield pa.record_batch([pa.repeat(block["n"][0], len(keys)), keys, *numbers_of(block)], ["n", "key", *names])
+                columns = [pa.repeat(block["n"][0], len(keys)), keys, *numbers_of(block)]
+                yield pa.record_batch(columns, ["n", "key", *names])
 
         return blocks.mapInArrow(unpacked, ", ".join(["n int, key bigint", *(f"{n} double" for n in names)]))
 
@@ -115,7 +117,7 @@ def fit(
     text under an add-one model of single tokens (``base_score``) and under this model (``score``).
 
     An empty text is its end token alone. Repeated rows count each time, and a null ``train_on``
-    means no. Without training text every token is the unknown word, and scores are 0. The answers
+    means no. Without training text every token is unknown, and scores are 0. The answers
     that fitting gets from the tables stay beside them, so scoring needs no second lookup.
     """
     if order < 1:
@@ -222,7 +224,8 @@ class _Evaluation:
         if n == 1:
             spectrum = self.summary.spectra[0]
             freed = ((1 - good_turing(spectrum)) * spectrum) @ np.arange(len(spectrum))
-            totals, unseen = _normalise((self.summary.n_tokens, freed, 0))
+            totals = self.summary.n_tokens + (freed == 0)
+            unseen = min(freed or 1, 1) / totals
         else:
             unseen = self.probabilities(n - 1)
             totals, backoffs = self._entries(n, n_numbers=2)

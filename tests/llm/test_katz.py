@@ -13,6 +13,8 @@ from playmart.llm import jobs, jobs_sql, katz, tallies
 from tests.llm.support import ODD_TEXTS, documents, odd_documents, prose, run_sql, sample_documents
 from tests.support import assert_same_rows
 
+ANY_UNKNOWN_WORD = object()
+
 
 class PlainKatz:
     """The textbook model over dictionaries."""
@@ -31,14 +33,13 @@ class PlainKatz:
         return [(tuple(tokens[i - self.order + 1 : i]), tokens[i]) for i in range(self.order - 1, len(tokens))]
 
     def probability(self, context, word):
-        counts = self.followers[context]
+        counts, factors = self.followers[context], self.factors[len(context)]
+        total = counts.total() + all(factors[min(r, 6)] == 1 for r in counts.values())
         if word in counts:
-            factors = self.factors[len(context)]
-            frees_nothing = all(factors[min(r, 6)] == 1 for r in counts.values())
-            return factors[min(counts[word], 6)] * counts[word] / (counts.total() + frees_nothing)
+            return factors[min(counts[word], 6)] * counts[word] / total
         left = 1 - sum(self.probability(context, other) for other in counts)
         if not context:
-            return left
+            return left if word is ANY_UNKNOWN_WORD else min(left, 1 / total)
         left_below = 1 - sum(self.probability(context[1:], other) for other in counts)
         return left / left_below * self.probability(context[1:], word)
 
@@ -68,18 +69,26 @@ def test_scores_equal_the_textbook_model_also_from_the_stored_tables(spark, tmp_
 
 def test_the_textbook_model_that_the_scores_equal_is_normalised():
     plain = PlainKatz([prose(number, 20, vocabulary=300) for number in range(12)], 3)
-    words = [*plain.followers[()], "unknown"]
+    words = [*plain.followers[()], ANY_UNKNOWN_WORD]
     for context, _ in plain.events(prose(0, 4, vocabulary=300) + " unknown"):
         assert sum(plain.probability(context, word) for word in words) == pytest.approx(1)
 
 
+def test_gibberish_scores_far_below_new_prose(spark, tmp_path):
+    texts = [prose(number, 50, vocabulary=3000) for number in range(100)] + [" ".join(map(str, range(50)))]
+    _, scores = katz.fit(documents(spark, texts), str(tmp_path / "model"), train_on=F.col("doc_id") < 99)
+    new_prose, gibberish = (row.score for row in sorted(scores.where("NOT trained").collect()))
+    assert gibberish < new_prose - 25
+
+
 def test_the_sample_has_its_sql_counts_and_beats_the_base_on_held_out_text(spark, sample):
     docs = sample_documents(sample)
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs["doc_id"].to_pylist()]
     folds = pa.table({"doc_id": docs["doc_id"], "held_out": held_out})
     rows = jobs.language_model_scores(spark, sample).collect()
     assert_same_rows([row[:-1] for row in rows], run_sql(jobs_sql.ADD_ONE_SCORES, documents=docs, folds=folds))
-    assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+    gains = np.array([row.score - row.base_score for row in rows if row.held_out])
+    assert gains.sum() > 0 and (gains > 0).mean() > 0.8
 
 
 @settings(deadline=None)
