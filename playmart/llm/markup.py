@@ -34,7 +34,8 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Such a number is no character, and too long for Python to convert.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,}")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
 
 @dataclass(slots=True)
@@ -105,6 +106,7 @@ def parse_page(html: str) -> list[Node]:
 
 
 def _node(parent: int, tag: str, attributes: str) -> Node:
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if given.get(name))
-    return Node(parent, tag, names, "hidden" in given or bool(_INVISIBLE.search(given.get("style", ""))))
+    hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+    return Node(parent, tag, _HUMP.sub("-", names).lower(), hidden)

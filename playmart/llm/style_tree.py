@@ -37,8 +37,11 @@ _SURROUNDING_WORDS = set(
     " related replies reply respond responses search share sharing side sidebar signup social sponsor"
     " sponsored subscribe tags toolbar topbar widget".split()
 )
+_HEADER_WORDS = {"banner", "header", "masthead", "nav", "navbar", "topbar"}
 # Names such as "has-sidebar" or "tag-social" describe a page's state, and not a part of it.
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# A word of a name may be numbered, as in "ad2". Letters among digits, as in "c3ad9", are no word.
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]+)[0-9]*(?![a-z0-9])")
 _LETTERS = re.compile(r"[a-z]+")
 # Siblings of one kind are told apart up to this many; the rest share a node.
 _DISTINCT_SIBLINGS = 16
@@ -206,18 +209,20 @@ def _is_declared_main(node: Node) -> bool:
 def _priors(nodes: list[Node]) -> list[float]:
     """How far each node's own text can be part of the article, judging by this page alone.
 
-    A branch with the title and most of the text wraps the article, whatever it is called. A header
-    belongs to the site, unless it holds the title inside a declared article.
+    A branch with a title and most of the text wraps the article, whatever it is called, and so does
+    one with the only title unless it is a header. A header belongs to the site, unless it holds the
+    title inside a declared article.
     """
     unlinked = [max(_size(node) - node.n_linked, 0) for node in nodes]
     texts, titles = _branch_totals(nodes, unlinked), _branch_totals(nodes, [node.has_title for node in nodes])
     n_blocks = _branch_totals(nodes, [len(node.blocks) if size else 0 for node, size in zip(nodes, unlinked)])
     surrounds, in_main = [False], [False]
     for number, node in enumerate(nodes[1:], 1):
-        words = _kind(node).split()
+        words = [node.tag, *_NAME_WORD.findall(_STATE_NAME.sub("", node.names))]
         is_marked = node.tag in _SURROUNDING_TAGS or not _SURROUNDING_WORDS.isdisjoint(words)
         is_marked |= "header" in words and not (in_main[node.parent] and titles[number])
-        wraps = titles[number] and n_blocks[number] > 2 and texts[number] > 0.8 * texts[0]
+        has_all_titles = titles[number] == titles[0] and _HEADER_WORDS.isdisjoint(words)
+        wraps = titles[number] and n_blocks[number] > 2 and (has_all_titles or texts[number] > 0.8 * texts[0])
         surrounds.append(surrounds[node.parent] or node.hidden or (is_marked and not wraps))
         in_main.append(in_main[node.parent] or _is_declared_main(node))
     return [

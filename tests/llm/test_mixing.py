@@ -28,7 +28,8 @@ def test_bisection_meets_the_entropy_unless_the_repetition_limit_comes_first():
 
 def test_sources_fill_their_quotas_block_by_block_and_pass_by_pass(spark):
     sources = [name for name, size in zip("abc", SIZES) for _ in range(size // 50)]
-    docs = spark.createDataFrame([(n, "w " * 49, s) for n, s in enumerate(sources)], "doc_id int, text string, source string")
+    texts = [(doc_id, "w " * 49, source) for doc_id, source in enumerate(sources)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string, source string")
     recipe = Recipe(target_entropy=1.2, max_epochs=3.5, block_tokens=300)
     rows = sorted(draw(docs, recipe).collect(), key=lambda row: row.progress)
     for name, size, weight in zip("abc", SIZES, weights_for(recipe)):

@@ -38,7 +38,8 @@ def test_the_sample_is_balanced_to_a_thousandth(spark, sample):
 
 
 def test_all_blocks_together_make_up_for_heavy_groups(spark):
-    texts = [prose(number, 5 + number % 50) for number in range(2000)] + [prose("a", 30)] * 1200 + [prose("b", 30)] * 300
+    texts = [prose(number, 5 + number % 50) for number in range(2000)]
+    texts += [prose("a", 30)] * 1200 + [prose("b", 30)] * 300
     rows = assign_shards(documents(spark, texts), 6, groups_per_shard_and_block=40).collect()
     *others, hottest = sorted(loads_of(rows, texts).values())
     assert hottest == 1200 * (len(prose("a", 30)) + 16) and others[-1] < 1.005 * others[0]

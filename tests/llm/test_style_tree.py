@@ -28,6 +28,8 @@ LAYOUTS = {
     "in_a_form": "<form><div>{fixed}</div><div><h1>{title}</h1><div>{one}</div><div>{two}</div></div></form>",
     "unmarked_comments": "<div class=a>{fixed}</div><div class=b><h1>{title}</h1><p>{one}</p><p>{two}</p></div>"
     "<div class=c><h3>{fixed}</h3><div class=d><p>{own}</p></div><div class=d><p>{own} {own} {own}</p></div></div>",
+    "misleading_names": "<div class=sidebarLeft><div class=c3ad9><h1>{title}</h1><p>{one}<p>{two}"
+    "<div class=sponsoredBox>{own} {own}</div></div></div><div id=ad2>{own} {own} {own}</div>",
     "recurring_line": "<div><h1>{title}</h1><p>{one}</p><p>{fixed}</p><p>{two}</p></div>",
 }
 
@@ -53,10 +55,10 @@ def test_the_sample_gives_its_articles(spark, sample):
 
 
 def test_articles_are_found_in_many_layouts(spark):
-    pages, expected = [], []
+    pages, expected, sizes = [], [], {"title": 5, "one": 40, "two": 25}
     for name, layout in LAYOUTS.items():
         for n in range(30):
-            article = {part: prose(f"{name} {n} {part}", size) for part, size in (("title", 5), ("one", 40), ("two", 25))}
+            article = {part: prose(f"{name} {n} {part}", size) for part, size in sizes.items()}
             around = {"fixed": prose(name, 30), "few": prose(n % 2, 20), "own": prose(f"own {name} {n}", 25)}
             pages.append((f"https://{name}.example/{n}", layout.format(n=n, **article, **around)))
             expected.append("\n".join(article.values()))
