@@ -3,6 +3,7 @@
 Spark reduces the plays to one count per hour. The model sees only those counts, 168 per week.
 """
 
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -35,34 +36,32 @@ class Forecast:
         return self.hours.agg(model, baseline).first().asDict()
 
 
-def forecast_week(plays: DataFrame, start: datetime, n_weeks: int = 12) -> Forecast:
-    """Forecast the 168 hours from ``start`` on, from the ``n_weeks`` before it."""
-    origin = time_literal(start - timedelta(weeks=n_weeks))
+def forecast_week(plays: DataFrame, start: datetime) -> Forecast:
+    """Forecast the 168 hours from ``start`` on, from all plays before it; older weeks weigh less."""
     time, hour = F.col("start_time"), F.col("hour")
+    since_start = (time - time_literal(start)).cast("decimal(18,6)")
     counts = Scratch(plays.sparkSession).save(
-        plays.where((time >= origin) & (time < time_literal(start + timedelta(weeks=1))))
-        .groupBy(F.floor((time - origin).cast("bigint") / 3600).alias("hour"))
+        plays.where(time < time_literal(start + timedelta(weeks=1)))
+        .groupBy(F.floor(F.floor(since_start).cast("bigint") / 3600).alias("hour"))
         .count()
     )
-    history = np.zeros(n_weeks * HOURS_PER_WEEK)
-    for index, count in counts.where(hour < history.size).collect():
-        history[index] = count
-    weeks = history.reshape(n_weeks, HOURS_PER_WEEK)
-    expected = F.from_json(F.lit(str(_seasonal_forecast(weeks).tolist())), "array<double>")
+    weeks = defaultdict(lambda: np.zeros(HOURS_PER_WEEK))
+    for index, count in counts.where(hour < 0).collect():
+        weeks[index // HOURS_PER_WEEK][index % HOURS_PER_WEEK] = count
+    forecast = _seasonal_forecast(np.array([weeks[number] for number in sorted(weeks)]))
+    expected = F.from_json(F.lit(str(forecast.tolist())), "array<double>")
 
-    ahead = plays.sparkSession.range(history.size, history.size + HOURS_PER_WEEK, numPartitions=1)
-    hours = ahead.toDF("hour").join(counts, "hour", "left")
-    hours = hours.select(
-        F.timestamp_add("HOUR", hour, origin).alias("hour_start"),
+    ahead = plays.sparkSession.range(HOURS_PER_WEEK, numPartitions=1).toDF("hour")
+    hours = ahead.join(counts, "hour", "left").select(
+        F.timestamp_add("HOUR", hour, time_literal(start)).alias("hour_start"),
         or_zero("count").alias("n_actual"),
-        F.get(expected, (hour - history.size).cast("int")).alias("forecast"),
+        F.get(expected, hour.cast("int")).alias("forecast"),
     )
     return Forecast(hours, float(weeks[-1].mean()))
 
 
 def _seasonal_forecast(weeks: np.ndarray) -> np.ndarray:
-    """A weekly total that follows the latest weeks, spread by a shape that averages many."""
-    weeks = weeks[weeks.any(axis=1)]
+    """From the weeks with plays: a total that follows the latest, spread by a shape that averages many."""
     if not len(weeks):
         return np.zeros(HOURS_PER_WEEK)
     # A single burst, such as a premiere, says nothing about the same hour next week.

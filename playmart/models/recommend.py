@@ -1,14 +1,14 @@
 """Recommending songs that a listener has not heard.
 
-Non-negative matrix factorization gives users and songs a weight for each of a few tastes. A user
-is scored against the leading songs of their strongest tastes, never against the whole catalog.
+Songs are related by the listeners that they share (Deshpande and Karypis, 2004). Every song that a
+user has heard votes for the songs most related to it, so candidates follow each user's own history
+and any song of the catalog can be one. Votes are whole numbers, so the lists do not depend on how
+the work is split.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +21,9 @@ from playmart.session import in_parallel
 
 _PAIR = ["user", "item"]
 _ITEMS_PER_CHUNK = 10_000
-_MIN_BLOCK_PAIRS = 100_000
-_MAX_BLOCK_PAIRS = 2_000_000
+_VOTES_PER_POINT = 1_000_000
+# Listeners that every song is taken to have beyond its own, so that a few do not count for much.
+_SHRINKAGE = 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,6 @@ class History:
     songs: DataFrame
     heard: DataFrame
     n_songs: int
-    n_pairs: int
 
 
 def listening_history(plays: DataFrame) -> History:
@@ -58,22 +58,23 @@ def listening_history(plays: DataFrame) -> History:
     heard, measured = scratch.save_and_measure(
         lookup(lookup(pairs, users, "user_id"), songs, "song_id").select(*_PAIR, "n_plays"),
         n_songs=or_zero(F.max("item")),
-        n_pairs=F.count("*"),
     )
+    scratch.keep_only(users, songs, heard)
     return History(users, songs.select("song_id", "item"), heard, **measured)
 
 
-def recommend(
-    history: History, k: int = 10, n_tastes: int = 12, tastes_per_user: int = 2, shortlist: int = 100
-) -> DataFrame:
+def recommend(history: History, k: int = 10, n_related: int = 50, basket_size: int = 32) -> DataFrame:
     """``(user_id, rank, song_id, score)``: ``k`` unheard songs per user, fewer only if none is left.
 
-    Whoever has heard nearly all of their shortlists gets the most popular unheard songs on top,
-    with negative scores.
+    Whoever has too few unheard songs related to their own gets the most popular unheard songs after
+    those, with negative scores.
     """
-    if not history.n_pairs:
-        return recommend_popular(history, k)
-    scored = _score_by_taste(history, n_tastes, tastes_per_user, shortlist)
+    liked = history.heard.select(*_PAIR, F.length(F.bin("n_plays")).alias("liking"))
+    scored = (
+        lookup(liked, _related_songs(liked, history.users, n_related, basket_size), "item", "inner")
+        .groupBy("user", F.col("other").alias("item"))
+        .agg((F.sum(F.col("liking") * F.col("votes")) / _VOTES_PER_POINT).alias("score"))
+    )
     chosen = Scratch(scored.sparkSession).save(_best(_unheard(scored, history), k))
     short = history.users.join(chosen.where(F.col("rank") == k), "user", "left_anti")
     filled = chosen.drop("rank").unionByName(_popular_unheard(short, history, k))
@@ -98,37 +99,26 @@ def hit_rates(lists: dict[str, DataFrame], history: History, later_plays: DataFr
     return per_user.agg(F.count("*").alias("n_tested"), *rates).first().asDict()
 
 
-def _score_by_taste(history: History, n_tastes: int, tastes_per_user: int, shortlist: int) -> DataFrame:
-    n_cores = history.heard.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(history.n_pairs / size) for size in (_MAX_BLOCK_PAIRS, _MIN_BLOCK_PAIRS))
-    n_blocks = max(fewest, min(n_cores, most))
-    # One block in a fixed order is exactly repeatable; with several, a score's last digit can vary.
-    in_order = history.heard.repartition(n_blocks, "user").sortWithinPartitions(*_PAIR)
-    ratings = in_order.withColumn("rating", F.log1p("n_plays"))
-    model = ALS(
-        rank=n_tastes,
-        implicitPrefs=True,
-        nonnegative=True,
-        regParam=0.1,
-        maxIter=8,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=0,
-    ).fit(ratings)
-    users = model.userFactors.toDF("user", "user_tastes")
-    songs = model.itemFactors.toDF("item", "song_tastes")
-
-    weights = songs.select("*", F.posexplode("song_tastes").alias("taste", "weight"))
-    leaders = top_k_per_group(weights.where("weight > 0"), ["taste"], "weight", ["item"], shortlist)
-    by_weight = F.transform("user_tastes", lambda weight, i: F.struct(-weight, i.alias("taste")))
-    strongest = F.slice(F.sort_array(by_weight)["taste"], 1, tastes_per_user)
-    affinity = F.expr(" + ".join(f"user_tastes[{i}] * song_tastes[{i}]" for i in range(n_tastes)))
-    return (
-        users.withColumn("taste", F.explode(strongest))
-        # At most n_tastes * shortlist rows, whatever the size of the catalog.
-        .join(F.broadcast(leaders), "taste")
-        .select(*_PAIR, F.round(affinity.cast("double"), 5).alias("score"))
+def _related_songs(liked: DataFrame, users: DataFrame, n_related: int, basket_size: int) -> DataFrame:
+    """``(item, other, votes)``: how much the listeners of each song like its most related others.
+
+    Each user's songs are dealt into baskets of about ``basket_size``, and meet only within those. So
+    an account that has heard half the catalog costs work, and has weight, in proportion to its songs.
+    """
+    basket = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("n_heard") / basket_size))
+    together = (
+        lookup(liked, users.select("user", "n_heard"), "user")
+        .groupBy("user", basket)
+        .agg(F.collect_list(F.struct(F.col("item").alias("other"), "liking")).alias("songs"))
+        .select(F.explode("songs.other").alias("item"), "songs")
+        .select("item", F.inline("songs"))
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.sum("liking").alias("shared"))
     )
+    closest = top_k_per_group(together, ["item"], "shared", ["other"], n_related)
+    votes = F.ceil(_VOTES_PER_POINT * F.col("shared") / (F.col("count") + _SHRINKAGE))
+    return closest.join(liked.groupBy("item").count(), "item").select("item", "other", votes.alias("votes"))
 
 
 def _popular_unheard(users: DataFrame, history: History, k: int) -> DataFrame:

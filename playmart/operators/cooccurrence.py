@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.values import or_zero
 from playmart.operators.joins import lookup
 from playmart.scratch import Scratch
+from playmart.session import shuffle_partitions
 
 
 def repeated_pairs(
@@ -68,7 +69,7 @@ def _meetings(offered: DataFrame, group: list[str], block_size: int) -> DataFram
     earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
     visitors = split.where("block > 0").select(*group, F.col("entries").alias("others"), earlier)
     # A tile is small but its pairs are many, so the task count is not left to size.
-    n_tasks = int(offered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(offered.sparkSession)
     tiles = visitors.join(split, [*group, "block"]).repartition(n_tasks, "entries", "others")
     across = tiles.select(F.explode("entries").alias("x"), "others")
     across = across.select("x", F.explode("others").alias("y"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.sequences import with_running_totals
+from playmart.operators.sequences import in_ranges, with_running_totals
 from playmart.scratch import Scratch
 
 
@@ -38,12 +38,10 @@ def top_k_per_group(
 def rank_all(rows: DataFrame, group: Sequence[str], measure: str, ties: Sequence[str]) -> DataFrame:
     """Rank every row within its group, or within the table if ``group`` is empty.
 
-    A range partitioning spreads a large group over many tasks. Its bounds come from a sample, so
-    the slices are saved before they are read twice.
+    A large group is spread over many tasks.
     """
     order = _best_first(measure, ties)
-    ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    saved = Scratch(rows.sparkSession).save(ranges)
+    saved = in_ranges(rows, [*group, *order], Scratch(rows.sparkSession))
     ranked = with_running_totals(saved, group, order, F.col("_range"), rank=F.lit(1))
     return ranked.select(*rows.columns, F.col("rank").cast("int"))
 

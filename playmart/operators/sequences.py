@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.scratch import Scratch
+
 
 def with_next(
     rows: DataFrame, group: Sequence[str], order: str, slice_by: Column, values: Sequence[str]
@@ -60,3 +62,11 @@ def with_running_totals(
         for name, amount in amounts.items()
     }
     return sliced.join(carried, slice_key).withColumns(totals).drop("_slice", "_carried")
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str | Column], scratch: Scratch) -> DataFrame:
+    """Add ``_range``, which cuts ``order`` into slices of about equally many rows.
+
+    The bounds come from a sample, so the rows are saved before they are read twice.
+    """
+    return scratch.save(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -46,12 +46,22 @@ def test_recommendations_are_unheard_and_beat_popularity(spark, dataset):
         assert n_hits > 1.15 * sum(bool(later[user] & set(popular[user])) for user in tested)
 
 
-def test_later_plays_and_row_order_do_not_influence_recommendations(spark, dataset_folders, tmp_path):
-    folder = dataset_folders["sf0.01"]
+def test_neither_later_plays_nor_partitioning_influence_recommendations(spark, data_root, tmp_path, configure):
+    folder = str(data_root / "sf0.01")
     past = Dataset(spark, folder).stored(SONGPLAYS).where(F.col("start_time") < time_literal(CUTOFF))
     past.repartition(5, "session_id").write.parquet(str(tmp_path / "stored_plays.parquet"))
-    with_later, without = (predicting.recommend_songs(spark, str(path)) for path in (folder, tmp_path))
-    assert rows_of(with_later) == rows_of(without)
+    with_later = rows_of(predicting.recommend_songs(spark, folder))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"})
+    assert rows_of(predicting.recommend_songs(spark, str(tmp_path))) == with_later
+
+
+def test_every_niche_of_a_large_catalog_gets_its_own_songs(spark):
+    # In each of 2,000 niches, one listener has heard both of its songs and another only the first.
+    plays = spark.range(6000).selectExpr(
+        "id DIV 3 * 2 + id % 3 DIV 2 AS user_id", "concat(id DIV 3, '-', id % 3 % 2) AS song_id"
+    )
+    lists = recommend.recommend(recommend.listening_history(plays), k=1).where("user_id % 2 = 1")
+    assert rows_of(lists, "user_id", "song_id") == [(2 * niche + 1, f"{niche}-1") for niche in range(2000)]
 
 
 def test_hit_rates_count_only_known_users_who_return(spark):
@@ -84,8 +94,8 @@ def test_churn_is_ranked_and_calibrated(spark, dataset):
 
 
 @on_each_dataset
-def test_segments_are_tight(spark, dataset):
-    rows = predicting.listener_segments(spark, dataset).collect()
+def test_segments_are_tight(spark, dataset, warehouse):
+    rows = predicting.listener_segments(spark, dataset, warehouse).collect()
     parts = ", ".join(f"avg((hour(start_time) // 6 = {part})::INT)" for part in range(4))
     facts = duck(dataset).sql(f"SELECT user_id, {parts} FROM stored_plays GROUP BY user_id")
     assert_same_rows([row[:5] for row in rows], facts.fetchall())
@@ -95,6 +105,8 @@ def test_segments_are_tight(spark, dataset):
         shares, labels = np.array([row[1:5] for row in rows]), np.array([r.segment for r in rows])
         assert set(labels) == {0, 1, 2, 3}
         centres = np.array([shares[labels == label].mean(axis=0) for label in range(4)])
+        stored = np.array(rows_of(warehouse.read(segments.SEGMENT_CENTRES)))
+        assert stored[:, 1:5] == pytest.approx(centres) and (stored[:, 5] == np.bincount(labels)).all()
         distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
         assert (distances.argmin(axis=1) == labels).mean() >= 0.97
         assert ((shares - centres[labels]) ** 2).sum() <= shares.var(axis=0).sum() * len(rows) / 2
@@ -122,6 +134,13 @@ def test_the_forecast_beats_last_weeks_mean(spark, dataset):
         assert {row.forecast for row in rows} == {0.0}
 
 
+def test_the_forecast_learns_from_plays_however_old_and_reports_its_errors(spark):
+    times = [at(weeks=-60, hours=5, seconds=n) for n in range(4)] + [at(hours=5), at(hours=6)]
+    week = forecast.forecast_week(table(spark, "stored_plays", [{"start_time": time} for time in times]), at())
+    assert rows_of(week.hours.where("forecast > 0")) == [(at(hours=5), 1, 4.0)]
+    assert week.errors() == pytest.approx({"model": 4 / 168, "baseline": 2 / 168})
+
+
 def test_the_future_influences_neither_churn_nor_forecast(spark, data_root):
     plays = Dataset(spark, str(data_root / "sf0.01")).stored(SONGPLAYS)
     past = plays.where(F.col("start_time") < time_literal(CUTOFF))
@@ -158,13 +177,21 @@ def test_linking_finds_damaged_plays_and_leaves_unknown_songs_alone(spark, data_
         lambda song: (song.title[:2] + song.title[3:], song.name, round(song.duration, 1)),
         lambda song: (song.title.upper() + " [Radio Edit]", song.name, song.duration + 1),
         lambda song: (song.title, song.name + " ft. Someone", song.duration - 0.4),
+        lambda song: (song.title[:-1], song.name, song.duration + 30),
+        lambda song: (song.title[:-1], song.name, None),
     ]
-    wanted = [(*damages[n % 4](song), song.title) for n, song in enumerate(known)]
+    wanted = [(*damages[n % 6](song), song.title) for n, song in enumerate(known)]
     wanted += [("Wholly Unknown Words", song.name, song.duration + 0.7, None) for song in known[:200]]
     extra = [play(0, "1", file_path="extra", song=s, artist=a, length=n) for s, a, n, _ in wanted]
+    # Three songs that nothing tells apart are rivals, so none of them is likely enough.
+    twin = {"title": "Rivals In Every Way", "artist_id": known[0].artist_id, "duration": 99.0}
+    songs = songs.union(table(spark, "stored_songs", [twin | {"song_id": f"twin {n}"} for n in range(3)]))
+    extra.append(play(0, "1", file_path="twins", song=twin["title"][:-1], artist=known[0].name, length=99.0))
     links = linking.link_unmatched(data.events.union(table(spark, "log_events", extra)), songs, artists)
 
     assert links.precision >= 0.95 and links.recall >= 0.85
     found = links.plays.where("file_path = 'extra'").join(songs, "song_id", "left")
     is_right = [got[1] == row[3] for got, row in zip(rows_of(found, "line_no", "title"), wanted)]
-    assert np.mean(is_right[: len(known)]) >= 0.9 and np.mean(is_right[len(known) :]) >= 0.97
+    assert min(np.mean(is_right[kind : len(known) : 6]) for kind in range(6)) >= 0.9
+    assert np.mean(is_right[len(known) :]) >= 0.97
+    assert links.plays.where("file_path = 'twins'").first().song_id is None
