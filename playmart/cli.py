@@ -20,7 +20,7 @@ from playmart.jobs import (
     reporting,
     tables,
 )
-from playmart.plans import loads, maintenance
+from playmart.plans import loads, repairs
 from playmart.plans.star import MODES, LoadMode
 from playmart.reports import charts
 from playmart.schemas import TREE_SCHEMAS
@@ -29,7 +29,7 @@ from playmart.sources.jdbc import connect
 from playmart.sources.pipe_csv import write_export
 from playmart.streaming.loads import follow_tree
 from playmart.streaming.runner import Schedule
-from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS, STAR, TIME
+from playmart.warehouse.specs import STAR
 from playmart.warehouse.store import Warehouse
 
 TABLES = {spec.name: spec for spec in STAR}
@@ -59,6 +59,12 @@ def follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
     follow_tree(warehouse, args.tree, args.root, schedule, _mode(args)).awaitTermination()
 
 
+def repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load quarantined lines from their repairs, and take them out of the quarantine."""
+    outcomes = repairs.reload_quarantine(warehouse, warehouse.spark.read.parquet(args.repairs))
+    print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
+
+
 def import_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Bulk-load pipe-delimited files into a table."""
     report = loads.load_staged_files(warehouse, TABLES[args.table], args.folder)
@@ -73,22 +79,23 @@ def export_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Replace the five star tables in a relational database."""
+    """Replace the five star tables in a relational database, or add the rows that they lack."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = connect(warehouse.spark, args.url, properties)
+    write = database.insert_new if args.only_new else database.publish
     for spec in STAR:
-        database.publish(spec, warehouse.read(spec))
+        write(spec, warehouse.read(spec))
 
 
 def compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small files of a table."""
-    maintenance.compact(warehouse, TABLES[args.table])
+    warehouse.compact(TABLES[args.table])
 
 
 def top_songs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Show the most played songs of a year."""
-    star = map(warehouse.read, (SONGPLAYS, SONGS, ARTISTS, TIME))
-    charts.top_songs(*star, args.year, args.rows, args.matched_only).show(args.rows, truncate=False)
+    chart = charts.top_songs_of_warehouse(warehouse, args.year, args.rows, args.matched_only)
+    chart.show(args.rows, truncate=False)
 
 
 def job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,12 +154,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
     sub.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
+    add(repair, place).add_argument("repairs", help="Parquet with repair_id, quarantine_id and body")
     add(import_csv, place, table).add_argument("folder")
     add(export_csv, place, table).add_argument("folder")
     add(compact, place, table)
 
     sub = add(publish, place)
     sub.add_argument("url", help="a JDBC URL")
+    sub.add_argument("--only-new", action="store_true", help="keep the tables, and insert new keys")
     sub.add_argument("--properties", type=Path, help="a JSON file with the user, password and so on")
 
     sub = add(top_songs, place)

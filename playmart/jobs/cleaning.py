@@ -23,6 +23,11 @@ def sanitize_rich_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).table("pages").withColumn("html", sanitize_html(F.col("html")))
 
 
+def sanitize_artist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that fans wrote about artists, made safe to show: no scripts, events or unsafe links."""
+    return Dataset(spark, data_dir).table("artist_pages").withColumn("html", sanitize_html(F.col("html")))
+
+
 def coerce_log_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as a typed table, with real times, numeric user ids and nulls for blanks."""
     return coerce_types(Dataset(spark, data_dir).events)

@@ -134,7 +134,7 @@ def merged(stored: str, new: str, key: str) -> str:
         UNION ALL SELECT n.*, true FROM {new} n ANTI JOIN {stored} USING ({key}))"""
 
 
-def json_cte(tree: str) -> str:
+def json_cte(tree: str, lines: str | None = None) -> str:
     """``<tree>_objects``, ``<tree>_checked`` with ``bad_field``, and ``<tree>_parsed``."""
     fields = {field.name: field.dataType.simpleString() for field in TREE_SCHEMAS[tree]}
     misfits = " ".join(
@@ -151,8 +151,8 @@ def json_cte(tree: str) -> str:
     return rf"""
     {tree}_objects AS (
         SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*[{{]') THEN body END AS doc
-        FROM {tree}_lines
-        WHERE ends_with(file_path, '.json') AND regexp_matches(body, '[^ \t\n\v\f\r]')),
+        FROM {lines or f"(FROM {tree}_lines WHERE ends_with(file_path, '.json'))"}
+        WHERE regexp_matches(body, '[^ \t\n\v\f\r]')),
     {tree}_checked AS (SELECT *, CASE {misfits} END AS bad_field FROM {tree}_objects),
     {tree}_parsed AS (
         SELECT file_path, line_no, {values}
@@ -169,7 +169,7 @@ STAGED_CTE = r"""
     staged_fields AS (
         SELECT file_path, line_no, list_transform(
             regexp_extract_all(text || '|', '((?:[^"|]|"[^"]*")*)[|]', 1),
-            lambda v: nullif(CASE WHEN v[1] = '"' THEN replace(v[2:-2], '""', '"') ELSE v END, '')
+            lambda v: nullif(if(regexp_full_match(v, '("[^"]*")+'), replace(v[2:-2], '""', '"'), v), '')
         ) AS f
         FROM staged_texts WHERE line_no > 1),
     staged_rows AS (

@@ -2,7 +2,9 @@
 
 * ``song_records`` and ``log_events``: deliveries, parsed, with each record's file and line.
 * ``song_lines``, ``log_lines`` and ``staged_csv``: archives of raw files.
-* ``stored_*``: a snapshot of the five warehouse tables.
+* ``stored_*``: a snapshot of the five warehouse tables and of the quarantine.
+* ``line_repairs``: attempts to repair quarantined lines.
+* ``pages`` and ``artist_pages``: HTML from the web and from fans.
 """
 
 from functools import partial
@@ -15,6 +17,7 @@ from playmart.schemas import LOG_SCHEMA, SONG_SCHEMA
 from playmart.scratch import Scratch
 from playmart.session import in_parallel
 from playmart.sources.archive import restore_tree
+from playmart.sources.files import Tree
 from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS, STAR, TIME, USERS, TableSpec
 from playmart.warehouse.store import Warehouse
 
@@ -38,7 +41,9 @@ SCHEMAS = {
     "song_lines": "file_path string, line_no bigint, body string",
     "log_lines": "file_path string, line_no bigint, body string",
     "staged_csv": "file_path string, body string",
-    "pages": "page_id bigint, url string, html string",
+    "stored_quarantine": "quarantine_id bigint, tree string, file_path string, line_no bigint, body string",
+    "line_repairs": "repair_id bigint, quarantine_id bigint, body string",
+    **dict.fromkeys(["pages", "artist_pages"], "page_id bigint, url string, html string"),
     **{SNAPSHOT_NAMES[spec.name]: spec.ddl for spec in STAR},
 }
 
@@ -69,11 +74,9 @@ class Dataset:
         """The snapshot of a warehouse table."""
         return self.table(SNAPSHOT_NAMES[spec.name])
 
-    def restore(self, archive: str) -> str:
-        """Unpack an archive table into a scratch folder, and return that folder."""
-        root = Scratch(self.spark).folder
-        restore_tree(self.table(archive), root)
-        return root
+    def restore(self, archive: str) -> Tree:
+        """Unpack an archive table into a scratch folder."""
+        return restore_tree(self.table(archive), Scratch(self.spark).folder)
 
     def sandbox(self, *copied: TableSpec) -> Warehouse:
         """A scratch warehouse that starts with the snapshot's rows in the given tables."""

@@ -1,6 +1,14 @@
 """The results of :mod:`playmart.jobs.exchange`, in DuckDB's SQL."""
 
-from playmart.jobs.common_sql import STAGED_CTE, cleaned, first_per, json_cte
+from playmart.jobs.common_sql import (
+    STAGED_CTE,
+    catalog_cte,
+    cleaned,
+    first_per,
+    json_cte,
+    log_tables_cte,
+    merged,
+)
 from playmart.schemas import TREE_SCHEMAS
 
 RECORDS_PER_FILE = " UNION ALL ".join(
@@ -29,6 +37,15 @@ FROM log_parsed e WHERE sessionid IS NOT NULL AND iteminsession IS NOT NULL
 {first_per("file_path, sessionid, iteminsession")}
 """
 
+# What each catalog file offers to a keyed copy. Which files get in depends on those before them.
+SONG_ROWS_PER_FILE = f"""
+WITH {json_cte("song")}
+SELECT file_path, line_no, {cleaned("song_id")} AS clean_id, clean_id IS NULL OR coalesce(
+    length(clean_id) > 64 OR length({cleaned("artist_id")}) > 64 OR length({cleaned("title")}) > 256, false
+) AS is_invalid
+FROM song_parsed WHERE song_id IS NOT NULL {first_per("file_path, song_id")}
+"""
+
 REQUEST_COUNTS = f"""
 WITH {json_cte("log")}
 SELECT file_path, page, status, count(*) AS n_events, min(ts) AS first_ts, max(ts) AS last_ts
@@ -53,6 +70,18 @@ LEFT JOIN stored_users u ON u.user_id = p.user_id
 LEFT JOIN stored_times t ON t.start_time = p.start_time
 """
 
+PLAYS_AFTER_RELATIONAL_LOAD = f"""
+WITH {catalog_cte()},
+    all_songs AS {merged("stored_songs", "new_songs", "song_id")},
+    {log_tables_cte("all_songs")}
+SELECT p.*, s.title, a.name AS artist_name, u.level AS user_level, t.weekday
+FROM {merged("stored_plays", "new_plays", "start_time, user_id")} p
+LEFT JOIN all_songs s ON s.song_id = p.song_id
+LEFT JOIN {merged("stored_artists", "new_artists", "artist_id")} a ON a.artist_id = p.artist_id
+LEFT JOIN {merged("stored_users", "new_users", "user_id")} u ON u.user_id = p.user_id
+LEFT JOIN {merged("stored_times", "new_times", "start_time")} t ON t.start_time = p.start_time
+"""
+
 MONTHLY_PLAYS = """
 SELECT year(start_time)::INT AS year, month(start_time)::INT AS month, count(*) AS n_plays,
     count(song_id) AS n_matched, count(DISTINCT user_id) AS n_users,

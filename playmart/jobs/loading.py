@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from playmart.jobs.dataset import Dataset
 from playmart.operators.keys import flag_new
 from playmart.operators.rows import union_labelled
-from playmart.plans import loads, star
+from playmart.plans import loads, repairs, star
 from playmart.quality.audits import count_rows_and_nulls
 from playmart.reports.wide import with_attributes
+from playmart.schemas import ORIGIN
 from playmart.session import in_parallel
 from playmart.streaming.runner import cut_into_deliveries
-from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS, STAR, TIME, USERS
+from playmart.warehouse.specs import ARTISTS, QUARANTINE, SONGPLAYS, SONGS, STAR, TIME, USERS
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,14 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_attributes(plays, warehouse.read, ["last_name", "user_level", "week", "weekday"])
 
 
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the quarantined lines that have been repaired; say what became of every line."""
+    data = Dataset(spark, data_dir)
+    warehouse, lines = data.sandbox(*STAR), data.table("stored_quarantine")
+    warehouse.publish(QUARANTINE, lines.withColumns(dict.fromkeys(["reason", "bad_field"], F.lit(None))))
+    return repairs.reload_quarantine(warehouse, data.table("line_repairs"))
+
+
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the songs table from the raw catalog: cleaned, and the first record of a song wins."""
     data = Dataset(spark, data_dir)
@@ -114,7 +123,8 @@ def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox()
     warehouse.create_tables([SONGPLAYS])
-    warehouse.append(SONGPLAYS, star.fact_songplays(data.events, star.dim_songs(data.records)))
+    look_up = partial(star.finish_plays, songs=star.dim_songs(data.records))
+    warehouse.insert_ignore(SONGPLAYS, star.play_candidates(data.events).accepted, ORIGIN, look_up)
     return warehouse.read(SONGPLAYS)
 
 

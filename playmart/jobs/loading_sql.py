@@ -1,6 +1,6 @@
 """The results of :mod:`playmart.jobs.loading`, in DuckDB's SQL."""
 
-from playmart.jobs.common_sql import catalog_cte, json_cte, log_tables_cte, merged
+from playmart.jobs.common_sql import catalog_cte, first_per, json_cte, log_tables_cte, merged
 from playmart.warehouse.specs import STAR
 
 _NEW_STAR = f"{catalog_cte()}, {log_tables_cte('new_songs')}"
@@ -80,3 +80,39 @@ SELECT u.user_id, first_name, last_name, gender,
 FROM {merged("stored_users", "new_users", "user_id")} u
 LEFT JOIN last_levels l ON l.user_id = u.user_id
 """
+
+QUARANTINE_OUTCOMES = f"""
+WITH repaired AS (
+        SELECT quarantine_id, repair_id, tree, file_path, (q.line_no, quarantine_id) AS line_no, r.body
+        FROM stored_quarantine q LEFT JOIN line_repairs r USING (quarantine_id)
+        QUALIFY row_number() OVER (PARTITION BY quarantine_id ORDER BY repair_id DESC) = 1),
+    {json_cte("song", "(FROM repaired WHERE tree = 'song')")},
+    {json_cte("log", "(FROM repaired WHERE tree = 'log')")},
+    {catalog_cte("song_parsed")},
+    all_songs AS {merged("stored_songs", "new_songs", "song_id")},
+    {log_tables_cte("all_songs", "log_parsed")},
+    added AS (
+        (SELECT line_no, song_id, artist_id, NULL::TIMESTAMP AS start_time, NULL::BIGINT AS user_id
+         FROM clean_songs ANTI JOIN stored_songs USING (song_id) WHERE NOT too_long {first_per("song_id")})
+        UNION ALL BY NAME
+        (SELECT line_no FROM clean_artists ANTI JOIN stored_artists USING (artist_id)
+         WHERE NOT too_long {first_per("artist_id")})
+        UNION ALL BY NAME
+        (SELECT line_no FROM logged_plays ANTI JOIN stored_times USING (start_time)
+         WHERE start_time IS NOT NULL {first_per("start_time")})
+        UNION ALL BY NAME
+        (SELECT line_no FROM clean_users ANTI JOIN stored_users USING (user_id)
+         WHERE NOT too_long {first_per("user_id")})
+        UNION ALL BY NAME
+        (SELECT line_no, song_id, artist_id, start_time, user_id
+         FROM first_plays JOIN new_plays USING (start_time, user_id)
+         ANTI JOIN stored_plays USING (start_time, user_id))),
+    released AS (
+        SELECT line_no, 'released' AS verdict FROM song_parsed
+        UNION ALL SELECT line_no, 'released' FROM log_parsed)
+SELECT quarantine_id, repair_id, coalesce(verdict, if(repair_id IS NULL, 'waiting', 'still_bad')) AS outcome,
+    count(a.line_no)::INT AS n_added, max(song_id) AS song_id, max(artist_id) AS artist_id,
+    max(start_time) AS start_time, max(user_id) AS user_id
+FROM repaired r LEFT JOIN released USING (line_no) LEFT JOIN added a ON a.line_no = r.line_no
+GROUP BY ALL
+"""

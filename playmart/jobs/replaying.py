@@ -15,7 +15,6 @@ from playmart.operators.keys import flag_new
 from playmart.reports.wide import with_attributes
 from playmart.schemas import ORIGIN
 from playmart.scratch import Scratch
-from playmart.session import tuned_for_tiny_files
 from playmart.sources.archive import restore_tree
 from playmart.streaming import counts, levels, matches, stretches
 from playmart.streaming.loads import follow_tree
@@ -124,6 +123,4 @@ def _file_inbox(records: DataFrame, *columns: str) -> Inbox:
 def _replay_tree(data: Dataset, warehouse: Warehouse, tree: str) -> None:
     root, schedule = Scratch(data.spark).folder, _new_schedule(data.spark)
     for files in cut_into_deliveries(data.table(f"{tree}_lines"), F.col("file_path"), N_DELIVERIES):
-        restore_tree(files, root)
-        with tuned_for_tiny_files(data.spark):
-            follow_tree(warehouse, tree, root, schedule).awaitTermination()
+        follow_tree(warehouse, tree, restore_tree(files, root), schedule).awaitTermination()

@@ -88,7 +88,7 @@ def repair_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored plays into few files in key order, and return the table."""
     warehouse = Dataset(spark, data_dir).sandbox(SONGPLAYS)
-    maintenance.compact(warehouse, SONGPLAYS)
+    warehouse.compact(SONGPLAYS)
     return warehouse.read(SONGPLAYS)
 
 

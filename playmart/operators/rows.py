@@ -42,9 +42,9 @@ def filter_equals(rows: DataFrame, conditions: Mapping[str, Any]) -> DataFrame:
     return rows.where(all_of(column(name) == F.lit(value) for name, value in conditions.items()))
 
 
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate batches by column name, keeping repeated rows."""
-    return reduce(lambda first, second: first.unionByName(second), batches)
+def union_batches(batches: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Concatenate batches by column name, keeping repeated rows; ``fill_missing`` allows absent columns."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), batches)
 
 
 def union_labelled(batches: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.keys import Key, key_columns, prepare
@@ -20,8 +21,8 @@ from playmart.plans import star
 from playmart.plans.star import BULK, LoadMode
 from playmart.schemas import ORIGIN, TREE_SCHEMAS
 from playmart.scratch import Scratch
-from playmart.session import in_parallel, tuned_for_tiny_files
-from playmart.sources.files import read_lines
+from playmart.session import in_parallel
+from playmart.sources.files import Listing, Root, list_tree
 from playmart.sources.json_lines import JSON_FILES, Delivery, stage_delivery
 from playmart.sources.pipe_csv import read_staged
 from playmart.warehouse.specs import (
@@ -64,7 +65,7 @@ class _TableLoad(NamedTuple):
 
 
 def run_etl(
-    warehouse: Warehouse, song_root: str, log_root: str, mode: LoadMode = BULK, strict: bool = False
+    warehouse: Warehouse, song_root: Root, log_root: Root, mode: LoadMode = BULK, strict: bool = False
 ) -> LoadReport:
     """Load the ``.json`` files under both folders: the whole catalog first, then all logs.
 
@@ -72,23 +73,23 @@ def run_etl(
     anything is written.
     """
     roots = {"song": song_root, "log": log_root}
-    trees = {tree: read_lines(warehouse.spark, root, JSON_FILES) for tree, root in roots.items()}
-    return load_lines(warehouse, trees, mode, strict)
+    with Scratch(warehouse.spark) as scratch:
+        listing = {tree: partial(list_tree, root, JSON_FILES, scratch) for tree, root in roots.items()}
+        return load_files(warehouse, in_parallel(warehouse.spark, listing), mode, strict)
 
 
-def load_lines(
-    warehouse: Warehouse, trees: Mapping[str, DataFrame], mode: LoadMode = BULK, strict: bool = False
+def load_files(
+    warehouse: Warehouse, trees: Mapping[str, Listing], mode: LoadMode = BULK, strict: bool = False
 ) -> LoadReport:
-    """Load the raw lines of a ``song`` tree, a ``log`` tree or both. Each is parsed once."""
+    """Load the listed files of a ``song`` tree, a ``log`` tree or both. Each is parsed once."""
     spark = warehouse.spark
     warehouse.create_tables([QUARANTINE])
     with Scratch(spark) as scratch:
         parsing = {
-            tree: partial(stage_delivery, lines, TREE_SCHEMAS[tree], scratch, strict)
-            for tree, lines in trees.items()
+            tree: partial(stage_delivery, files, TREE_SCHEMAS[tree], scratch, strict)
+            for tree, files in trees.items()
         }
-        with tuned_for_tiny_files(spark):
-            deliveries = in_parallel(spark, parsing)
+        deliveries = in_parallel(spark, parsing)
         bad_lines = {tree: delivery.bad_lines for tree, delivery in deliveries.items()}
         writes = {
             "records": partial(_load_deliveries, warehouse, deliveries, mode),
@@ -111,7 +112,8 @@ def _load_deliveries(warehouse: Warehouse, deliveries: Mapping[str, Delivery], m
 
 def quarantine(warehouse: Warehouse, bad_lines: Mapping[str, DataFrame]) -> int:
     """Keep each tree's bad lines for repair. Returns how many were not there yet."""
-    return warehouse.insert_ignore(QUARANTINE, union_labelled(bad_lines, "tree"))
+    lines = union_labelled(bad_lines, "tree").withColumn("quarantine_id", F.xxhash64("tree", *ORIGIN, "body"))
+    return warehouse.insert_ignore(QUARANTINE, lines)
 
 
 def load_catalog(
@@ -147,11 +149,8 @@ def load_events(
 
 
 def _time_load(warehouse: Warehouse, events: DataFrame, mode: LoadMode) -> _TableLoad:
-    def write() -> int:
-        times = warehouse.new_rows(TIME, star.play_times(events))
-        return warehouse.append(TIME, star.with_calendar(times))
-
-    return _TableLoad(TIME, write)
+    times = star.play_times(events)
+    return _TableLoad(TIME, lambda: warehouse.insert_ignore(TIME, times, complete=star.with_calendar))
 
 
 def _users_load(warehouse: Warehouse, events: DataFrame, mode: LoadMode) -> _TableLoad:
@@ -168,13 +167,11 @@ def _users_load(warehouse: Warehouse, events: DataFrame, mode: LoadMode) -> _Tab
 def _plays_load(warehouse: Warehouse, events: DataFrame, mode: LoadMode) -> _TableLoad:
     accepted, rejected = star.play_candidates(events, mode)
 
-    def write() -> int:
-        # Repeated and stored plays go first, in one shuffle; only the new ones are looked up.
-        new = warehouse.new_rows(SONGPLAYS, accepted, ORIGIN)
-        facts = star.finish_plays(new, warehouse.read(SONGS), warehouse.read(ARTISTS), mode)
-        return warehouse.append(SONGPLAYS, facts)
+    # Repeated and stored plays go first, in one shuffle; only the new ones are looked up.
+    def look_up(new: DataFrame) -> DataFrame:
+        return star.finish_plays(new, warehouse.read(SONGS), warehouse.read(ARTISTS), mode)
 
-    return _TableLoad(SONGPLAYS, write, rejected)
+    return _TableLoad(SONGPLAYS, lambda: warehouse.insert_ignore(SONGPLAYS, accepted, ORIGIN, look_up), rejected)
 
 
 def _write_all(warehouse: Warehouse, loads: Sequence[_TableLoad]) -> dict[str, int]:
@@ -188,29 +185,41 @@ def _write_all(warehouse: Warehouse, loads: Sequence[_TableLoad]) -> dict[str, i
 def load_json(
     warehouse: Warehouse,
     target: TableSpec,
-    root: str,
+    root: Root,
     schema: StructType,
     mapping: Mapping[str, str],
     key: Key | None = None,
-) -> int:
-    """Append any JSON Lines tree to a table, cleaned. Returns the number of rows added.
+    strict: bool = False,
+) -> LoadReport:
+    """Append any JSON Lines tree to a table, cleaned.
 
     ``mapping`` leads from JSON field names to column names. ``key``, in column names, is made
-    filled and unique within each file; nothing is compared across files.
+    filled and unique within each file; nothing is compared across files. Bad lines go to the
+    quarantine under the table's name, or with ``strict`` stop the load before anything is written.
     """
+    columns = mapped_fields(schema, mapping)
+    key_in_file = None if key is None else ["file_path", *key_columns(key)]
+    warehouse.create_tables([target, QUARANTINE])
+    with Scratch(warehouse.spark) as scratch:
+        delivery = stage_delivery(list_tree(root, JSON_FILES, scratch), schema, scratch, strict)
+        added = {
+            QUARANTINE.name: quarantine(warehouse, {target.name: delivery.bad_lines}),
+            target.name: warehouse.append(target, prepare(delivery.records, columns, key_in_file, ORIGIN)),
+        }
+    logger.info("Files found: %d. Rows added: %s.", delivery.n_files, added)
+    return LoadReport({target.name: delivery.n_files}, added)
+
+
+def mapped_fields(schema: StructType, mapping: Mapping[str, str]) -> dict[str, str]:
+    """A mapping from JSON field names, restated for the columns of parsed records."""
     unknown = [name for name in mapping if name not in schema.names]
     if unknown:
         raise MissingColumnError(f"The schema has no fields {unknown}.")
-    columns = {name.lower(): column for name, column in mapping.items()}
-    key_in_file = None if key is None else ["file_path", *key_columns(key)]
-    warehouse.create_tables([target])
-    with Scratch(warehouse.spark) as scratch:
-        delivery = stage_delivery(read_lines(warehouse.spark, root, JSON_FILES), schema, scratch)
-        return warehouse.append(target, prepare(delivery.records, columns, key_in_file, ORIGIN))
+    return {name.lower(): column for name, column in mapping.items()}
 
 
 def load_staged_files(
-    warehouse: Warehouse, target: TableSpec, root: str, layout: TableSpec | None = None
+    warehouse: Warehouse, target: TableSpec, root: Root, layout: TableSpec | None = None
 ) -> BulkLoadReport:
     """Bulk-load the pipe-delimited files under ``root``; a file with a bad record brings nothing.
 

@@ -28,8 +28,8 @@ def repair_unmatched_plays(warehouse: Warehouse, events: DataFrame, songs: DataF
 
 def backfill_time(warehouse: Warehouse) -> int:
     """Add the time rows that stored plays lack; without one, a play is in no calendar report."""
-    missing = warehouse.new_rows(TIME, warehouse.read(SONGPLAYS).select("start_time"))
-    return warehouse.append(TIME, star.with_calendar(missing))
+    times = warehouse.read(SONGPLAYS).select("start_time")
+    return warehouse.insert_ignore(TIME, times, complete=star.with_calendar)
 
 
 def truncate_and_reload(
@@ -58,16 +58,3 @@ def truncate_and_reload(
     warehouse.append(spec, warehouse.read(clone))
     after_step("reload", spec)
     warehouse.drop_tables([clone])
-
-
-def compact(warehouse: Warehouse, spec: TableSpec) -> None:
-    """Merge the small files that many deliveries leave behind; no row changes.
-
-    The new files cover separate ranges of the key, so later loads can skip most of them.
-    """
-    rows = warehouse.read(spec)
-    if spec.key:
-        rows = rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
-    else:
-        rows = rows.hint("rebalance")
-    warehouse.replace(spec, rows)

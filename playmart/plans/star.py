@@ -4,6 +4,7 @@ A ``*_candidates`` function gives every cleaned record that may become a row, wi
 Where a key is repeated, the first candidate in source order wins whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -86,10 +87,10 @@ def play_candidates(events: DataFrame, mode: LoadMode = BULK) -> Candidates:
     return Candidates(accepted.drop(*unused), rejected)
 
 
-def play_times(events: DataFrame) -> DataFrame:
-    """The ``start_time`` of every play that has one, whoever played it."""
+def play_times(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The ``start_time`` of every play that has one, whoever played it, and the ``carried`` columns."""
     plays = compute_once(only_plays(events), {"start_time": from_epoch_millis(F.col("ts"))})
-    return drop_null_keys(plays.select("start_time"), "start_time")
+    return drop_null_keys(plays.select("start_time", *carried), "start_time")
 
 
 def with_calendar(times: DataFrame) -> DataFrame:
@@ -97,16 +98,21 @@ def with_calendar(times: DataFrame) -> DataFrame:
 
 
 def finish_plays(
-    plays: DataFrame, songs: DataFrame, artists: DataFrame | None = None, mode: LoadMode = BULK
+    plays: DataFrame,
+    songs: DataFrame,
+    artists: DataFrame | None = None,
+    mode: LoadMode = BULK,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Look up the ids of accepted plays and clean their text."""
+    """Look up the ids of accepted plays and clean their text; ``carried`` columns stay as they are."""
     if mode.match_artist and artists is None:
         raise ValueError("This load mode matches on the artist's name and needs the artists.")
     if mode.sanitize_probe:
         probed = ["song", "artist"] if mode.match_artist else ["song"]
         plays = plays.withColumns({name: sanitize(F.col(name)) for name in probed})
-    matched = match_exactly(plays.drop(*ORIGIN), songs, artists if mode.match_artist else None)
-    return clean(matched.select(*SONGPLAYS.names), LOOKED_UP, mode.keep_empty_text)
+    plays = plays.drop(*(name for name in ORIGIN if name not in carried))
+    matched = match_exactly(plays, songs, artists if mode.match_artist else None)
+    return clean(matched.select(*SONGPLAYS.names, *carried), [*LOOKED_UP, *carried], mode.keep_empty_text)
 
 
 def dim_songs(records: DataFrame, mode: LoadMode = BULK) -> DataFrame:

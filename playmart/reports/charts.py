@@ -1,5 +1,7 @@
 """The most played songs and artists. Plays are counted by id before any names are joined."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from playmart.functions.times import time_literal, week_start
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_k, top_k_per_group
 from playmart.scratch import Scratch
+from playmart.warehouse.specs import ARTISTS, SONGPLAYS, SONGS, TIME
+from playmart.warehouse.store import Warehouse
 
 
 def count_plays(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -48,6 +52,18 @@ def top_songs(
     return most_played(in_year, songs, artists, k, matched_only)
 
 
+def top_songs_of_warehouse(warehouse: Warehouse, year: int, k: int = 10, matched_only: bool = False) -> DataFrame:
+    """:func:`top_songs` from only that year's partitions of the plays and times, each scanned once.
+
+    Loads derive a time row's year from its instant, so the year's span need not be read first.
+    """
+    span = datetime(year, 1, 1), datetime.max.replace(year=year)
+    plays = warehouse.read_between(SONGPLAYS, *span).select("start_time", "song_id", "artist_id")
+    instants = warehouse.read_between(TIME, *span).where(F.col("year") == year).select("start_time")
+    in_year = lookup(plays, instants, "start_time", "left_semi")
+    return most_played(in_year, warehouse.read(SONGS), warehouse.read(ARTISTS), k, matched_only)
+
+
 def weekly_chart(plays: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """Each week's ``k`` most played songs, with their rank in the week before, however low.
 

@@ -4,72 +4,100 @@ Raw deliveries are millions of small files, and are cheaper to keep as rows of a
 one row per line, ``(file_path, line_no, body)``, or one per file, ``(file_path, body)``.
 """
 
-import os
 import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What would hide a file from Spark, break Hadoop's paths or lead out of the target folder.
-_UNSAFE_IN_PATH = re.compile(r"(?<![^/])[._/]|/\Z|[%:\x00]")
+from playmart.functions.values import or_zero
+from playmart.session import shuffle_partitions
+from playmart.sources.files import Tree, absolute, file_system
 
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MARK = "%%"
+_PART_PREFIX = rf"{_MARK}part(-?\d+)-"
+_UNFINISHED = f"{_MARK}unfinished-"
+# What no path below a folder can hold: a null character, or a name that is empty, "." or "..".
+_IMPOSSIBLE = r"\x00|(?<![^/])/|/\Z|(?<![^/])\.(?=\.?(?:/|\Z))"
 
-def restore_tree(archive: DataFrame, root: str, lines_per_part: int = 100_000) -> None:
+
+class RestoredTree(Tree):
+    """A tree whose files go by their archived paths, even where those could not be used on disk."""
+
+    def name_files(self, found: DataFrame) -> DataFrame:
+        location = F.col("location")
+        whole = F.regexp_replace(location, _PART_PREFIX, "")
+        as_url = F.replace(F.replace(whole, F.lit(_MARK), F.lit("%")), F.lit("+"), F.lit("%2B"))
+        names = {
+            "file_path": F.when(whole.contains(_MARK), F.url_decode(as_url)).otherwise(whole),
+            "part": or_zero(F.regexp_extract(location, _PART_PREFIX, 1).try_cast("bigint")),
+        }
+        return found.where(~location.contains(_UNFINISHED)).withColumns(names)
+
+
+def restore_tree(archive: DataFrame, root: str, lines_per_part: int = 100_000) -> RestoredTree:
     """Write the archived files below ``root``, under their own names.
 
     Spark's writers cannot name files, so the tasks stream them out through Arrow. Each file gets
     its name only when it is complete, which makes a retried task harmless.
 
-    Two things are marked in a name with ``%%``, and undone by the readers in
-    :mod:`playmart.sources.files`. A character that is unsafe in a path becomes ``%%`` and its hex
-    code. A long file is written by several tasks, and goes on in ``%%part1-<name>`` and so forth.
+    Two things are marked in a name with ``%%``, and undone when the returned tree is read. A path
+    that would lead out of the folder has characters replaced by their codes. And a file of many
+    archived lines is written by several tasks, and goes on in ``%%part1-<name>`` and so forth.
     """
     if "line_no" in archive.columns:
         archive = archive.withColumn("body", F.concat("body", F.lit("\n")))
     else:
         archive = archive.withColumn("line_no", F.lit(1))
-    if not urlparse(root).scheme:
-        root = os.path.abspath(root)
     # Creating a file costs more than its few bytes suggest, so the task count is not left to size.
-    n_tasks = max(
-        archive.sparkSession.sparkContext.defaultParallelism,
-        int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-    )
+    spark = archive.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     written = (
         archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
         .repartition(n_tasks, "file_path", "part")
         .sortWithinPartitions("file_path", "line_no")
         .select("file_path", "part", "body")
-        .mapInArrow(partial(_write_files, root), "file_path string")
+        .mapInArrow(partial(_write_files, absolute(root)), "file_path string")
     )
     written.write.format("noop").mode("append").save()
+    return RestoredTree(root)
 
 
 def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    files, base = file_system(root)
     files.create_dir(base)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (path, part), pieces in groupby(rows, key=itemgetter(0, 1)):
-        safe_path = _UNSAFE_IN_PATH.sub(lambda found: f"%%{ord(found[0]):02X}", path)
-        folder, name = posixpath.split(posixpath.join(base, safe_path))
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    runs = (run for batch in batches for run in _runs(batch))
+    for (path, part), contents in groupby(runs, key=itemgetter(0, 1)):
+        if re.search(f"{_IMPOSSIBLE}|{_MARK}", path):
+            path = re.sub(f"{_IMPOSSIBLE}|%", lambda found: f"{_MARK}{ord(found[0]):02X}", path)
+        folder, name = posixpath.split(posixpath.join(base, path))
+        unfinished = f"{folder}/{_UNFINISHED}{uuid.uuid4().hex}"
         files.create_dir(folder)
-        with files.open_output_stream(unfinished, compression=None, buffer_size=2**16) as file:
-            for *_, text in pieces:
-                file.write(text.encode())
-        files.move(unfinished, f"{folder}/%%part{part}-{name}" if part else f"{folder}/{name}")
+        with files.open_output_stream(unfinished, compression=None) as file:
+            for *_, content in contents:
+                file.write(content)
+        files.move(unfinished, f"{folder}/{_MARK}part{part}-{name}" if part else f"{folder}/{name}")
     yield from ()
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """The path, part and joined text of each run of rows that go into one file, without a copy."""
+    paths, parts, bodies = batch["file_path"], batch["part"], batch["body"].cast(pa.large_binary())
+    changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(parts[1:], parts[:-1]))
+    _, offsets, text = bodies.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[bodies.offset :]
+    for first, stop in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+        yield paths[first].as_py(), parts[first].as_py(), text[bounds[first] : bounds[stop]]

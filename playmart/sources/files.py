@@ -1,118 +1,272 @@
 """Folder trees of text files, read line by line with each line's place in its file.
 
-Files of any size are split over tasks as usual. As everywhere in Spark, empty files and names
-that start with ``_`` or ``.`` are not seen.
+Spark's own file sources pass over empty files and every name that starts with ``_`` or ``.``, and
+fail on a colon. A load must not lose a file, so tasks list and read the tree through Arrow's file
+systems. Files of any size are split over tasks, and a file that cannot be read fails the job.
 """
 
+import gzip
+import io
+import math
+import os
+import posixpath
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playmart.functions.text import is_blank
 from playmart.functions.values import or_zero
+from playmart.operators.rows import union_batches
 from playmart.scratch import Scratch
 
+# Executors receive this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The largest table of splits that is sent to every executor. It describes about 100 TB of logs.
 MAX_BROADCAST_BYTES = 128 * 2**20
+# A task that has listed this many folders leaves the others that it found to further tasks.
+FOLDERS_PER_TASK = 2000
+
+# Opening a file takes about as long as reading this many bytes.
+_OPEN_COST = 16 * 2**10
+_BLOCK_BYTES = 8 * 2**20
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 2**20, 128 * 2**20
+_GZIP_MAGIC = b"\x1f\x8b"
+_ENTRIES = pa.schema([("location", pa.string()), ("n_bytes", pa.int64())])
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A folder, or a single file, whose files go by their paths below it."""
+
+    root: str
+
+    def name_files(self, found: DataFrame) -> DataFrame:
+        """Add ``file_path`` to each ``location``, and which ``part`` of that file it holds."""
+        return found.withColumns({"file_path": F.col("location"), "part": F.lit(0).cast("bigint")})
+
 
-# How the "%%" marks of a restored archive look in a URL; see playmart.sources.archive.
-_ARCHIVE_MARK = "%25%25"
-_PART_MARK = f"{_ARCHIVE_MARK}part"
-_PART_PREFIX = rf"{_PART_MARK}(-?\d+)-"
+Root = str | Tree
 
 
-class NumberedLines(NamedTuple):
-    lines: DataFrame
+class Split(NamedTuple):
+    """What a task knows of one byte range: its file, and its row in the table of splits."""
+
+    files: fs.FileSystem
+    path: str
+    fields: Mapping
+
+    def lines(self, start: int, stop: int | None) -> Iterator[list[bytes]]:
+        """In portions, the lines that begin from byte ``start`` on and before ``stop``, if any."""
+        limit = math.inf if stop is None else stop
+        try:
+            with io.BufferedReader(self.files.open_input_file(self.path), 2**16) as raw:
+                is_gzipped = self.path.endswith(".gz") and raw.peek(2).startswith(_GZIP_MAGIC)
+                file = gzip.GzipFile(fileobj=raw) if is_gzipped else raw
+                if start:
+                    file.seek(start - 1)
+                    file.readline()
+                while file.tell() < limit and (block := file.read(min(_BLOCK_BYTES, limit - file.tell()))):
+                    block += b"" if block.endswith(b"\n") else file.readline()
+                    yield block.removesuffix(b"\n").split(b"\n")
+        except Exception as error:
+            raise OSError(f"Cannot read {self.path}: {error}") from error
+
+
+@dataclass(frozen=True)
+class Listing:
+    """Files below ``root``, as ``(location, n_bytes, file_path, part)``, and the cost of reading them."""
+
+    root: str
+    files: DataFrame
     n_files: int
+    cost: int
 
+    def paths(self) -> DataFrame:
+        return self.files.select("file_path").distinct()
 
-def tree_options(pattern: str) -> dict[str, str]:
-    """Reader options that find the files matching ``pattern`` at any depth."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": pattern}
+    def without(self, known: DataFrame, scratch: Scratch) -> "Listing":
+        """The files whose ``location`` is not in ``known``."""
+        rest, totals = scratch.save_and_measure(self.files.join(known, "location", "left_anti"), **_totals())
+        return Listing(self.root, rest, **totals)
 
+    def splits(self) -> DataFrame:
+        """The files in byte ranges from ``start`` to ``stop``. A gzipped file is one range."""
+        size, is_whole = F.col("n_bytes"), F.col("location").endswith(".gz")
+        last = F.when(is_whole, 0).otherwise(F.greatest(size - 1, F.lit(0)))
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(self._split_bytes())))
+        stop = F.col("start") + self._split_bytes()
+        return self.files.withColumn("start", starts).withColumn("stop", F.when(stop <= last, stop))
 
-def path_below(spark: SparkSession, root: str) -> Column:
-    """For a file scan of ``root``, the path of each row's file relative to that folder."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    given = hadoop_path(root)
-    status = given.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(given)
-    folder = status.getPath() if status.isDirectory() else status.getPath().getParent()
-    folder_url = hadoop_path(folder.toString()).toUri().toString().rstrip("/") + "/"
-    encoded = F.substr("_metadata.file_path", F.lit(len(folder_url) + 1))
-    unmarked = F.replace(F.regexp_replace(encoded, _PART_PREFIX, ""), F.lit(_ARCHIVE_MARK), F.lit("%"))
-    decoded = F.url_decode(F.replace(unmarked, F.lit("+"), F.lit("%2B")))
-    # This runs for every line, and most paths have nothing to decode.
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    def read(self, splits: DataFrame, cut: Callable[[Split], Iterable[Mapping]], columns: str) -> DataFrame:
+        """Deal ``splits`` to tasks, and return ``file_path`` with the ``columns`` that ``cut`` yields.
 
+        ``cut`` yields the rows of one split in portions, as a list of values for each column.
+        """
+        root, schema = self.root, StructType.fromDDL(f"file_path string, {columns}")
+        arrow_schema = to_arrow_schema(schema)
 
-def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """``(file_path, n_bytes, content)`` per file. Content is read only if it is selected."""
-    files = spark.read.format("binaryFile").options(**tree_options(pattern)).load(root)
-    return files.select(
-        path_below(spark, root).alias("file_path"), F.col("length").alias("n_bytes"), "content"
-    )
+        def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, folder, _ = _locate(root)
+            rows, n_held = {name: [] for name in arrow_schema.names}, 0
+            for fields in (fields for batch in batches for fields in batch.to_pylist()):
+                for portion in cut(Split(files, posixpath.join(folder, fields["location"]), fields)):
+                    for name, values in portion.items():
+                        rows[name] += values
+                    rows["file_path"] += [fields["file_path"]] * len(values)
+                    n_held += fields["n_bytes"] + 1
+                    if n_held >= _BLOCK_BYTES:
+                        yield pa.record_batch(rows, schema=arrow_schema)
+                        rows, n_held = {name: [] for name in rows}, 0
+            yield pa.record_batch(rows, schema=arrow_schema)
 
+        n_cores = splits.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(n_cores, self.cost // _MIN_TASK_BYTES), self.cost // _MAX_TASK_BYTES + 1)
+        return splits.repartition(n_tasks).mapInArrow(read_splits, schema)
 
-def read_lines(spark: SparkSession, root: str, pattern: str, min_bytes: int = 0) -> DataFrame:
-    """``(file_path, split, body, split_row)`` per line of the files under ``root``.
+    def lines(self) -> DataFrame:
+        """``(file_path, split, body, split_row)`` per line; :func:`number_lines` numbers them."""
 
-    The two split columns sort the lines of a file; :func:`number_lines` turns them into numbers.
-    """
-    text = spark.read.options(**tree_options(pattern)).text(root, lineSep="\n")
-    if min_bytes:
-        text = text.where(F.col("_metadata.file_size") >= min_bytes)
-    return with_split_rows(_located(text, root))
+        def cut(split: Split) -> Iterator[Mapping]:
+            n_before = 0
+            for lines in split.lines(split.fields["start"], split.fields["stop"]):
+                place = {name: [split.fields[name]] * len(lines) for name in ("part", "start")}
+                yield {**place, "body": lines, "split_row": range(n_before, n_before + len(lines))}
+                n_before += len(lines)
 
+        read = self.read(self.splits(), cut, "part bigint, start bigint, body binary, split_row bigint")
+        split = F.struct("part", "start").alias("split")
+        return read.select("file_path", split, F.col("body").cast("string"), "split_row")
 
-def stream_lines(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The lines of files as they land. Apply :func:`with_split_rows` to each micro-batch."""
-    # By default a stream ignores files dated over a week before its newest, as a late copy may be.
-    reader = spark.readStream.options(**tree_options(pattern), maxFileAge="36500d")
-    return _located(reader.text(root, lineSep="\n"), root)
+    def _split_bytes(self) -> int:
+        return self.files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _located(text: DataFrame, root: str) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    part = F.when(name.startswith(_PART_MARK), F.regexp_extract(name, _PART_PREFIX, 1).try_cast("bigint"))
-    split = F.struct(or_zero(part).alias("part"), F.col("_metadata.file_block_start").alias("start"))
-    file_path = path_below(text.sparkSession, root)
-    return text.select(file_path.alias("file_path"), split.alias("split"), F.col("value").alias("body"))
+def file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path or URL as Spark spells it, and the path within it."""
+    scheme, separator, rest = url.partition(":/")
+    if not separator or "/" in scheme:
+        return fs.LocalFileSystem(), os.path.abspath(url)
+    if scheme == "file":
+        return fs.LocalFileSystem(), os.path.abspath("/" + rest.lstrip("/"))
+    return fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
 
-def with_split_rows(lines: DataFrame) -> DataFrame:
-    """Count lines as they are scanned. A retried task reads them in the same order."""
-    return lines.withColumn("split_row", F.monotonically_increasing_id())
+def absolute(url: str) -> str:
+    """The same place, however a task's working folder differs."""
+    return url if ":/" in url else os.path.abspath(url)
 
 
-def number_lines(
-    lines: DataFrame, scratch: Scratch, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> NumberedLines:
+def list_tree(root: Root, pattern: str, scratch: Scratch, folders_per_task: int = FOLDERS_PER_TASK) -> Listing:
+    """Every file at any depth whose name matches ``pattern``. Links to folders are not followed."""
+    tree = Tree(root) if isinstance(root, str) else root
+    url, is_folder = absolute(tree.root), F.col("n_bytes").isNull()
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folders = [folder for batch in batches for folder in batch["location"].to_pylist()]
+        entries = list(_walk(url, pattern, folders, folders_per_task))
+        yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRIES)))
+
+    waiting = scratch.spark.range(1, numPartitions=1).select(F.lit("").alias("location"))
+    found, totals = [], Counter()
+    while True:
+        entries = tree.name_files(waiting.mapInArrow(walk, "location string, n_bytes bigint"))
+        entries, measured = scratch.save_and_measure(entries, n_left=F.count_if(is_folder), **_totals())
+        n_left = measured.pop("n_left")
+        found.append(entries.where(~is_folder))
+        totals.update(measured)
+        if not n_left:
+            return Listing(url, union_batches(found), **totals)
+        n_cores = scratch.spark.sparkContext.defaultParallelism
+        waiting = entries.where(is_folder).repartition(n_cores + 2 * n_left // folders_per_task)
+
+
+def read_lines(spark: SparkSession, root: Root, pattern: str) -> DataFrame:
+    """The :meth:`Listing.lines` of the files under ``root`` that match ``pattern``."""
+    return list_tree(root, pattern, Scratch(spark)).lines()
+
+
+def number_lines(lines: DataFrame, scratch: Scratch, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Save ``lines``, of which none may be missing, and give each its ``line_no`` from 1.
 
     The lines themselves are not sorted: each split gets an offset from the sizes of those before.
     """
-    lines = scratch.save(lines)
+    is_continued = F.count_if(F.col("split.part") != 0) + F.count_if(F.col("split.start") != 0) > 0
+    lines, measured = scratch.save_and_measure(lines, is_continued=is_continued)
+    if not measured["is_continued"]:
+        return lines.withColumn("line_no", F.col("split_row") + 1).drop("split", "split_row")
     split = ["file_path", "split"]
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("split_row").alias("_first_row"))
-    n_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("split")) - F.col("n")
+    n_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("split")) - F.col("count")
     offsets, measured = scratch.save_and_measure(
-        sizes.select(*split, "_first_row", n_before.alias("_n_before")),
-        n_files=F.count_if(F.col("_n_before") == 0),
+        lines.groupBy(*split).count().select(*split, n_before.alias("_n_before")),
         n_bytes=F.sum(F.octet_length("file_path") + 96),
     )
-    fits = (measured["n_bytes"] or 0) <= max_broadcast_bytes
+    fits = measured["n_bytes"] <= max_broadcast_bytes
     numbered = (
         lines.join(F.broadcast(offsets) if fits else offsets, split, "left")
-        .withColumn("line_no", F.col("_n_before") + F.col("split_row") - F.col("_first_row") + 1)
-        .drop("split", "split_row", "_first_row", "_n_before")
+        .withColumn("line_no", F.col("_n_before") + F.col("split_row") + 1)
+        .drop("split", "split_row", "_n_before")
     )
     # A shuffle join is too costly to repeat for each reader of the result.
-    return NumberedLines(numbered if fits else scratch.save(numbered), measured["n_files"])
+    return numbered if fits else scratch.save(numbered)
 
 
-def count_records(lines: DataFrame) -> DataFrame:
+def count_records(listing: Listing) -> DataFrame:
     """``(file_path, n_records, n_files)``: each file's non-blank lines, and the number of files."""
+    lines = listing.lines().select("file_path", "body").unionByName(listing.files.select("file_path"), True)
     counts = lines.groupBy("file_path").agg(F.count_if(~is_blank(F.col("body"))).alias("n_records"))
     counts, measured = Scratch(lines.sparkSession).save_and_measure(counts, n_files=F.count("*"))
     return counts.withColumn("n_files", F.lit(measured["n_files"]).cast("bigint"))
+
+
+def _totals() -> dict[str, Column]:
+    size = F.col("n_bytes")
+    return {"n_files": F.count(F.when(F.col("part") == 0, size)), "cost": or_zero(F.sum(size + _OPEN_COST))}
+
+
+def _locate(url: str) -> tuple[fs.FileSystem, str, fs.FileInfo]:
+    """The root's file system, the folder that locations are relative to, and what the root is."""
+    files, path = file_system(url)
+    root = files.get_file_info(path)
+    return files, posixpath.dirname(path) if root.is_file else path, root
+
+
+def _walk(url: str, pattern: str, folders: list[str], max_folders: int) -> Iterator[tuple[str, int | None]]:
+    """The matching files below some folders with their sizes, and then the folders left unlisted."""
+    files, top, root = _locate(url)
+    if root.is_file:
+        yield from [(root.base_name, root.size)] * fnmatchcase(root.base_name, pattern)
+        return
+    for n_listed, folder in enumerate(folders):
+        if n_listed >= max_folders:
+            yield folder, None
+            continue
+        for name, n_bytes in _entries(files, posixpath.join(top, folder)):
+            if n_bytes is None:
+                folders.append(posixpath.join(folder, name))
+            elif fnmatchcase(name, pattern):
+                yield posixpath.join(folder, name), n_bytes
+
+
+def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The names in a folder, with a size for all but subfolders."""
+    if not isinstance(files, fs.LocalFileSystem):
+        yield from ((entry.base_name, entry.size) for entry in files.get_file_info(fs.FileSelector(folder)))
+        return
+    # Arrow would follow links in circles, and pass over a broken one instead of failing on it.
+    for entry in os.scandir(folder):
+        if entry.is_dir(follow_symlinks=False):
+            yield entry.name, None
+        elif not entry.is_dir():
+            yield entry.name, entry.stat().st_size if entry.is_file() else 0

@@ -5,7 +5,7 @@ for a load: it takes arrays for records, ignores what follows an object, and can
 line or field was wrong.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from playmart.functions.text import is_blank
 from playmart.operators.rows import compute_once
 from playmart.schemas import ORIGIN
 from playmart.scratch import Scratch
-from playmart.sources.files import list_files, number_lines, read_lines
+from playmart.sources.files import Listing, Root, list_tree, number_lines, read_lines
 
 JSON_FILES = "*.json"
 
@@ -46,45 +46,57 @@ class Delivery:
     n_files: int
 
 
-def read_json_tree(
-    spark: SparkSession, root: str, schema: StructType, strict: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class TransformReport:
+    """The number of files found, and the lines in them that could not be parsed."""
+
+    n_files: int
+    bad_lines: DataFrame
+
+
+def read_json_tree(spark: SparkSession, root: Root, schema: StructType, strict: bool = False) -> DataFrame:
     """``file_path`` and the schema's fields, in lower case, for each good line under ``root``.
 
     Bad lines are left out; with ``strict`` the first one fails the job and names its file.
     """
     parsed = parse_lines(read_lines(spark, root, JSON_FILES), schema, strict)
-    return _records(parsed, schema, ["file_path"])
+    return good_records(parsed, schema, ["file_path"])
 
 
-def stage_delivery(
-    lines: DataFrame, schema: StructType, scratch: Scratch, strict: bool = False
-) -> Delivery:
-    """Parse ``lines`` now and number them. The result can be read as long as ``scratch`` lasts."""
-    parsed, n_files = number_lines(parse_lines(lines, schema, strict), scratch)
-    return Delivery(_records(parsed, schema, list(ORIGIN)), bad_lines(parsed), n_files)
+def stage_delivery(files: Listing, schema: StructType, scratch: Scratch, strict: bool = False) -> Delivery:
+    """Parse the files now and number their lines. The result can be read as long as ``scratch`` lasts."""
+    parsed = number_lines(parse_lines(files.lines(), schema, strict), scratch)
+    return Delivery(good_records(parsed, schema), bad_lines(parsed), files.n_files)
 
 
 def transform_tree(
     spark: SparkSession,
-    root: str,
+    root: Root,
     schema: StructType,
     transform: Callable[[DataFrame], DataFrame],
     output: str,
-) -> int:
+    strict: bool = False,
+) -> TransformReport:
     """Write what ``transform`` makes of a tree's records to a new Parquet folder.
 
-    Returns the number of files found.
+    Bad lines are kept in a folder beside it, ``<output>-bad-lines``. With ``strict`` the first of
+    them stops the job before anything is written.
     """
-    read_json_tree(spark, root, schema).transform(transform).write.parquet(output)
-    return list_files(spark, root, JSON_FILES).select("file_path").distinct().count()
+    set_aside = f"{output.rstrip('/')}-bad-lines"
+    with Scratch(spark) as scratch:
+        delivery = stage_delivery(list_tree(root, JSON_FILES, scratch), schema, scratch, strict)
+        delivery.records.drop("line_no").transform(transform).write.parquet(output)
+        delivery.bad_lines.write.parquet(set_aside)
+    return TransformReport(delivery.n_files, spark.read.parquet(set_aside))
 
 
 def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> DataFrame:
     """Add ``record`` to good lines, and ``reason`` and ``bad_field`` to bad ones.
 
     ``reason`` is ``not_object`` or ``wrong_type``. Only bad lines keep their ``body``; blank lines
-    are neither good nor bad. A line is parsed a second time only if the first try complained.
+    are neither good nor bad. A byte-order mark is not JSON, so it makes its line bad. A number in
+    a text field is spelled anew, ``1.50`` as ``1.5``. A line is parsed a second time only if the
+    first try complained.
     """
     body, record, tokens = F.col("body"), F.col("record"), F.col("_tokens")
     typed = sorted((f for f in schema if f.dataType != StringType()), key=lambda f: f.name)
@@ -113,6 +125,12 @@ def parse_lines(lines: DataFrame, schema: StructType, strict: bool = False) -> D
     return judged.withColumns(outcome).drop("_tokens", "_is_blank")
 
 
+def good_records(parsed: DataFrame, schema: StructType, origin: Sequence[str] = ORIGIN) -> DataFrame:
+    """Of lines that :func:`parse_lines` has seen, the good ones' ``origin`` and fields, in lower case."""
+    good = parsed.where(F.col("record").isNotNull()).select(*origin, "record.*")
+    return good.toDF(*origin, *[name.lower() for name in schema.names])
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """Of numbered lines that :func:`parse_lines` has seen, the bad ones with what is wrong."""
     return parsed.where(F.col("reason").isNotNull()).select(*ORIGIN, "reason", "bad_field", "body")
@@ -140,12 +158,6 @@ def count_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
-def _records(parsed: DataFrame, schema: StructType, origin: list[str]) -> DataFrame:
-    record = F.col("record")
-    good = parsed.where(record.isNotNull()).select(*origin, "record.*")
-    return good.toDF(*origin, *[name.lower() for name in schema.names])
-
-
 def _parse(text: Column, fields: list[StructField]) -> Column:
     return F.from_json(text, StructType([*fields, StructField(_ERROR, StringType())]), _STRICT_JSON)
 

@@ -4,32 +4,34 @@ Files are UTF-8 with a header. A field that holds a pipe, a double quote or a li
 double quotes, with inner quotes doubled. An empty field is null.
 """
 
+import sys
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.text import empty_to_null
+from playmart.functions.values import or_zero
 from playmart.operators.joins import lookup
-from playmart.operators.sequences import with_running_totals
 from playmart.scratch import Scratch
-from playmart.sources.files import list_files, number_lines, read_lines
+from playmart.sources.files import Listing, Root, Split, list_tree
 from playmart.warehouse.constraints import INTEGER_TYPES
 from playmart.warehouse.specs import TableSpec
 
-# Staging files up to this size are cut into records where they are read, without a shuffle.
-MAX_WHOLE_FILE_BYTES = 16 * 2**20
-# A quote that is still open after this much text is taken to be unclosed.
-MAX_RECORD_BYTES = 256 * 2**20
+# Executors receive this module's code with the task, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FORMAT = {"sep": "|", "header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
-_RECORD = r'(?:[^"\n]++|"[^"]*+"?)++'
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^"|]*+)'
+_FIELD = r'(?:[^"|]++|"[^"]*+")*+'
+_QUOTED_FIELD = r'\A(?:"[^"]*+")++\z'
 _VALUE_FORMS = {
     "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z",
     **dict.fromkeys(INTEGER_TYPES, r"\A[+-]?\d+\z"),
 }
-_LINES_PER_SLICE = 500_000
+# Hadoop's local file system keeps a file's checksum beside it, under such a name.
+_CHECKSUM_FILE = r"(?:\A|/)\.[^/]+\.crc\z"
 
 
 @dataclass(frozen=True)
@@ -60,25 +62,15 @@ def read_export(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).options(**_FORMAT, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def read_staged(
-    root: str,
-    spec: TableSpec,
-    scratch: Scratch,
-    pattern: str = "*",
-    max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
-) -> StagedFiles:
-    """Read untrusted files into the table's columns by position, each wholly or not at all.
+def read_staged(root: Root, spec: TableSpec, scratch: Scratch, pattern: str = "*") -> StagedFiles:
+    """Read untrusted files, plain or gzipped, into the table's columns by position.
 
-    Spark's CSV source silently closes an open quote and repairs stray ones, so the records are
-    cut and checked with expressions instead.
+    A file brings nothing if it has an ``unclosed_quote``, or a record with another ``field_count``
+    or a value of the ``wrong_type``. Quotes that do not enclose a whole field are part of its text.
+    Spark's CSV source silently closes an open quote, and cannot split a file whose fields hold
+    line breaks, so the records are cut here.
     """
-    files = list_files(scratch.spark, root, pattern)
-    is_small = F.col("n_bytes") <= max_whole_file_bytes
-    records = _records_of_whole_files(files.where(is_small))
-    if files.where(~is_small).count():
-        lines = read_lines(scratch.spark, root, pattern, min_bytes=max_whole_file_bytes + 1)
-        records = records.unionByName(_records_of_lines(lines, scratch))
-    parsed = scratch.save(_parse_records(records, spec))
+    parsed = scratch.save(_parse_records(_records(list_tree(root, pattern, scratch)), spec))
     refused = (
         parsed.where(F.col("reason").isNotNull())
         .groupBy("file_path")
@@ -89,73 +81,77 @@ def read_staged(
     return StagedFiles(accepted.select("file_path", "position", "row.*"), refused)
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    texts = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
-    numbered = F.posexplode(F.array_remove(texts, "\r")).alias("position", "text")
-    return files.select("file_path", numbered).withColumn("is_header", F.col("position") == 0)
+def _records(files: Listing) -> DataFrame:
+    """``(file_path, position, text)`` per record after the header; one null text for an unclosed file.
 
-
-def _records_of_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Cut files of any size into records, with every split read by a task of its own.
-
-    A line with an odd number of quotes opens or closes a record that spans lines, so the count of
-    such lines so far tells each line whether it is inside one, and inside which.
+    A first pass counts each split's quotes. That tells every split whether it begins inside quotes,
+    and whether its file ends inside them, before any lines are joined. No text is shuffled.
     """
-    body = F.col("body")
-    toggles = _has_open_quote(body)
-    counted = with_running_totals(
-        number_lines(lines, scratch).lines,
-        ["file_path"],
-        ["line_no"],
-        F.floor(F.col("line_no") / _LINES_PER_SLICE),
-        n_toggles=toggles.cast("int"),
-    )
-    span = F.when(toggles | (F.col("n_toggles") % 2 == 1), F.ceil(F.col("n_toggles") / 2))
-    marked = scratch.save(counted.select("file_path", "line_no", "body", span.alias("span")))
-    marked = marked.where(F.col("span").isNotNull() | ~body.isin("", "\r"))
-    single = marked.where(F.col("span").isNull()).select(
-        "file_path", F.col("line_no").alias("position"), body.alias("text")
-    )
-    records = single.unionByName(_join_spans(marked.where(F.col("span").isNotNull())))
-    headers = marked.groupBy("file_path").agg(F.min("line_no").alias("header"))
-    return lookup(records, headers, "file_path").select(
-        "file_path", "position", "text", (F.col("position") == F.col("header")).alias("is_header")
-    )
-
-
-def _join_spans(lines: DataFrame) -> DataFrame:
-    """Join the lines of each span. Of a runaway span only the first is kept, with its open quote."""
-    span = ["file_path", "span"]
-    extents = lines.groupBy(*span).agg(
-        F.min("line_no").alias("position"), F.sum(F.octet_length("body") + 1).alias("n_bytes")
-    )
-    bounded = lookup(lines, extents, span).where(
-        (F.col("n_bytes") <= MAX_RECORD_BYTES) | (F.col("line_no") == F.col("position"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "body")))["body"]
-    return bounded.groupBy("file_path", "position").agg(F.array_join(in_order, "\n").alias("text"))
-
-
-def _has_open_quote(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    splits = files.splits().where(~F.col("location").rlike(_CHECKSUM_FILE))
+    columns = "location string, n_bytes bigint, start bigint, stop bigint, n_quotes bigint, has_text boolean"
+    in_file = Window.partitionBy("location")
+    earlier = in_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    states = {
+        "is_unclosed": F.sum("n_quotes").over(in_file) % 2 == 1,
+        "in_quotes": or_zero(F.sum("n_quotes").over(earlier)) % 2 == 1,
+        "after_header": F.count_if("has_text").over(earlier) > 0,
+    }
+    surveyed = files.read(splits, _survey, columns).withColumns(states)
+    records = files.read(surveyed, _cut, "position bigint, text binary")
+    return records.withColumn("text", F.col("text").cast("string"))
+
+
+def _survey(split: Split) -> Iterator[Mapping]:
+    n_quotes, has_text = 0, False
+    for lines in split.lines(split.fields["start"], split.fields["stop"]):
+        n_quotes += b"".join(lines).count(b'"')
+        has_text = has_text or any(line not in (b"", b"\r") for line in lines)
+    known = {name: [split.fields[name]] for name in ("location", "n_bytes", "start", "stop")}
+    yield {**known, "n_quotes": [n_quotes], "has_text": [has_text]}
+
+
+def _cut(split: Split) -> Iterator[Mapping]:
+    position = split.fields["start"]
+    if split.fields["is_unclosed"]:
+        yield from [{"position": [0], "text": [None]}] * (position == 0)
+        return
+    n_to_skip = 0 if split.fields["after_header"] else 1
+    for texts in filter(None, _record_texts(split)):
+        texts, n_to_skip = [text.removesuffix(b"\r") for text in texts[n_to_skip:]], 0
+        yield {"position": range(position, position + len(texts)), "text": texts}
+        position += len(texts)
+
+
+def _record_texts(split: Split) -> Iterator[list[bytes]]:
+    """In portions, the records that begin in a split. The last is followed to its end."""
+    in_quotes, unfinished = split.fields["in_quotes"], []
+    for lines in split.lines(split.fields["start"], split.fields["stop"]):
+        texts = []
+        for line in lines:
+            if unfinished or not (in_quotes or line in (b"", b"\r")):
+                unfinished.append(line)
+            in_quotes ^= line.count(b'"') % 2
+            if unfinished and not in_quotes:
+                texts.append(b"\n".join(unfinished))
+                unfinished = []
+        yield texts
+    if unfinished:
+        for line in chain.from_iterable(split.lines(split.fields["stop"], None)):
+            unfinished.append(line)
+            if line.count(b'"') % 2:
+                break
+        yield [b"\n".join(unfinished)]
 
 
 def _parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """``(file_path, position, reason, row)`` per record. A header counts only if it never ends."""
+    """``(file_path, position, reason, row)`` per record."""
     text = F.col("text")
-    records = records.where(~F.col("is_header") | _has_open_quote(text))
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = records.withColumn("text", without_return)
     fields = F.regexp_extract_all(F.concat(text, F.lit("|")), F.lit(rf"\G({_FIELD})\|"))
     records = records.withColumn("fields", fields)
     raw = {f"_value{i}": _unquote(F.get("fields", i)) for i in range(len(spec.columns))}
     records = records.withColumns(raw)
 
-    reason = (
-        F.when(_has_open_quote(text), "unclosed_quote")
-        .when(F.array_join("fields", "|") != text, "stray_quote")
-        .when(F.size("fields") != len(spec.columns), "field_count")
-    )
+    reason = F.when(text.isNull(), "unclosed_quote").when(F.size("fields") != len(spec.columns), "field_count")
     values = []
     for source, (name, data_type) in zip(map(F.col, raw), spec.columns.items()):
         value = source.try_cast(data_type)
@@ -171,4 +167,5 @@ def _parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_to_null(F.when(field.startswith('"'), inner).otherwise(field))
+    is_quoted = field.startswith('"') & field.rlike(_QUOTED_FIELD)
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

@@ -10,7 +10,7 @@ from playmart.operators.ranking import top_k_per_group
 from playmart.plans.events import identified, only_plays
 from playmart.scratch import Scratch
 from playmart.streaming.runner import Schedule
-from playmart.warehouse.specs import TableSpec, play_ledger
+from playmart.warehouse.specs import ByMonth, TableSpec, play_ledger
 from playmart.warehouse.store import Warehouse
 
 COUNTED_PLAYS = play_ledger("hourly_plays_seen")
@@ -18,6 +18,7 @@ HOURLY_PLAYS = TableSpec(
     "hourly_plays",
     {"hour_start": "timestamp_ntz", "n_plays": "bigint", "n_users": "bigint"},
     key=("hour_start",),
+    partitioning=ByMonth("hour_start"),
 )
 TRENDING_ARTISTS = TableSpec(
     "trending_artists",
@@ -35,7 +36,8 @@ TRENDING_ARTISTS = TableSpec(
 def follow_hourly_plays(warehouse: Warehouse, events: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep exact plays and listeners per hour in ``hourly_plays``; a resent event counts once.
 
-    A micro-batch adds its new plays to a ledger, and the hours it touched are counted again.
+    A micro-batch adds its new plays to a ledger, and the hours it touched are counted again. Only
+    their days of the ledger are opened, and only their months of counts are rewritten.
     """
     warehouse.create_tables([COUNTED_PLAYS, HOURLY_PLAYS])
     hour = hour_start(F.col("start_time")).alias("hour_start")
@@ -45,7 +47,8 @@ def follow_hourly_plays(warehouse: Warehouse, events: DataFrame, schedule: Sched
             plays = scratch.save(batch)
             warehouse.insert_ignore(COUNTED_PLAYS, plays)
             touched = scratch.save(plays.select(hour).distinct())
-            seen = warehouse.read_near(COUNTED_PLAYS, touched.toDF("start_time"))
+            ends = F.explode(F.array("hour_start", F.expr("hour_start + INTERVAL 3599.999999 SECONDS")))
+            seen = warehouse.read_around(COUNTED_PLAYS, touched.select(ends.alias("start_time")))
             counts = (
                 lookup(seen.select(hour, "user_id"), touched, "hour_start", "left_semi")
                 .groupBy("hour_start")

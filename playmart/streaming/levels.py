@@ -21,22 +21,40 @@ CURRENT_LEVELS = TableSpec(
     },
     key=("user_id",),
 )
+# Each user's state after each micro-batch that changed it. The one with the most events is current.
+LEVEL_CHANGES = TableSpec("level_changes", {"n_events": "bigint", **CURRENT_LEVELS.columns})
 
 
-def follow_levels(warehouse: Warehouse, events: DataFrame, schedule: Schedule) -> StreamingQuery:
+def follow_levels(
+    warehouse: Warehouse, events: DataFrame, schedule: Schedule, compact_every: int = 100
+) -> StreamingQuery:
     """Keep ``current_levels`` by event time, so that a late event never undoes a newer one.
 
-    The state store holds one row per user, and hands on those that a micro-batch touched.
+    The state store holds one row per user, and hands on those that a micro-batch touched. They are
+    appended to a table of changes, of which ``current_levels`` is the view of the newest. Every
+    ``compact_every`` micro-batches the superseded changes are removed.
     """
-    warehouse.create_tables([CURRENT_LEVELS])
+    warehouse.create_tables([LEVEL_CHANGES])
+    newest = f"""
+        SELECT inline(array(max(struct({", ".join(LEVEL_CHANGES.names)}))))
+        FROM {warehouse.qualified(LEVEL_CHANGES)} GROUP BY user_id
+    """
+    warehouse.create_view(CURRENT_LEVELS, f"SELECT {', '.join(CURRENT_LEVELS.names)} FROM ({newest})")
     levels = (
         of_real_users(events.where(F.col("level").isin(*LEVELS)))
         .groupBy("user_id")
         .agg(
+            F.count("*").alias("n_events"),
             F.min_by("level", F.struct(F.negative("ts"), *ORIGIN)).alias("level"),
             F.max("start_time").alias("as_of"),
             F.min("start_time").alias("first_seen"),
             F.bool_or(F.col("level") == "paid").alias("ever_paid"),
         )
     )
-    return schedule.start(levels, lambda users, _: warehouse.upsert(CURRENT_LEVELS, users), "update")
+
+    def record(changed: DataFrame, batch_id: int) -> None:
+        warehouse.append(LEVEL_CHANGES, changed)
+        if (batch_id + 1) % compact_every == 0:
+            warehouse.replace(LEVEL_CHANGES, warehouse.spark.sql(newest))
+
+    return schedule.start(levels, record, "update")

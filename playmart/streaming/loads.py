@@ -3,24 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.plans.loads import load_lines
+from playmart.plans.loads import load_files
 from playmart.plans.star import BULK, LoadMode
-from playmart.sources.files import stream_lines, with_split_rows
+from playmart.scratch import Scratch
+from playmart.sources.files import Root, list_tree
 from playmart.sources.json_lines import JSON_FILES
 from playmart.streaming.runner import Schedule
 from playmart.warehouse.store import Warehouse
 
 
 def follow_tree(
-    warehouse: Warehouse, tree: str, root: str, schedule: Schedule, mode: LoadMode = BULK
+    warehouse: Warehouse, tree: str, root: Root, schedule: Schedule, mode: LoadMode = BULK
 ) -> StreamingQuery:
     """Keep the warehouse current from the ``song`` or ``log`` files that land under ``root``.
 
-    The tables are the only state. They end up as after one batch load, provided that files land
-    in path order; otherwise a repeated key goes to the file that landed first.
+    Spark's file stream hides some names, and keeps every path in the driver. So each micro-batch
+    lists the tree with tasks, loads the files that the checkpoint does not name yet, and then adds
+    them to it. A failure in between repeats a load, which adds nothing twice.
+
+    The tables end up as after one batch load, provided that files land whole and in path order;
+    otherwise a repeated key goes to the file that landed first.
     """
+    spark, ledger = warehouse.spark, f"{schedule.checkpoint}/loaded_files"
+    spark.range(0).selectExpr("'' AS location").write.mode("ignore").parquet(ledger)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
-        load_lines(warehouse, {tree: with_split_rows(lines)}, mode)
+    def load_new_files(tick: DataFrame, batch_id: int) -> None:
+        with Scratch(spark) as scratch:
+            loaded = spark.read.schema("location string").parquet(ledger)
+            new = list_tree(root, JSON_FILES, scratch).without(loaded, scratch)
+            if new.n_files:
+                load_files(warehouse, {tree: new}, mode)
+                new.files.select("location").write.mode("append").parquet(ledger)
 
-    return schedule.start(stream_lines(warehouse.spark, root, JSON_FILES), load)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return schedule.start(ticks, load_new_files)

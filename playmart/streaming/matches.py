@@ -1,79 +1,63 @@
-"""Matching a stream of plays with a stream of catalog records, whichever comes first."""
+"""Matching a stream of plays with a stream of catalog records, whichever comes first.
+
+A stream-to-stream join without a watermark would hold every play in the state store, and a song id
+stored with each play would have a late record rewrite all plays of its song. So plays are only ever
+appended, the match is stored once per title and duration, and a view joins the two.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.joins import lookup
 from playmart.operators.keys import keep_first
 from playmart.plans.events import only_plays
 from playmart.plans.matching import PROBE
 from playmart.schemas import ORIGIN
 from playmart.scratch import Scratch
-from playmart.session import in_parallel
 from playmart.streaming.runner import Schedule
-from playmart.warehouse.specs import ByHash, TableSpec
+from playmart.warehouse.specs import TableSpec
 from playmart.warehouse.store import Warehouse
 
-BEST_SONGS = TableSpec(
-    "best_songs", {"song": "string", "length": "double", "song_id": "string"}, key=tuple(PROBE)
-)
-
-
-def play_matches(n_shards: int = 8) -> TableSpec:
-    """The table of matches, sharded by title so that a late record rewrites only its own shard.
-
-    Choose ``n_shards`` once, for a few gigabytes each; it cannot change while the table exists.
-    """
-    columns = {"file_path": "string", "line_no": "bigint", **BEST_SONGS.columns}
-    return TableSpec("play_matches", columns, key=ORIGIN, partitioning=ByHash("song", n_shards))
-
+_PROBE_COLUMNS = {"song": "string", "length": "double"}
+LOGGED_PLAYS = TableSpec("logged_plays", {"file_path": "string", "line_no": "bigint", **_PROBE_COLUMNS})
+# Each micro-batch's best song per title and duration. The smallest id of all is the match.
+BEST_SONGS = TableSpec("best_songs", {**_PROBE_COLUMNS, "song_id": "string"})
+PLAY_MATCHES = TableSpec("play_matches", {**LOGGED_PLAYS.columns, "song_id": "string"}, key=ORIGIN)
 
-PLAY_MATCHES = play_matches()
+# A retried micro-batch may have appended its plays twice. The salt does what it does in
+# playmart.operators.joins.lookup: it scatters plays without a title, and lets a hit be split.
+_MATCHES = """
+SELECT p.file_path, p.line_no, p.song, p.length, b.song_id
+FROM (SELECT DISTINCT * FROM {plays}) p
+LEFT JOIN (SELECT song, length, min(song_id) AS song_id FROM {best} GROUP BY song, length) b
+    ON hash(b.song) = if(p.song IS NULL OR p.length IS NULL, hash(p.file_path, p.line_no), hash(p.song))
+    AND b.song = p.song AND b.length = p.length
+"""
 
 
 def follow_matches(
-    warehouse: Warehouse,
-    events: DataFrame,
-    records: DataFrame,
-    schedule: Schedule,
-    matches: TableSpec = PLAY_MATCHES,
+    warehouse: Warehouse, events: DataFrame, records: DataFrame, schedule: Schedule, compact_every: int = 100
 ) -> StreamingQuery:
-    """Keep each play's ``song_id``: the smallest among all records with its title and duration.
+    """Keep, in ``play_matches``, the smallest ``song_id`` with each play's title and duration.
 
-    A stream-to-stream join without a watermark would hold every play in the state store and emit
-    it once per copy of its song. Instead the best record per title and duration is kept in a
-    table; new plays are looked up there, and new records improve the stored plays.
+    A micro-batch reads nothing that is stored, except that every ``compact_every`` of them the
+    matches that have been outdone are removed.
     """
-    warehouse.create_tables([BEST_SONGS, matches])
-    offers = records.where(F.col("song_id") != "")
-    offers = offers.selectExpr("title AS song", "duration AS length", "song_id")
+    warehouse.create_tables([LOGGED_PLAYS, BEST_SONGS])
+    tables = {"plays": warehouse.qualified(LOGGED_PLAYS), "best": warehouse.qualified(BEST_SONGS)}
+    warehouse.create_view(PLAY_MATCHES, _MATCHES.format(**tables))
+    offers = records.where(F.col("song_id") != "").selectExpr("title AS song", "duration AS length", "song_id")
     both = only_plays(events).select(*ORIGIN, *PROBE).unionByName(offers, allowMissingColumns=True)
 
-    def remember(offers: DataFrame) -> None:
-        known = warehouse.read(BEST_SONGS).unionByName(offers)
-        warehouse.replace(BEST_SONGS, keep_first(known, PROBE, ["song_id"]))
-
-    def improve(offers: DataFrame, scratch: Scratch) -> None:
-        best = keep_first(offers, PROBE, ["song_id"])
-        stored = warehouse.read_near(matches, offers).withColumnRenamed("song_id", "current")
-        improved = lookup(stored, best, PROBE, "inner").where("current IS NULL OR song_id < current")
-        improved, found = scratch.save_and_measure(improved, count=F.count("*"))
-        if found["count"]:
-            warehouse.update(matches, improved)
-
-    def match(batch: DataFrame, batch_id: int) -> None:
+    def record(batch: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            batch, found = scratch.save_and_measure(
-                batch, offers=F.count("song_id"), plays=F.count("line_no")
-            )
+            batch, found = scratch.save_and_measure(batch, offers=F.count("song_id"), plays=F.count("line_no"))
             if found["offers"]:
                 new = batch.where("song_id IS NOT NULL").select(*BEST_SONGS.names)
-                steps = {"remember": lambda: remember(new), "improve": lambda: improve(new, scratch)}
-                in_parallel(warehouse.spark, steps)
+                warehouse.append(BEST_SONGS, keep_first(new, PROBE, ["song_id"]))
             if found["plays"]:
-                plays = batch.where("line_no IS NOT NULL").drop("song_id")
-                plays = warehouse.new_rows(matches, plays)
-                warehouse.append(matches, lookup(plays, warehouse.read(BEST_SONGS), PROBE))
+                warehouse.append(LOGGED_PLAYS, batch.where("line_no IS NOT NULL"))
+        if (batch_id + 1) % compact_every == 0:
+            warehouse.replace(BEST_SONGS, keep_first(warehouse.read(BEST_SONGS), PROBE, ["song_id"]))
 
-    return schedule.start(both, match)
+    return schedule.start(both, record)

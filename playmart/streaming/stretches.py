@@ -1,7 +1,8 @@
 """Listening stretches: each user's plays, cut at long pauses.
 
 Spark's session windows need a watermark, which would drop late plays, and they send all plays of
-a user to one task. Here new plays are merged into a table of stretches instead.
+a user to one task. Here stretches are stored day by day, so a play changes only its own day however
+long the stretch that it belongs to. A view joins the parts that meet at midnight.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from playmart.functions.times import seconds_between, time_slot
 from playmart.plans.events import of_real_users, only_plays
 from playmart.scratch import Scratch
 from playmart.streaming.runner import Schedule
-from playmart.warehouse.specs import TableSpec, play_ledger
+from playmart.warehouse.specs import ByDay, TableSpec, play_ledger
 from playmart.warehouse.store import Warehouse
 
 MERGED_PLAYS = play_ledger("stretches_seen")
@@ -26,55 +27,68 @@ STRETCHES = TableSpec(
     },
     key=("user_id", "started_at"),
 )
+DAILY_STRETCHES = TableSpec(
+    "daily_stretches", STRETCHES.columns, key=("started_at", "user_id"), partitioning=ByDay("started_at")
+)
 
-_LAST_BATCH = "playmart.last_batch"
+# Only parts within a pause of midnight can meet another day's, so no others are sorted.
+_ACROSS_MIDNIGHT = """
+WITH parts AS (
+    SELECT user_id, started_at, ended_at, n_plays,
+        to_date(started_at - {pause}) < to_date(ended_at + {pause}) AS is_near_midnight
+    FROM {daily}
+), marked AS (
+    SELECT *, started_at - lag(ended_at) OVER (PARTITION BY user_id ORDER BY started_at) > {pause} AS is_new
+    FROM parts WHERE is_near_midnight
+), numbered AS (
+    SELECT *, count_if(is_new) OVER (PARTITION BY user_id ORDER BY started_at) AS stretch FROM marked
+)
+SELECT user_id, started_at, ended_at, n_plays FROM parts WHERE NOT is_near_midnight
+UNION ALL
+SELECT user_id, min(started_at), max(ended_at), sum(n_plays) FROM numbered GROUP BY user_id, stretch
+"""
 
 
-def extend_stretches(stretches: DataFrame, plays: DataFrame, max_pause: int = 1800) -> DataFrame:
-    """Merge plays that are not yet in ``stretches`` into them; a play may join two into one.
+def daily_stretches(plays: DataFrame, max_pause: int = 1800) -> DataFrame:
+    """Distinct plays as stretches, cut at pauses of over ``max_pause`` seconds and at midnight.
 
     Plays within one slot of ``max_pause`` seconds always belong together, so they are aggregated
-    per slot first. That leaves any user at most two pieces per slot to put in order.
+    per slot first. That leaves any user one piece per slot to put in order.
     """
     span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    slot = time_slot(F.col("started_at"), max_pause)
-    instants = plays.selectExpr("user_id", "start_time AS started_at", "start_time AS ended_at")
-    pieces = instants.groupBy("user_id", slot).agg(*span, F.count("*").alias("n_plays"))
-
-    by_start = Window.partitionBy("user_id").orderBy("started_at")
-    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    pause = seconds_between(F.max("ended_at").over(earlier), F.col("started_at"))
+    instants = plays.selectExpr(
+        "user_id", "CAST(start_time AS date) AS day", "start_time AS started_at", "start_time AS ended_at"
+    )
+    by_start = Window.partitionBy("user_id", "day").orderBy("started_at")
+    pause = seconds_between(F.lag("ended_at").over(by_start), F.col("started_at"))
     return (
-        stretches.unionByName(pieces.select(*STRETCHES.names))
+        instants.groupBy("user_id", "day", time_slot(F.col("started_at"), max_pause))
+        .agg(*span, F.count("*").alias("n_plays"))
         .withColumn("follows_pause", pause > max_pause)
         .withColumn("stretch", F.count_if("follows_pause").over(by_start))
-        .groupBy("user_id", "stretch")
+        .groupBy("user_id", "day", "stretch")
         .agg(*span, F.sum("n_plays").alias("n_plays"))
-        .drop("stretch")
+        .drop("day", "stretch")
     )
 
 
 def follow_stretches(
     warehouse: Warehouse, events: DataFrame, schedule: Schedule, max_pause: int = 1800
 ) -> StreamingQuery:
-    """Keep ``stretches`` current; a ledger of the plays merged so far keeps out resent events.
+    """Keep ``stretches`` current; a ledger of the plays so far keeps out resent events.
 
-    The stretches are swapped in together with the name of their micro-batch, and the ledger is
-    written afterwards. If the stream fails in between, the retry only completes the ledger.
+    A micro-batch adds its plays to the ledger and then cuts their days anew from it. No other day
+    is read or written, and a retry arrives at the same rows.
     """
-    warehouse.create_tables([MERGED_PLAYS, STRETCHES])
+    warehouse.create_tables([MERGED_PLAYS, DAILY_STRETCHES])
+    daily, pause = warehouse.qualified(DAILY_STRETCHES), f"INTERVAL {max_pause:d} SECONDS"
+    warehouse.create_view(STRETCHES, _ACROSS_MIDNIGHT.format(daily=daily, pause=pause))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch_name = f"{query_id}/{batch_id}"
         with Scratch(warehouse.spark) as scratch:
-            new = scratch.save(warehouse.new_rows(MERGED_PLAYS, scratch.save(batch)))
-            if warehouse.properties(STRETCHES).get(_LAST_BATCH) != batch_name:
-                stored = warehouse.read(STRETCHES)
-                users = new.select("user_id").distinct()
-                merged = extend_stretches(stored.join(users, "user_id", "left_semi"), new, max_pause)
-                untouched = stored.join(users, "user_id", "left_anti")
-                warehouse.replace(STRETCHES, untouched.unionByName(merged), {_LAST_BATCH: batch_name})
-            warehouse.append(MERGED_PLAYS, new)
+            plays = scratch.save(batch)
+            warehouse.insert_ignore(MERGED_PLAYS, plays)
+            days = warehouse.read_near(MERGED_PLAYS, plays)
+            warehouse.replace_partitions(DAILY_STRETCHES, daily_stretches(days, max_pause))
 
     return schedule.start(of_real_users(only_plays(events)).select(*MERGED_PLAYS.names), merge)

@@ -10,7 +10,7 @@ from pyspark.sql.types import FractionalType
 from playmart.functions.values import any_of, column, quote_name
 from playmart.operators.joins import lookup
 from playmart.operators.keys import keep_first
-from playmart.operators.rows import require_columns
+from playmart.operators.rows import compute_once, require_columns
 from playmart.warehouse.specs import TableSpec
 
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -59,36 +59,47 @@ def guarded(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def guarded_unique(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """``rows``, failing the job if a key comes twice. A join on the key reuses this shuffle."""
+    if not spec.key:
+        return rows
+    # Else the filter on null keys would take a guard's checks down to rows that a join removes.
+    rows = compute_once(rows, {name: column(name) for name in spec.key}).select(*map(column, rows.columns))
     counted = keep_first(rows, spec.key, _copies=F.count("*"))
     check = F.assert_true(F.col("_copies") == 1, f"Refused: repeated_key in {spec.name}")
     return counted.where(check.isNull()).drop("_copies")
 
 
+def guarded_new(rows: DataFrame, spec: TableSpec, stored: DataFrame) -> DataFrame:
+    """``rows``, failing the job if a key is among those of ``stored``."""
+    known = stored.select(*map(quote_name, spec.key), F.lit(True).alias("_stored"))
+    check = F.assert_true(F.col("_stored").isNull(), f"Refused: stored_key in {spec.name}")
+    return rows.join(known, list(spec.key), "left").where(check.isNull()).drop("_stored")
+
+
 def with_typed_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert the key columns early, so that ``'07'`` and ``'7'`` are seen to be one key."""
-    require_columns(rows, spec.names)
-    for rule in _type_rules(rows, spec):
+    require_columns(rows, spec.key)
+    for rule in _type_rules(rows, spec.restricted_to(())):
         name = rule.column_name
-        if name in spec.key:
-            refusal = F.raise_error(f"Refused: {rule.name} in {spec.name}.{name}")
-            typed = column(name).try_cast(spec.columns[name])
-            rows = rows.withColumn(name, F.when(rule.broken, refusal).otherwise(typed))
+        refusal = F.raise_error(f"Refused: {rule.name} in {spec.name}.{name}")
+        typed = column(name).try_cast(spec.columns[name])
+        rows = rows.withColumn(name, F.when(rule.broken, refusal).otherwise(typed))
     return rows
 
 
 def violations(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, order: Sequence[str]
+    rows: DataFrame, spec: TableSpec, stored: DataFrame, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Everything that stops ``rows`` from being inserted into a table that holds ``stored``.
 
     The ``order`` columns identify a row and decide which of two equal keys is the repeat. Returns
     them with ``column_name``, ``rule`` and ``value_length``, once per broken rule: ``null_key``,
-    ``stored_key``, ``repeated_key``, ``too_long`` or ``wrong_type``.
+    ``stored_key``, ``repeated_key``, ``too_long`` or ``wrong_type``. Keys count as repeated only
+    among rows that agree in the columns ``within``.
     """
     require_columns(rows, [*spec.names, *order])
     rules = _row_rules(rows, spec)
     if spec.key:
-        rows = _with_key_history(rows, spec, stored, order)
+        rows = _with_key_history(rows, spec, stored, order, within)
         for name in spec.key:
             rules.append(_Rule(name, "stored_key", F.col("_stored")))
             rules.append(_Rule(name, "repeated_key", F.struct(*order) > F.col("_first")))
@@ -108,15 +119,15 @@ def violations(
 
 
 def _with_key_history(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, order: Sequence[str]
+    rows: DataFrame, spec: TableSpec, stored: DataFrame, order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
     """Add where in the batch each key comes ``_first``, and whether it is ``_stored``."""
     typed = {f"_key{i}": column(n).try_cast(spec.columns[n]) for i, n in enumerate(spec.key)}
     key = list(typed)
     rows = rows.withColumns(typed)
     known = stored.withColumns(typed).select(*key, F.lit(True).alias("_stored"))
-    history = rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_first"))
-    return lookup(rows, history.join(known, key, "left"), key)
+    history = rows.groupBy(*key, *within).agg(F.min(F.struct(*order)).alias("_first"))
+    return lookup(rows, history.join(known, key, "left"), [*key, *within])
 
 
 def _row_rules(rows: DataFrame, spec: TableSpec) -> list[_Rule]:

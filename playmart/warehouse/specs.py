@@ -16,21 +16,23 @@ class ByMonth:
     source: str
     name: str = "year_month"
 
-    def value(self) -> Column:
-        day = column(self.source).cast("date")
+    def value(self, time: Column | None = None) -> Column:
+        """The partition of each row, or of the given time."""
+        day = (column(self.source) if time is None else time).cast("date")
         return F.year(day) * 100 + F.month(day)
 
 
 @dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions, chosen by the hash of a column."""
+class ByDay:
+    """One partition per day of a time column, numbered like 20190131."""
 
     source: str
-    count: int
-    name: str = "shard"
+    name: str = "year_month_day"
 
-    def value(self) -> Column:
-        return F.pmod(F.xxhash64(column(self.source)), F.lit(self.count)).cast("int")
+    def value(self, time: Column | None = None) -> Column:
+        """The partition of each row, or of the given time."""
+        day = (column(self.source) if time is None else time).cast("date")
+        return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class TableSpec:
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
-    partitioning: ByMonth | ByHash | None = None
+    partitioning: ByMonth | ByDay | None = None
 
     @property
     def names(self) -> list[str]:
@@ -143,7 +145,8 @@ TIME = TableSpec(
 
 STAR = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 
-# Records that parsed but that a table could not take, as JSON.
+# Records that parsed but that a table could not take, as JSON. Two deliveries may use the same
+# path, so here and in the quarantine the content is part of the key.
 REJECTS = TableSpec(
     "rejects",
     {
@@ -153,13 +156,14 @@ REJECTS = TableSpec(
         "reason": "string",
         "record": "string",
     },
-    key=("table_name", "file_path", "line_no"),
+    key=("table_name", "file_path", "line_no", "record"),
 )
 
-# Input lines that did not parse.
+# Input lines that did not parse. The id is a hash of the line and its place; repairs refer to it.
 QUARANTINE = TableSpec(
     "quarantine",
     {
+        "quarantine_id": "bigint",
         "tree": "string",
         "file_path": "string",
         "line_no": "bigint",
@@ -167,7 +171,7 @@ QUARANTINE = TableSpec(
         "bad_field": "string",
         "body": "string",
     },
-    key=("tree", "file_path", "line_no"),
+    key=("quarantine_id", "tree", "file_path", "line_no"),
 )
 
 
@@ -180,8 +184,8 @@ def refused_files(target: TableSpec) -> TableSpec:
 def play_ledger(name: str) -> TableSpec:
     """A table of just the keys of plays, with which a stream recognizes resent events.
 
-    It grows with all history, so it is kept in Parquet, where only the months that a delivery
+    It grows with all history, so it is kept in Parquet, where only the days that a delivery
     touches are read, rather than in the executors' state stores.
     """
     columns = {part: SONGPLAYS.columns[part] for part in SONGPLAYS.key}
-    return TableSpec(name, columns, SONGPLAYS.key, partitioning=SONGPLAYS.partitioning)
+    return TableSpec(name, columns, SONGPLAYS.key, partitioning=ByDay("start_time"))

@@ -2,23 +2,26 @@
 
 Inserts only append files, and a job's files appear only when it commits. Updates write the new
 contents beside the old and then swap them in. There is no transaction across tables, and each
-table expects one writer at a time.
+table expects one writer at a time. Every public way to write keeps a table's key filled and unique.
 """
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.values import any_of, column, quote_name
+from playmart.functions.times import time_literal
+from playmart.functions.values import column, quote_name
 from playmart.operators.keys import keep_first
 from playmart.operators.rows import require_columns, union_batches
 from playmart.scratch import Scratch
 from playmart.warehouse.constraints import (
     ConstraintError,
     guarded,
+    guarded_new,
     guarded_unique,
     violations,
     with_typed_key,
@@ -29,6 +32,8 @@ _KEY_PROPERTY = "playmart.key"
 _LENGTHS_PROPERTY = "playmart.max_lengths"
 # A filter with more ranges than this costs more to plan and evaluate than it saves.
 _MAX_KEY_RANGES = 64
+# Rows made from more input than this are shuffled once more, into files with separate key ranges.
+LARGE_WRITE_BYTES = 256 * 2**20
 
 
 class Warehouse:
@@ -78,6 +83,10 @@ class Warehouse:
             else:
                 self._create(spec)
 
+    def create_view(self, spec: TableSpec, query: str) -> None:
+        """Let ``query`` be read under the name of ``spec``, like a table."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(spec)} AS {query}")
+
     def drop_tables(self, specs: Iterable[TableSpec] = STAR) -> None:
         for spec in specs:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(spec)}")
@@ -111,6 +120,12 @@ class Warehouse:
         table = self.spark.table(self.qualified(spec))
         return table if spec.partitioning is None else table.drop(spec.partitioning.name)
 
+    def read_between(self, spec: TableSpec, first: datetime, last: datetime) -> DataFrame:
+        """A partitioned table's rows from ``first`` to ``last``; other partitions are not even listed."""
+        partitioning, ends = spec.partitioning, [time_literal(first), time_literal(last)]
+        in_partitions = column(partitioning.name).between(*map(partitioning.value, ends))
+        return self._read_where(spec, in_partitions & column(partitioning.source).between(*ends))
+
     def read_near(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """The whole partitions of the table that ``rows`` fall into, and no others.
 
@@ -119,25 +134,46 @@ class Warehouse:
         if not self._has_partitions(spec):
             return self.read(spec)
         touched = {row[0] for row in rows.select(spec.partitioning.value()).distinct().collect()}
-        partition = column(spec.partitioning.name)
-        wanted = partition.isin(sorted(touched - {None}))
-        return self._read_where(spec, wanted | partition.isNull() if None in touched else wanted)
+        return self._read_where(spec, _in_partitions(spec, touched))
+
+    def read_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """In each partition that ``rows`` touch, the stored rows within their range of keys.
+
+        The range is that of the first key column, and reaches the scan, which skips files outside it.
+        """
+        if not self._has_partitions(spec):
+            return self.read(spec)
+        lead, kind = column(spec.key[0]), spec.columns[spec.key[0]]
+        bounds = [F.min(lead).cast("string"), F.max(lead).cast("string")]
+        ranges = rows.groupBy(spec.partitioning.value()).agg(*bounds).collect()
+        touched = _in_partitions(spec, {partition for partition, *_ in ranges})
+        if len(ranges) > _MAX_KEY_RANGES:
+            return self._read_where(spec, touched)
+        within = [
+            f"{quote_name(spec.key[0])} BETWEEN CAST({_literal(low)} AS {kind}) AND CAST({_literal(high)} AS {kind})"
+            for _, low, high in ranges
+            if low is not None
+        ]
+        return self._read_where(spec, touched & F.expr(" OR ".join(within) or "false"))
 
     def new_rows(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """The first of ``rows`` by ``order`` for each non-null key that the table lacks."""
         key = _key_of(spec)
-        stored = self._read_possible_conflicts(spec, rows).select(*map(quote_name, key))
+        stored = self.read_around(spec, rows).select(*map(quote_name, key))
         return keep_first(rows, key, order).join(stored, key, "left_anti")
 
     # Adding rows
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Add every row, binding columns by name, and return how many.
+        """Add every row or none, binding columns by name, and return how many.
 
-        Keys are checked for nulls, and values for type and length. Whether keys are new is not
-        checked: that is the work of :meth:`insert` and :meth:`insert_ignore`.
+        The first null, repeated or stored key fails the write, as does a value of the wrong type or
+        length. :meth:`insert` takes one more pass to list them all.
         """
-        return self._write(spec, guarded(rows, spec))
+        rows = guarded(rows, spec)
+        if spec.key:
+            rows = guarded_new(guarded_unique(rows, spec), spec, self.read_around(spec, rows))
+        return self._write(spec, rows)
 
     def insert(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Add all rows, or none: any violation raises a ``ConstraintError`` that lists them all.
@@ -152,11 +188,22 @@ class Warehouse:
         found, measured = scratch.save_and_measure(found, count=F.count("*"))
         if measured["count"]:
             raise ConstraintError(spec.name, measured["count"], found)
-        return self.append(spec, rows)
-
-    def insert_ignore(self, spec: TableSpec, rows: DataFrame, order: Sequence[str] = ()) -> int:
-        """Add the first row of each new key and return how many. A replay adds nothing."""
-        return self.append(spec, self.new_rows(spec, with_typed_key(rows, spec), order))
+        with scratch:
+            return self._write(spec, guarded(rows, spec))
+
+    def insert_ignore(
+        self,
+        spec: TableSpec,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
+        """Add the first row of each new key and return how many. A replay adds nothing.
+
+        ``complete`` can add costly columns to just the new rows; it must keep each of them once.
+        """
+        new = self.new_rows(spec, with_typed_key(rows, spec), order)
+        return self._write(spec, guarded(complete(new), spec))
 
     # Changing rows
 
@@ -176,12 +223,10 @@ class Warehouse:
             (F.coalesce(new, old) if name in update else F.coalesce(old, new))[name].alias(name)
             for name in values
         ]
-        stored = _packed(self.read_near(spec, rows), key, "_old")
-        joined = stored.join(_packed(guarded_unique(rows, spec), key, "_new"), key, "full")
-        inserted = Observation()
-        joined = joined.observe(inserted, F.count_if(old.isNull()).alias("count"))
-        self.replace_partitions(spec, joined.select(*map(column, key), *merged))
-        return inserted.get["count"]
+        stored = self.read_near(spec, rows)
+        n_before = stored.count()
+        joined = _packed(stored, key, "_old").join(_packed(guarded_unique(rows, spec), key, "_new"), key, "full")
+        return self._overwrite(spec, joined.select(*map(column, key), *merged)) - n_before
 
     def update(self, spec: TableSpec, changes: DataFrame) -> None:
         """Overwrite, in stored rows, the columns that ``changes`` has. No row is added.
@@ -198,21 +243,46 @@ class Warehouse:
         }
         stored = self.read_near(spec, changes)
         joined = stored.join(_packed(guarded_unique(changes, part), key, "_new"), key, "left")
-        self.replace_partitions(spec, joined.withColumns(values))
+        self._overwrite(spec, joined.withColumns(values))
 
-    def replace(
-        self, spec: TableSpec, rows: DataFrame, properties: Mapping[str, str] | None = None
-    ) -> None:
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole contents.
 
         They are written to a second table that then takes over the name, so a failed job leaves
-        the table as it was. ``properties`` become visible together with the rows.
+        the table as it was.
+        """
+        self._swap_in(spec, guarded_unique(guarded(rows, spec), spec))
+
+    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """Store a derived table, new or not, and return it as read back."""
+        self.create_database()
+        self.replace(spec, rows)
+        return self.read(spec)
+
+    def replace_partitions(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the contents of the partitions they fall into; the others are not touched.
+
+        Old files go only when the job commits. A table without partitions is replaced whole.
+        """
+        self._overwrite(spec, guarded_unique(guarded(rows, spec), spec))
+
+    def compact(self, spec: TableSpec) -> None:
+        """Merge the small files that many deliveries leave behind; no row changes.
+
+        The new files cover separate ranges of the key, so later loads can skip most of them.
         """
+        rows = self.read(spec)
+        self._swap_in(spec, _in_key_ranges(rows, spec) if spec.key else rows.hint("rebalance"))
+
+    def _overwrite(self, spec: TableSpec, rows: DataFrame) -> int:
+        return self._swap_in(spec, rows) if spec.partitioning is None else self._write(spec, rows, overwrite=True)
+
+    def _swap_in(self, spec: TableSpec, rows: DataFrame) -> int:
         upcoming, previous = spec.named(f"{spec.name}__next"), _previous(spec)
         self.drop_tables([upcoming])
-        self._create(upcoming, properties)
+        self._create(upcoming)
         try:
-            self._write(upcoming, rows)
+            n_rows = self._write(upcoming, rows)
         except Exception:
             self.drop_tables([upcoming])
             raise
@@ -221,29 +291,10 @@ class Warehouse:
             self._rename(spec, previous)
         self._rename(upcoming, spec)
         self.drop_tables([previous])
+        return n_rows
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Store a derived table, new or not, and return it as read back."""
-        self.create_database()
-        self.replace(spec, guarded(rows, spec))
-        return self.read(spec)
-
-    def replace_partitions(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Make ``rows`` the contents of the partitions they fall into; the others are not touched.
-
-        Old files go only when the job commits. A table without partitions is replaced whole.
-        """
-        if spec.partitioning is None:
-            self.replace(spec, rows)
-        else:
-            self._write(spec, rows, overwrite=True)
-
-    def _create(self, spec: TableSpec, properties: Mapping[str, str] | None = None) -> None:
-        properties = {
-            _KEY_PROPERTY: json.dumps(spec.key),
-            _LENGTHS_PROPERTY: json.dumps(spec.max_lengths),
-            **(properties or {}),
-        }
+    def _create(self, spec: TableSpec) -> None:
+        properties = {_KEY_PROPERTY: json.dumps(spec.key), _LENGTHS_PROPERTY: json.dumps(spec.max_lengths)}
         listed = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
         layout = ""
         if spec.partitioning is not None:
@@ -260,12 +311,17 @@ class Warehouse:
     def _write(self, spec: TableSpec, rows: DataFrame, overwrite: bool = False) -> int:
         rows = rows.select(*map(quote_name, spec.names))
         if (partitioning := spec.partitioning) is not None:
+            if spec.key and _input_bytes(rows) > LARGE_WRITE_BYTES:
+                rows = _in_key_ranges(rows, spec)
             # The writer has to sort by partition anyway; the second column tightens file statistics.
             rows = rows.withColumn(partitioning.name, partitioning.value())
             rows = rows.sortWithinPartitions(partitioning.name, partitioning.source)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("count"))
         rows.write.insertInto(self.qualified(spec), overwrite)
+        if rows.sparkSession is not self.spark:
+            # A micro-batch has a session of its own, and this one would go on with its old file list.
+            self.spark.catalog.refreshTable(self.qualified(spec))
         return written.get["count"]
 
     def _has_partitions(self, spec: TableSpec) -> bool:
@@ -276,22 +332,6 @@ class Warehouse:
     def _read_where(self, spec: TableSpec, condition: Column) -> DataFrame:
         return self.spark.table(self.qualified(spec)).where(condition).drop(spec.partitioning.name)
 
-    def _read_possible_conflicts(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """In each partition that ``rows`` touch, the stored rows within their range of keys."""
-        if not self._has_partitions(spec):
-            return self.read(spec)
-        lead, kind = column(spec.key[0]), spec.columns[spec.key[0]]
-        bounds = [F.min(lead).cast("string"), F.max(lead).cast("string")]
-        ranges = rows.groupBy(spec.partitioning.value()).agg(*bounds).collect()
-        if len(ranges) > _MAX_KEY_RANGES:
-            return self.read_near(spec, rows)
-        within = any_of(
-            column(spec.partitioning.name).eqNullSafe(partition)
-            & lead.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-            for partition, low, high in ranges
-        )
-        return self._read_where(spec, within)
-
     def _describe(self, spec: TableSpec) -> DataFrame:
         table, properties = self.read(spec), self.properties(spec)
         key = json.loads(properties.get(_KEY_PROPERTY, "[]"))
@@ -315,6 +355,24 @@ class Warehouse:
         return table.agg(F.count("*").alias("n_rows")).select(F.inline(described), "n_rows")
 
 
+def _in_partitions(spec: TableSpec, numbers: set[int | None]) -> Column:
+    partition = column(spec.partitioning.name)
+    wanted = partition.isin(sorted(numbers - {None}))
+    return wanted | partition.isNull() if None in numbers else wanted
+
+
+def _in_key_ranges(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    key = list(map(column, spec.key))
+    return rows.repartitionByRange(*key).sortWithinPartitions(*key)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are made from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(i).computeStats().sizeInBytes())) for i in range(leaves.size()))
+    return sum(size for size in sizes if size < 2**63 - 1)
+
+
 def _packed(rows: DataFrame, key: list[str], name: str) -> DataFrame:
     """The key, and all else in one struct: after an outer join, a null struct means no row."""
     values = [column(other) for other in rows.columns if other not in key]

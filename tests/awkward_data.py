@@ -124,8 +124,8 @@ def write_awkward_dataset(folder, seed=0):
             for line_no in range(1, count + 1)
         ][::-1]
 
-    log_paths = ["l/2019-01-01-a.json", "l/2019-01-02 b+%41.json", "l/x/2019-02-30.json", "l/z.json"]
-    song_paths = ["s/A/1.json", "s/A/B/2.json", "s/a.json", "s/b.json.tmp", "s/c.JSON"]
+    log_paths = ["l/2019-01-01-a.json", "l/2019-01-02 b+%41.json", "l/.x/2019-02-30.json", "l/z:%%.json"]
+    song_paths = ["s/A/1.json", "s/A/_B/2.json", "s/_a.json", "s/b.json.tmp", "s/c.JSON"]
     plays = [stored_play() for _ in range(300)]
     tables = {
         "log_events": in_files(log_paths, 200, event),
@@ -164,6 +164,18 @@ def write_awkward_dataset(folder, seed=0):
         ],
         "pages": [{"page_id": number, "html": text} for number, text in enumerate(NAMES + PLACES)],
     }
+    tables["artist_pages"] = tables["pages"]
+    trees = [pick(["log"] * 4 + ["song", "other"]) for _ in range(250)]
+    tables["stored_quarantine"] = [
+        {"quarantine_id": -n, "tree": tree, "file_path": pick("ab"), "line_no": pick(range(20)), "body": "{"}
+        for n, tree in enumerate(trees)
+    ]
+
+    def repair(n):
+        mended = json_line(record(), SONG_SCHEMA) if trees[n] == "song" else json_line(event(), LOG_SCHEMA)
+        return {"quarantine_id": pick([-n] * 20 + [7, None]), **pick([mended] * 20 + [{}, {"body": "{}"}])}
+
+    tables["line_repairs"] = [{"repair_id": n, **repair(pick(range(250)))} for n in range(500)]
     for name, rows in tables.items():
         _write(folder, name, rows)
 

@@ -27,20 +27,32 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the datasets sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+class DatasetFolders(dict):
+    def __missing__(self, name):
+        return str(sample_root() / name)
+
+
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the datasets sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    """The folder that holds the sample datasets. Without one, the tests that need it are skipped."""
+    return sample_root()
 
 
 @pytest.fixture(scope="session")
-def dataset_folders(data_root, tmp_path_factory):
+def dataset_folders(tmp_path_factory):
     """The sample datasets, and two that the tests write for themselves, by name."""
-    folders = {name: data_root / name for name in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = DatasetFolders()
     for name, write in {"awkward": write_awkward_dataset, "empty": write_empty_dataset}.items():
-        folders[name] = tmp_path_factory.mktemp(name)
-        write(folders[name])
-    return {name: str(folder) for name, folder in folders.items()}
+        folder = tmp_path_factory.mktemp(name)
+        write(folder)
+        folders[name] = str(folder)
+    return folders
 
 
 @pytest.fixture

@@ -10,6 +10,8 @@ from playmart.jobs.dataset import SCHEMAS
 
 NEW_YEAR = datetime(2019, 1, 1)
 NEW_YEAR_MILLIS = 1_546_300_800_000
+# File names that Spark's own sources would pass over or fail on.
+ODD_NAMES = ["_b.json", "_late/c.json", ".d/e/.json", "100%%done.json", "%%part1-a.json", "12:00/[a]:b.json"]
 
 
 def at(**offset):

@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 
 from playmart import cli
 from playmart.operators.rows import MissingColumnError
-from playmart.plans import loads, maintenance, star
+from playmart.plans import loads, maintenance, relational, repairs, star
 from playmart.plans.events import coerce_types
 from playmart.reports import charts
 from playmart.schemas import LOG_SCHEMA
+from playmart.sources.jdbc import embedded_database
 from playmart.warehouse.specs import (
     ARTISTS,
     QUARANTINE,
@@ -21,6 +22,7 @@ from playmart.warehouse.specs import (
     STAR,
     TIME,
     TableSpec,
+    refused_files,
 )
 from playmart.warehouse.store import Warehouse
 from tests.support import at, play, rows_of, table, write_files
@@ -134,13 +136,13 @@ def test_a_load_that_fails_on_any_table_can_be_run_again(warehouse, records, eve
         loads.load_catalog(warehouse, records)
         loads.load_events(warehouse, events)
 
-    def append_or_fail(spec, rows):
+    def write_or_fail(spec, rows):
         if spec == lost:
             raise ConnectionError
-        return Warehouse.append(warehouse, spec, rows)
+        return Warehouse._write(warehouse, spec, rows)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(warehouse, "append", append_or_fail)
+        patch.setattr(warehouse, "_write", write_or_fail)
         load()
     load()
     songs = star.dim_songs(records)
@@ -176,6 +178,62 @@ def test_load_json_refuses_a_field_that_the_schema_lacks(warehouse, roots):
         loads.load_json(warehouse, target, roots[1], LOG_SCHEMA, {"useragent": "agent"})
 
 
+def test_load_json_sets_bad_lines_aside_or_stops_at_them(warehouse, roots):
+    target = TableSpec("moments", {"ts": "bigint"})
+    with pytest.raises(PySparkException, match="b/b.json"):
+        loads.load_json(warehouse, target, roots[1], LOG_SCHEMA, {"ts": "ts"}, strict=True)
+    assert warehouse.read(target).count() == 0
+    report = loads.load_json(warehouse, target, roots[1], LOG_SCHEMA, {"ts": "ts"})
+    assert report.rows_added == {"moments": 9, "quarantine": 1}
+    assert rows_of(warehouse.read(QUARANTINE), "tree", "body") == [("moments", '{"cut')]
+
+
+def test_deliveries_with_equal_paths_each_keep_their_bad_lines(warehouse, tmp_path):
+    def load(n):
+        logs = write_files(tmp_path / f"logs{n}", {"x.json": f"cut {n}\n" + json_lines([play(n, "")])})
+        added = loads.run_etl(warehouse, write_files(tmp_path / "songs", {}), logs).rows_added
+        return added["quarantine"], added["rejects"]
+
+    assert [load(n) for n in (1, 2, 1)] == [(1, 1), (1, 1), (0, 0)]
+
+
+def test_a_repaired_line_is_loaded_once_and_leaves_the_quarantine(spark, warehouse, roots, monkeypatch):
+    loads.run_etl(warehouse, *roots)
+    line_id, mended = warehouse.read(QUARANTINE).first().quarantine_id, json_lines([play(9, "7", **ALPHA)])
+    offered = spark.createDataFrame(
+        [(1, line_id, "{"), (2, line_id, mended)], "repair_id bigint, quarantine_id bigint, body string"
+    )
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(warehouse, "replace", None)
+        repairs.reload_quarantine(warehouse, offered)
+    assert warehouse.read(QUARANTINE).count() == 1
+    assert rows_of(repairs.reload_quarantine(warehouse, offered), "repair_id", "outcome") == [(2, "released")]
+    assert rows_of(warehouse.read(SONGPLAYS).where("user_id = 7"), "song_id") == [("SO1",)]
+    before = contents(warehouse, [*STAR, REJECTS, QUARANTINE])
+    assert repairs.reload_quarantine(warehouse, offered).count() == 0
+    assert contents(warehouse, [*STAR, REJECTS, QUARANTINE]) == before
+
+
+def test_a_relational_load_reports_its_rows_and_a_second_adds_none(spark, records, events):
+    with embedded_database(spark) as database:
+        for spec in STAR:
+            database.publish(spec, spark.createDataFrame([], spec.ddl))
+        added = {"songs": 4, "artists": 3, "time": 7, "users": 2, "songplays": 6}
+        assert relational.load_database(database, records, events) == added
+        assert not any(relational.load_database(database, records, events).values())
+        assert database.tables() == set(added)
+
+
+def test_a_bulk_load_stores_why_it_refused_each_file(warehouse, tmp_path):
+    target = TableSpec("pairs", {"a": "int", "b": "string"}, key=("a",))
+    root = write_files(tmp_path, {"fine": "a|b\n1|x", "open": 'a|b\n2|"x', "typed": "a|b\n3|x\nx|x\n4"})
+    assert loads.load_staged_files(warehouse, target, root).rows_added == 1
+    assert rows_of(warehouse.read(refused_files(target))) == [
+        ("open", "unclosed_quote", 1),
+        ("typed", "wrong_type: a", 2),
+    ]
+
+
 @pytest.mark.parametrize("name, value", [("userid", "x"), ("ts", 2**62), ("registration", 1e300)])
 def test_strict_coercion_names_the_value_that_fails(spark, events, name, value):
     assert coerce_types(events, strict=True).count() == events.count()

@@ -8,8 +8,9 @@ from playmart.jobs import cleaning, reporting
 from playmart.jobs.dataset import Dataset
 from playmart.operators.rows import sanitize_table
 from playmart.plans import star
+from playmart.reports import charts
 from playmart.schemas import ORIGIN
-from playmart.warehouse.specs import SONGPLAYS, SONGS
+from playmart.warehouse.specs import SONGPLAYS, SONGS, STAR
 from tests.support import final_plan
 
 # The JVM interprets methods with more bytecode than this instead of compiling them.
@@ -37,6 +38,12 @@ def test_top_songs_reads_three_columns_of_one_year(spark, data):
     assert "TakeOrderedAndProject" in plan and "Broadcast" not in plan
 
 
+def test_top_songs_opens_only_the_years_partitions_of_a_warehouse(spark, data):
+    chart = charts.top_songs_of_warehouse(data.sandbox(*STAR), 2019)
+    pruned = re.findall(r"PartitionFilters: \[[^]]*>= 201901[^]]*<= 201912", final_plan(chart))
+    assert len(pruned) == 2 and chart.collect() == reporting.top_songs(spark, data.folder).collect()
+
+
 def test_the_raw_report_reads_the_log_once_and_without_its_long_text(spark, data):
     [(columns, pushed)] = scans(final_plan(reporting.raw_to_top_songs(spark, data.folder)), "log_events")
     assert columns == {*ORIGIN, "page", "ts", "userid", "song", "length"}

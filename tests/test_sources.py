@@ -1,6 +1,10 @@
 """Files and databases. The damaged lines and records in here are made up for the tests."""
 
+import csv
+import gzip
+import io
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -9,16 +13,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.jobs import exchange
 from playmart.quality.deliveries import schema_drift
 from playmart.schemas import LOG_SCHEMA
 from playmart.scratch import Scratch
 from playmart.sources import monthly, pipe_csv
 from playmart.sources.archive import restore_tree
-from playmart.sources.files import count_records, number_lines, read_lines
+from playmart.sources.files import count_records, list_tree, number_lines, read_lines
 from playmart.sources.jdbc import embedded_database
 from playmart.sources.json_lines import JSON_FILES, read_json_tree, stage_delivery, transform_tree
 from playmart.warehouse.specs import ARTISTS, SONGPLAYS, TableSpec
-from tests.support import at, in_order, rows_of, table, write_files
+from tests.support import ODD_NAMES, at, in_order, rows_of, table, write_files
 
 GOOD_LINES = {
     '{"ts": 1, "length": 2, "userId": 39}': (1, 2.0, "39"),
@@ -27,6 +32,8 @@ GOOD_LINES = {
     '{"ts": "first", "ts": 3, "userId": true}': (3, None, "true"),
     '{"ts": 9223372036854775807, "userId": [1,{"a":2}]}': (2**63 - 1, None, '[1,{"a":2}]'),
     '{"_corrupt_record": "x", "ts": 4}': (4, None, None),
+    '{"userId": 1.50}': (None, None, "1.5"),
+    '{"userId": 1e3}': (None, None, "1000.0"),
     "{}": (None, None, None),
 }
 NOT_OBJECTS = (
@@ -54,7 +61,7 @@ AWKWARD_TEXTS = [" pad ", 'a "b"', '"', "a|b", "a\nb", "a\r\nb", "a\r", "\\", '\
 def test_every_line_is_blank_good_or_bad(spark, tmp_path):
     lines = ["", " \t\r", *GOOD_LINES, *NOT_OBJECTS, *WRONG_TYPES]
     root = write_files(tmp_path, {"a.json": "\n".join(lines)})
-    delivery = stage_delivery(read_lines(spark, root, JSON_FILES), LOG_SCHEMA, Scratch(spark))
+    delivery = stage_delivery(list_tree(root, JSON_FILES, Scratch(spark)), LOG_SCHEMA, Scratch(spark))
     good = {lines[r.line_no - 1]: (r.ts, r.length, r.userid) for r in delivery.records.collect()}
     assert good == GOOD_LINES
     assert rows_of(delivery.bad_lines, "line_no", "body", "reason", "bad_field") == sorted(
@@ -67,13 +74,39 @@ def test_only_json_files_are_found_at_any_depth(spark, tmp_path):
     found = {"a.json": "{}\n\nbad", "x=1/b +%41é/c.json": "{}", "d.json/e.json": " \n"}
     ignored = dict.fromkeys(["f.JSON", "g.json.tmp", "d.json/h.txt"], "{}")
     root = write_files(tmp_path / "a root", found | ignored)
-    assert rows_of(count_records(read_lines(spark, root + "/", JSON_FILES))) == [
+    assert rows_of(count_records(list_tree(root + "/", JSON_FILES, Scratch(spark)))) == [
         ("a.json", 2, 3),
         ("d.json/e.json", 0, 3),
         ("x=1/b +%41é/c.json", 1, 3),
     ]
 
 
+@pytest.mark.parametrize("folders_per_task", [1, 1000])
+def test_no_name_hides_a_file(spark, tmp_path, folders_per_task):
+    root = write_files(tmp_path, dict.fromkeys(ODD_NAMES, "{}") | {"empty.json": ""})
+    (tmp_path / "circle").symlink_to(tmp_path)
+    found = count_records(list_tree(f"file://{root}", JSON_FILES, Scratch(spark), folders_per_task))
+    n_files = len(ODD_NAMES) + 1
+    assert rows_of(found) == sorted([("empty.json", 0, n_files), *((name, 1, n_files) for name in ODD_NAMES)])
+    assert rows_of(read_json_tree(spark, f"{root}/_b.json", LOG_SCHEMA), "file_path") == [("_b.json",)]
+
+
+def test_what_cannot_be_opened_is_named(spark, tmp_path):
+    (tmp_path / "broken.json").symlink_to(tmp_path / "gone")
+    with pytest.raises(PySparkException, match="Cannot read .*broken.json"):
+        read_json_tree(spark, str(tmp_path), LOG_SCHEMA).count()
+    with pytest.raises(PySparkException, match="No such file.*gone"):
+        read_json_tree(spark, str(tmp_path / "gone"), LOG_SCHEMA)
+
+
+def test_a_line_with_a_byte_order_mark_is_quarantined_and_not_scanned(spark, tmp_path):
+    lines = [{"file_path": "a.json", "body": body} for body in ('\ufeff{"ts": 1}', '{"ts": 2}')]
+    for name, rows in {"log_lines": lines, "song_lines": []}.items():
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows_of(exchange.scan_log_json(spark, str(tmp_path)), "ts") == [(2,)]
+    assert rows_of(exchange.quarantine_bad_lines(spark, str(tmp_path)), "line_no") == [(1,)]
+
+
 def test_strict_reading_names_the_file_with_the_bad_line(spark, tmp_path):
     root = write_files(tmp_path, {"good.json": "{}\n\n"})
     assert read_json_tree(spark, root, LOG_SCHEMA, strict=True).count() == 1
@@ -93,16 +126,20 @@ def test_line_numbers_survive_split_files(spark, tmp_path, configure, max_broadc
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     sizes = {"big.json": 3000, "small.json": 3, "tiny.json": 1}
     files = {name: "".join(f"{n}\n" for n in range(1, size + 1)) for name, size in sizes.items()}
-    lines = read_lines(spark, write_files(tmp_path, files), JSON_FILES)
+    listing = list_tree(write_files(tmp_path, files), JSON_FILES, Scratch(spark))
+    lines = listing.lines()
     assert lines.select("split").distinct().count() > 5
-    numbered, n_files = number_lines(lines, Scratch(spark), max_broadcast_bytes)
-    assert n_files == 3
+    numbered = number_lines(lines, Scratch(spark), max_broadcast_bytes)
+    assert listing.n_files == 3
     assert numbered.where("body = line_no").count() == sum(sizes.values())
 
 
 def test_an_identity_transform_returns_the_records(spark, tmp_path):
     root = write_files(tmp_path / "in", {"a.json": '{"ts": 1}\n{"ts": 1}', "b/c.json": "bad"})
-    assert transform_tree(spark, root, LOG_SCHEMA, lambda rows: rows, str(tmp_path / "out")) == 2
+    with pytest.raises(PySparkException, match="b/c.json"):
+        transform_tree(spark, root, LOG_SCHEMA, lambda rows: rows, str(tmp_path / "out"), strict=True)
+    report = transform_tree(spark, root, LOG_SCHEMA, lambda rows: rows, str(tmp_path / "out"))
+    assert report.n_files == 2 and rows_of(report.bad_lines, "file_path", "body") == [("b/c.json", "bad")]
     written = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(written) == rows_of(read_json_tree(spark, root, LOG_SCHEMA))
 
@@ -130,18 +167,19 @@ def test_restoring_an_archive_twice_gives_the_same_files(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
     archive = spark.range(1, 121).selectExpr("'_a.json' AS file_path", "id AS line_no", "string(id) AS body")
-    restore_tree(archive, str(tmp_path), lines_per_part=10)
+    tree = restore_tree(archive, str(tmp_path), lines_per_part=10)
     assert len(list(tmp_path.iterdir())) == 12
-    lines, n_files = number_lines(read_lines(spark, str(tmp_path), JSON_FILES), Scratch(spark))
-    assert n_files == 1 and rows_of(lines, *archive.columns) == rows_of(archive)
+    listing = list_tree(tree, JSON_FILES, Scratch(spark))
+    lines = number_lines(listing.lines(), Scratch(spark))
+    assert listing.n_files == 1 and rows_of(lines, *archive.columns) == rows_of(archive)
 
 
 def test_any_archived_path_stays_in_its_folder_and_is_read_back(spark, tmp_path):
     paths = ["../out", "/absolute", "_tmp/.hidden", "a//b/", "12:00", "50%", "%%5F", "[x]*?#", "é \n\\"]
     archive = spark.createDataFrame([(path, "x") for path in paths], "file_path string, body string")
-    restore_tree(archive, str(tmp_path / "root"))
+    tree = restore_tree(archive, str(tmp_path / "root"))
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
-    lines = read_lines(spark, str(tmp_path / "root"), "*")
+    lines = read_lines(spark, tree, "*")
     assert sorted(line.file_path for line in lines.collect()) == sorted(paths)
 
 
@@ -156,14 +194,14 @@ def test_an_export_damages_no_value(spark, tmp_path):
     assert rows_of(staged.rows, *NOTES.names) == in_order([*rows, (None, 0, None)])
 
 
-@pytest.mark.parametrize("max_whole_file_bytes", [0, 40, 10**6])
-def test_staged_files_load_wholly_or_not_at_all(spark, tmp_path, configure, max_whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "1"})
+@pytest.mark.parametrize("split_bytes", ["7", "64", "1m"])
+def test_staged_files_load_wholly_or_not_at_all(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     good = '\n\r\n"any\nheader"\r\n2019-01-01 00:00:00.5|+1|"a|""b""\n\n""\r\nc"\r\n\n""|"-2"|""\n|| NULL'
+    good += '\n||The "Big" Apple\n||"a"b'
     bad = {
         "unclosed_quote": ['||"open', '||"a"\n||"b\n||c'],
-        "stray_quote": ['||a"b"', '||"a"b', '||a|"b"c'],
-        "field_count": ["|", "|||", " "],
+        "field_count": ["|", "|||", " ", '||a|"b"c'],
         "wrong_type: n": ["|1.0|", "| 1|", "|9223372036854775808|", "|١|"],
         "wrong_type: at": ["2019-02-30 00:00:00||", "2019-01-01T00:00:00||", "2019-01-01||"]
         + ["2019-01-01 24:00:00||", "2019-01-01 00:00:00.1234567||", "0000-01-01 00:00:00||"],
@@ -171,20 +209,27 @@ def test_staged_files_load_wholly_or_not_at_all(spark, tmp_path, configure, max_
     refusals = {f"{n}.csv": case for n, case in enumerate((r, t) for r in bad for t in bad[r])}
     files = {name: f"header\n|7|fine\n{text}\n" for name, (_, text) in refusals.items()}
     root = write_files(tmp_path, {**files, "good.csv": good, "empty.csv": "", "header.csv": "a|b"})
-    staged = pipe_csv.read_staged(root, NOTES, Scratch(spark), "*.csv", max_whole_file_bytes)
+    staged = pipe_csv.read_staged(root, NOTES, Scratch(spark), "*.csv")
     assert staged.rows.orderBy("position").select(*NOTES.names).collect() == [
         (at(milliseconds=500), 1, 'a|"b"\n\n"\r\nc'),
         (None, -2, None),
         (None, None, " NULL"),
+        (None, None, 'The "Big" Apple'),
+        (None, None, '"a"b'),
     ]
     assert rows_of(staged.refused) == sorted((name, why, 1) for name, (why, _) in refusals.items())
 
 
-def test_a_runaway_quote_in_a_large_file_is_not_collected(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(pipe_csv, "MAX_RECORD_BYTES", 100)
-    root = write_files(tmp_path, {"a.csv": 'header\n||"open\n' + "|1|x\n" * 50 + '||closed"\n'})
-    staged = pipe_csv.read_staged(root, NOTES, Scratch(spark), max_whole_file_bytes=0)
-    assert rows_of(staged.refused) == [("a.csv", "unclosed_quote", 1)]
+@pytest.mark.parametrize("split_bytes", ["101", "1m"])
+def test_records_of_any_length_are_cut_alike_plain_or_gzipped(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    chance, text = random.Random(0), io.StringIO()
+    rows = [(n, "".join(chance.choices(AWKWARD_TEXTS, k=chance.choice([1, 5, 400])))) for n in range(60)]
+    csv.writer(text, delimiter="|").writerows([["\ufeffheader"], *(("", *row) for row in rows)])
+    root = write_files(tmp_path, {"_plain.csv": text.getvalue(), "misnamed.gz": text.getvalue()})
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.getvalue().encode()))
+    staged = pipe_csv.read_staged(root, NOTES, Scratch(spark))
+    assert staged.rows.orderBy("file_path", "position").select("n", "text").collect() == rows * 3
 
 
 def test_publishing_a_month_again_leaves_the_other_files_alone(spark, tmp_path):
@@ -223,3 +268,29 @@ def test_a_database_enforces_the_key_and_derby_has_no_nan(spark):
         assert database.read(ARTISTS).first().latitude is None
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             database.publish(ARTISTS, artists.union(artists).coalesce(1))
+        assert database.read(ARTISTS).count() == 1 and database.tables() == {"artists"}
+
+
+def test_a_database_gets_only_the_keys_that_it_lacks(spark, monkeypatch):
+    def plays(*rows):
+        fields = ["start_time", "user_id", "song_id"]
+        return table(spark, "stored_plays", [dict(zip(fields, row)) for row in rows])
+
+    stored = [(at(), 1, "old"), (datetime(2019, 3, 10, 2, 30), 1, None)]
+    delivery = plays(*[(*row[:2], "changed") for row in stored], (at(), 2, "b"), (at(), 2, "a"), (None, 3, "c"))
+    with embedded_database(spark) as database:
+        database.publish(SONGPLAYS, plays())
+        assert database.insert_new(SONGPLAYS, plays(*stored)) == 2
+        with pytest.raises(PySparkException, match="too_long"):
+            database.insert_new(SONGPLAYS, delivery.union(plays((at(), 4, "x" * 65))))
+        send = type(database)._send
+
+        def send_twice_the_first_time(self, spec, rows):
+            monkeypatch.undo()
+            send(self, spec, rows)
+            send(self, spec, rows)
+
+        monkeypatch.setattr(type(database), "_send", send_twice_the_first_time)
+        assert [database.insert_new(SONGPLAYS, delivery) for _ in range(2)] == [1, 0]
+        assert rows_of(database.read(SONGPLAYS)) == rows_of(plays(*stored, (at(), 2, "a")))
+        assert database.tables() == {"songplays"}

@@ -2,6 +2,9 @@
 
 import json
 import os
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +16,10 @@ from playmart.streaming.loads import follow_tree
 from playmart.streaming.runner import Schedule, cut_into_deliveries
 from playmart.warehouse.specs import QUARANTINE, SONGPLAYS, SONGS, TIME, USERS
 from playmart.warehouse.store import Warehouse
-from tests.support import NEW_YEAR_MILLIS, at, play, rows_of, table, write_files
+from tests.support import NEW_YEAR_MILLIS, ODD_NAMES, at, play, rows_of, table, write_files
 
 MINUTE = 60_000
+DAY = 24 * 60 * MINUTE
 
 
 class Feed:
@@ -88,6 +92,57 @@ def test_a_file_that_lands_with_an_old_date_is_still_loaded(warehouse, tmp_path,
     assert warehouse.read(SONGS).count() == 2
 
 
+def test_files_of_any_name_are_loaded_as_they_land_and_only_once(warehouse, tmp_path, schedule):
+    root = write_files(tmp_path / "songs", {"first.json": '{"song_id": "first"}'})
+    follow_tree(warehouse, "song", root, schedule).awaitTermination()
+    landed = {name: json.dumps({"song_id": name}) for name in ODD_NAMES}
+    write_files(tmp_path / "songs", landed | {"empty.json": "", "first.json": '{"song_id": "changed"}'})
+    follow_tree(warehouse, "song", root, schedule).awaitTermination()
+    assert {row.song_id for row in warehouse.read(SONGS).collect()} == {"first", *ODD_NAMES}
+
+
+@pytest.mark.parametrize("view", ["current_levels", "hourly_plays", "stretches", "play_matches"])
+def test_a_small_delivery_neither_reads_nor_rewrites_history(spark, warehouse, events, tmp_path, schedule, view):
+    records = Feed(spark, tmp_path, "song_records")
+    start = {
+        "current_levels": partial(levels.follow_levels, warehouse, events.stream, schedule),
+        "hourly_plays": partial(counts.follow_hourly_plays, warehouse, events.stream, schedule),
+        "stretches": partial(stretches.follow_stretches, warehouse, events.stream, schedule),
+        "play_matches": partial(matches.follow_matches, warehouse, events.stream, records.stream, schedule),
+    }[view]
+
+    def deliver(days):
+        events.land(*[play(day * DAY, str(day), level="free", song="T", length=1.0, line_no=day) for day in days])
+        records.land({"song_id": f"S{len(days)}", "title": "T", "duration": 1.0})
+        start().awaitTermination()
+
+    deliver(range(1, 58, 3))
+    history = {path: path.read_bytes() for path in Path(urlparse(warehouse.location).path).rglob("*.parquet")}
+    # The old files are spoilt on purpose for the next delivery, so that opening one would fail it.
+    for path in history:
+        path.write_bytes(b"spoilt")
+    deliver([70])
+    for path, content in history.items():
+        assert path.read_bytes() == b"spoilt"
+        path.write_bytes(content)
+    assert history and len(spark.table(f"{warehouse.database}.{view}").collect()) == 20
+
+
+def test_superseded_levels_are_compacted_away(warehouse, events, schedule):
+    for millis, level in enumerate(["free", "free", "paid"]):
+        events.land(play(millis, "1", level=level))
+        levels.follow_levels(warehouse, events.stream, schedule, compact_every=3).awaitTermination()
+        assert rows_of(warehouse.read(levels.CURRENT_LEVELS), "level", "as_of") == [(level, at(milliseconds=millis))]
+    assert warehouse.read(levels.LEVEL_CHANGES).count() == 1
+
+
+def test_a_late_play_joins_stretches_across_several_midnights(warehouse, events, schedule):
+    for steps in (set(range(150)) - {48}, [48]):
+        events.land(*[play(step * 30 * MINUTE, "1") for step in steps])
+        stretches.follow_stretches(warehouse, events.stream, schedule).awaitTermination()
+    assert rows_of(warehouse.read(stretches.STRETCHES)) == [(1, at(), at(minutes=149 * 30), 150)]
+
+
 def test_a_late_event_never_undoes_a_newer_level(warehouse, events, tmp_path):
     running = levels.follow_levels(warehouse, events.stream, Schedule(str(tmp_path / "c"), "0 seconds"))
     try:
@@ -154,7 +209,7 @@ def test_a_stored_match_improves_when_a_better_record_lands(spark, warehouse, ev
 
     def matched_after(*song_ids):
         records.land(*[{"song_id": song_id, "title": "T", "duration": 1.0} for song_id in song_ids])
-        matches.follow_matches(warehouse, events.stream, records.stream, schedule).awaitTermination()
+        matches.follow_matches(warehouse, events.stream, records.stream, schedule, 3).awaitTermination()
         return [row[1] for row in rows_of(warehouse.read(matches.PLAY_MATCHES), "line_no", "song_id")]
 
     events.land(play(0, "1", song="T", length=1.0), play(0, "1", song="T", length=2.0))

@@ -1,6 +1,7 @@
 """Table definitions, constraints and the ways to write."""
 
 from dataclasses import replace
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,9 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart.jobs import tables
+from playmart.operators.graphs import connected_components, pagerank
 from playmart.operators.rows import MissingColumnError
 from playmart.plans import maintenance
 from playmart.scratch import Scratch, shared_root
+from playmart.warehouse import store
 from playmart.warehouse.constraints import ConstraintError
 from playmart.warehouse.specs import STAR, ByMonth, TableSpec
 from playmart.warehouse.store import Warehouse
@@ -130,6 +133,41 @@ def test_a_batch_that_lacks_a_column_is_refused(warehouse, items, write):
         getattr(warehouse, write)(ITEMS, items((2, "a", None)).drop("note"))
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        Warehouse.append,
+        Warehouse.publish,
+        Warehouse.replace,
+        Warehouse.replace_partitions,
+        maintenance.truncate_and_reload,
+    ],
+)
+def test_no_write_stores_a_key_twice(warehouse, items, write):
+    with pytest.raises(PySparkException, match="repeated_key"):
+        write(warehouse, ITEMS, items((2, "a", None), (3, "b", None), (2, "c", None)))
+    assert rows_of(warehouse.read(ITEMS)) == [(1, "one", None)]
+
+
+def test_an_append_refuses_a_stored_key(warehouse, items, ticks):
+    for spec, rows in [(ITEMS, items((2, "a", None), (1, "b", None))), (TICKS, ticks((39, 0), (40, 0)))]:
+        before = rows_of(warehouse.read(spec))
+        with pytest.raises(PySparkException, match="stored_key"):
+            warehouse.append(spec, rows)
+        assert rows_of(warehouse.read(spec)) == before
+
+
+def test_a_large_load_writes_files_with_separate_key_ranges(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(store, "LARGE_WRITE_BYTES", 1000)
+    warehouse.create_tables([TICKS])
+    rows = spark.range(5000).selectExpr("TIMESTAMP_NTZ '2019-01-01' + id * INTERVAL 10 MINUTES AS at", "0 AS n")
+    assert warehouse.insert_ignore(TICKS, rows) == 5000
+    files = warehouse.read(TICKS).select("at", F.input_file_name().alias("file")).groupBy("file")
+    spans = rows_of(files.agg(F.min("at"), F.max("at")).drop("file"))
+    assert len(spans) >= 8 and all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_upsert_overwrites_only_the_named_columns_even_with_null(warehouse, items):
     assert warehouse.upsert(ITEMS, items((1, None, "x"), (2, "two", "y")), update=["name"]) == 1
     assert rows_of(warehouse.read(ITEMS)) == [(1, None, None), (2, "two", "y")]
@@ -215,7 +253,7 @@ def test_compacting_keeps_the_rows_in_fewer_files(warehouse, ticks, spec):
     for day in (1, 2, 3):
         warehouse.append(spec, ticks((day, day)))
     before = rows_of(warehouse.read(spec))
-    maintenance.compact(warehouse, spec)
+    warehouse.compact(spec)
     assert rows_of(warehouse.read(spec)) == before
     assert len(warehouse.read(spec).inputFiles()) == 2
 
@@ -229,6 +267,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert neighbour.count() == 1
 
 
+def test_graph_iterations_leave_only_what_their_result_reads(spark):
+    def saved_tables():
+        return set(Path(urlparse(shared_root(spark)).path).glob("playmart-*/rows-*"))
+
+    chain = spark.range(40).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    before = saved_tables()
+    results = [connected_components(chain), pagerank(chain, iterations=11)]
+    assert len(saved_tables() - before) == 3 and [rows.count() for rows in results] == [41, 41]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
