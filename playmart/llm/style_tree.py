@@ -50,7 +50,7 @@ _PRESENTATION_WEIGHT = 0.25
 # A block belongs to the template if it stands in this share of a node's pages, and in this many.
 _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.9, 5
 
-_OUTLINE = "version bigint, nodes array<struct<node: bigint, style: int, blocks: array<struct<feature: int, size: int>>>>"
+_OUTLINE = "version bigint, nodes array<struct<node bigint, style int, blocks array<struct<feature int, size int>>>>"
 
 
 class _SiteNode(NamedTuple):
@@ -90,7 +90,8 @@ def main_texts(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
             yield rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     schema = pages.select("page_id", "url", F.col("html").alias("text")).schema
-    informed = pages.join(per_page, "page", "left").drop("page")
+    # These lists grow with the pages, but their files are so small that Spark would broadcast them.
+    informed = pages.join(per_page.hint("shuffle_hash"), "page", "left").drop("page")
     return informed.mapInArrow(extracted, schema).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
