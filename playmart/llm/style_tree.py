@@ -281,12 +281,14 @@ def _path_to_root(nodes: list[Node], number: int) -> list[int]:
 def _article_root(nodes: list[Node], kept: list[bool], spine: list[int]) -> int:
     """The branch that is the article: the smallest with both core and title, or the article around that.
 
-    A branch with siblings of its own kind is only a section. Without a title, only a declared
-    article limits the page.
+    A branch with siblings of its own kind is only a section. Without a title, the last heading up to
+    the core stands in for it, or else the core itself.
     """
-    titles = _branch_totals(nodes, [node.has_title and keep for node, keep in zip(nodes, kept)])
-    if not titles[0]:
-        return next((number for number in spine if _is_declared_main(nodes[number])), 0)
+    is_title = [node.has_title and keep for node, keep in zip(nodes, kept)]
+    if not any(is_title):
+        headed = (n for n in range(spine[0], -1, -1) if kept[n] and not {"h2", "h3"}.isdisjoint(nodes[n].layout))
+        is_title[next(headed, spine[0])] = True
+    titles = _branch_totals(nodes, is_title)
     titled = [number for number in spine if titles[number]]
     kinds = Counter((node.parent, _kind(node)) for node, n_kept in zip(nodes, _branch_totals(nodes, kept)) if n_kept)
     articles = [number for number in titled if nodes[number].tag == "article"]

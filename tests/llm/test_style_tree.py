@@ -23,6 +23,8 @@ LAYOUTS = {
     "<form><label>{own}</label></form></div>",
     "meaningless": "<div class=q1>{fixed}</div><div class=zx><h2>{title}</h2><p>{one}</p><p class=k>{fixed}</p>"
     "<p>{two}</p></div><div class=w>{few}</div><div class=v><a href=x>{own}</a></div><div>{fixed} 20{n}</div>",
+    "flat": "<h1>{title}</h1><div class=m>{few}</div><div class=t><p>{one}<p>{two}</div><div class=n>{fixed}</div>",
+    "untitled": "<div class=r>{own}</div><div class=s>{title}<br>{one}<br>{two}</div><div class=u>{own}</div>",
     "table": "<table><tr><td>{fixed}<tr><td><a href=1>{few}</a><td><h1>{title}</h1>{one}<br><br>{two}"
     "<tr><td>{fixed}</table>",
     "in_a_form": "<form><div>{fixed}</div><div><h1>{title}</h1><div>{one}</div><div>{two}</div></div></form>",
