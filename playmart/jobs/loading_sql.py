@@ -108,9 +108,9 @@ WITH repaired AS (
          FROM first_plays JOIN new_plays USING (start_time, user_id)
          ANTI JOIN stored_plays USING (start_time, user_id))),
     released AS (
-        SELECT line_no, 'released' AS verdict FROM song_parsed
+        SELECT line_no, 'released' AS fate FROM song_parsed
         UNION ALL SELECT line_no, 'released' FROM log_parsed)
-SELECT quarantine_id, repair_id, coalesce(verdict, if(repair_id IS NULL, 'waiting', 'still_bad')) AS outcome,
+SELECT quarantine_id, repair_id, coalesce(fate, if(repair_id IS NULL, 'waiting', 'still_bad')) AS outcome,
     count(a.line_no)::INT AS n_added, max(song_id) AS song_id, max(artist_id) AS artist_id,
     max(start_time) AS start_time, max(user_id) AS user_id
 FROM repaired r LEFT JOIN released USING (line_no) LEFT JOIN added a ON a.line_no = r.line_no

@@ -96,12 +96,12 @@ def _records(files: Listing) -> DataFrame:
         "in_quotes": or_zero(F.sum("n_quotes").over(earlier)) % 2 == 1,
         "after_header": F.count_if("has_text").over(earlier) > 0,
     }
-    surveyed = files.read(splits, _survey, columns).withColumns(states)
-    records = files.read(surveyed, _cut, "position bigint, text binary")
+    counted = files.read(splits, _count_quotes, columns).withColumns(states)
+    records = files.read(counted, _cut, "position bigint, text binary")
     return records.withColumn("text", F.col("text").cast("string"))
 
 
-def _survey(split: Split) -> Iterator[Mapping]:
+def _count_quotes(split: Split) -> Iterator[Mapping]:
     n_quotes, has_text = 0, False
     for lines in split.lines(split.fields["start"], split.fields["stop"]):
         n_quotes += b"".join(lines).count(b'"')

@@ -17,7 +17,7 @@ def follow_tree(
 ) -> StreamingQuery:
     """Keep the warehouse current from the ``song`` or ``log`` files that land under ``root``.
 
-    Spark's file stream hides some names, and keeps every path in the driver. So each micro-batch
+    Spark's file stream hides some names, and keeps every path in one process. So each micro-batch
     lists the tree with tasks, loads the files that the checkpoint does not name yet, and then adds
     them to it. A failure in between repeats a load, which adds nothing twice.
 
