@@ -58,7 +58,7 @@ def only_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> Da
 def sized_for_join(numbers: DataFrame, n_rows: int) -> DataFrame:
     """Have a table of a few numbers per row broadcast if it is short, so that texts need not move.
 
-    Spark would judge by the size of its files, which for such a table says little.
+    Spark would go by the size of its files, which for such a table says little.
     """
     return numbers.hint("broadcast" if n_rows <= MAX_BROADCAST_ROWS else "shuffle_hash")
 

@@ -46,7 +46,7 @@ _SCORES = (
 
 @dataclass(frozen=True)
 class Summary:
-    """What the driver knows of a model. ``spectra[n - 1][r]`` counts the n-grams seen ``r`` times."""
+    """A model's totals. ``spectra[n - 1][r]`` counts the n-grams seen ``r`` times."""
 
     n_shards: int
     n_tokens: int

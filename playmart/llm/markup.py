@@ -33,7 +33,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Such a number is no character, and too long for Python to convert.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,}")
+_HUGE_CODE = re.compile(r"&#[0-9]{1000,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
@@ -78,7 +78,7 @@ def parse_page(html: str) -> list[Node]:
     for place, (text, _, end, tag, attributes, bare) in enumerate(tokens):
         tag = tag.lower()
         if text or bare:
-            pending.append(unescape(_HUGE_REFERENCE.sub("&#0", text) if "&#" in text else text) or bare)
+            pending.append(unescape(_HUGE_CODE.sub("&#0", text) if "&#" in text else text) or bare)
             nodes[stack[-1][1]].n_linked += in_link and len(pending[-1].strip())
         elif tag == "a":
             in_link = not end and "href" in attributes.lower()

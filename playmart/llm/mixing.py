@@ -123,7 +123,7 @@ def _origin() -> Column:
 
 
 def _with_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """The driver sees only the distinct sizes: fewer than the square root of twice the tokens."""
+    """Only the distinct sizes are collected: fewer than the square root of twice the tokens."""
     histogram = sources.groupBy("size").count().toArrow().sort_by("size")
     sizes, n_sources = (column.to_numpy() for column in histogram.columns)
     budget = int(sizes @ n_sources) if recipe.budget_tokens is None else recipe.budget_tokens

@@ -99,7 +99,7 @@ def difference(weights: np.ndarray, loads: np.ndarray) -> np.ndarray:
 
 
 def _place(groups: DataFrame, n_shards: int, block_size: int, workspace: Workspace) -> DataFrame:
-    """Add ``shard`` to ``(group, weight)``. Only sums per shard come back to the driver."""
+    """Add ``shard`` to ``(group, weight)``. Only sums per shard are collected."""
     n_groups, total = groups.agg(F.count("*"), F.sum("weight")).first()
     loads, heavy = np.zeros(n_shards), None
     if n_groups > block_size:

@@ -100,12 +100,13 @@ def _links(distinct: DataFrame, n: int, max_distance: int, shard_size: int, work
     entries = distinct.withColumns(
         {"position": F.lit(-1), "mask": F.lit(0).cast("bigint"), "shared": F.lit(0).cast("bigint")}
     )
-    settled, n_entries, deepest = [], n, 7 - max_distance
+    deepest = 7 - max_distance
+    # With fewer shared bytes than this, even evenly spread fingerprints would crowd their shards.
+    usual = next((depth for depth in range(1, deepest) if 2 * n <= shard_size * 256**depth), deepest)
+    settled, n_entries = [], n * comb(max_distance + usual, usual)
     for depth in range(1, deepest + 1):
         entries = _share_one_more_byte(entries, max_distance + depth - 1)
-        if depth == 1 or 2 * n > shard_size * 256 ** (depth - 1):
-            n_entries = n * comb(max_distance + depth, depth)
-        if depth == deepest or 2 * n > shard_size * 256**depth:
+        if not usual <= depth < deepest:
             continue
         crowded, measured = workspace.save_and_measure(
             entries.groupBy(*_SHARD).count().where(F.col("count") > shard_size), n=F.sum("count")

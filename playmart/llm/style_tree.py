@@ -208,7 +208,7 @@ def _is_declared_main(node: Node) -> bool:
 
 
 def _priors(nodes: list[Node]) -> list[float]:
-    """How far each node's own text can be part of the article, judging by this page alone.
+    """How far each node's own text can be part of the article, going by this page alone.
 
     A branch with a title and most of the text wraps the article, whatever it is called, and so does
     one with the only title unless it is a header. A header belongs to the site, unless it holds the

@@ -84,7 +84,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: in
 
     Only a document of more than ``max_length`` ids is cut, and only its last piece is shorter than
     that. ``ids`` holds little-endian unsigned 32-bit numbers. An empty text is its end id alone,
-    and each of several repeated rows gives its pieces. Only the driver needs the vocabulary file.
+    and each of several repeated rows gives its pieces. Executors do not need the vocabulary file.
     """
     # A worker keeps a broadcast value from task to task, and with it the encoder's spellings.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})

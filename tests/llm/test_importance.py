@@ -11,8 +11,8 @@ from tests.llm.support import documents, odd_documents
 def test_held_out_good_documents_stay_and_bad_ones_go(spark, sample):
     docs, held_out = jobs.table(spark, sample, "documents"), F.col("doc_id") % 3 == 0
     sampled = resample(docs, jobs.good_ids(spark, sample).where(~held_out))
-    judged = sampled.join(jobs.table(spark, sample, "labels").where(held_out), "doc_id")
-    kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    labelled = sampled.join(jobs.table(spark, sample, "labels").where(held_out), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.15
 
 
