@@ -12,7 +12,7 @@ from playmart.llm.frames import Workspace
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling draws, with the documents labelled good as its target."""
-    return importance.keep_resampled(docs, jobs.good_ids(spark, sf_dir))
+    return importance.keep_good(docs, jobs.table(spark, sf_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

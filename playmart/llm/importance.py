@@ -81,11 +81,12 @@ def weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return ids_and_texts(docs).mapInArrow(weighed, "doc_id bigint, n_words bigint, log_weight double")
 
 
-def gumbel_top_k(weights: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def gumbel_top_k(weights: DataFrame, k: int | None = None, seed: int = 0, min_share: float = 0.0) -> DataFrame:
     """Add ``priority``, ``rank`` (from 0) and ``kept`` to the result of :func:`weigh`.
 
     Without ``k``, as many documents are kept as would be if each were accepted with its weight as
     the probability: about those that are likelier under the target model than under the raw one.
+    Where the two hardly differ that is a matter of chance, so at least ``min_share`` are kept.
     Texts without words come last and are never kept. The noise depends on ``seed`` and the id, so
     repeated rows get neighbouring ranks; other ties go to the smaller id.
     """
@@ -94,22 +95,37 @@ def gumbel_top_k(weights: DataFrame, k: int | None = None, seed: int = 0) -> Dat
     acceptance = F.when(has_words, F.exp(F.least("log_weight", F.lit(0.0))))
     with Workspace(weights.sparkSession) as workspace:
         perturbed, measured = workspace.save_and_measure(
-            weights.withColumn("priority", priority), accepted=F.sum(acceptance.cast("decimal(20, 6)"))
+            weights.withColumn("priority", priority), n=F.count("*"), accepted=F.sum(acceptance.cast("decimal(20, 6)"))
         )
         ranked = with_row_numbers(perturbed, [F.desc_nulls_last("priority"), "doc_id"], "rank")
     if k is None:
-        k = math.ceil(measured["accepted"] or 0)
+        k = math.ceil(max(measured["accepted"] or 0, min_share * measured["n"]))
     return ranked.withColumn("kept", has_words & (F.col("rank") < k))
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 0, min_share: float = 0.0
+) -> DataFrame:
     """Fit both models and sample: ``(doc_id, n_words, log_weight, priority, rank, kept)`` per row."""
-    return gumbel_top_k(weigh(docs, fit_log_ratios(docs, target_ids)), k, seed)
+    return gumbel_top_k(weigh(docs, fit_log_ratios(docs, target_ids)), k, seed, min_share)
 
 
-def keep_resampled(docs: DataFrame, target_ids: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that :func:`resample` keeps; repeated rows stay or go together."""
-    return only_documents(docs, resample(docs, target_ids, k, seed).where("kept"))
+def resample_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """:func:`resample` towards the documents whose ``quality`` is 1 in a labelled even sample.
+
+    No smaller a share is kept than the labels show to be good, less two standard errors. Null
+    labels, and those of documents that are not in ``docs``, are ignored.
+    """
+    is_good = F.col("quality") == 1
+    known = labels.select("doc_id", "quality").join(docs.select("doc_id"), "doc_id", "left_semi")
+    n_good, n_labelled = known.agg(F.count_if(is_good), F.greatest(F.count("quality"), F.lit(1))).first()
+    share = n_good / n_labelled
+    return resample(docs, labels.where(is_good), min_share=share - 2 * math.sqrt(share * (1 - share) / n_labelled))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample_by_labels` keeps; repeated rows stay or go together."""
+    return only_documents(docs, resample_by_labels(docs, labels).where("kept"))
 
 
 def _at_most(ids: DataFrame, limit: int) -> DataFrame:

@@ -25,11 +25,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def good_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids of the documents that are labelled as good."""
-    return table(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
-
-
 def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids.
 
@@ -53,7 +48,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's likeness to the good ones, and whether resampling keeps it."""
-    return importance.resample(table(spark, folder, "documents"), good_ids(spark, folder))
+    return importance.resample_by_labels(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

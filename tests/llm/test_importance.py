@@ -4,18 +4,23 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playmart.llm import jobs
-from playmart.llm.importance import fit_log_ratios, gumbel_top_k, keep_resampled, resample
-from tests.llm.support import documents, odd_documents
+from playmart.llm.importance import fit_log_ratios, gumbel_top_k, keep_good, resample, resample_by_labels
+from tests.llm.support import documents, odd_documents, prose
 
 
 def test_held_out_good_documents_stay_and_bad_ones_go(spark, sample):
     docs, held_out = jobs.table(spark, sample, "documents"), F.col("doc_id") % 3 == 0
-    sampled = resample(docs, jobs.good_ids(spark, sample).where(~held_out))
-    labelled = sampled.join(jobs.table(spark, sample, "labels").where(held_out), "doc_id")
+    labels = jobs.table(spark, sample, "labels")
+    labelled = resample_by_labels(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.97 and kept[0] < 0.15
 
 
+def test_a_corpus_without_bad_documents_loses_none(spark):
+    docs = documents(spark, [prose(number, 300) for number in range(300)])
+    assert keep_good(docs, docs.where("doc_id < 100").withColumn("quality", F.lit(1))).count() == 300
+
+
 def test_the_job_ranks_every_document_and_keeps_the_first(spark, sample):
     rows = sorted(jobs.quality_sample(spark, sample).collect(), key=lambda row: row.rank)
     assert [row.rank for row in rows] == list(range(jobs.table(spark, sample, "documents").count()))
@@ -47,7 +52,7 @@ def test_odd_rows(spark):
     assert all(abs(row.log_weight) < 1e-6 for row in without_targets)
     assert sorted(row.doc_id for row in without_targets if row.kept) == [3, 4, 4, 5, 6, 7]
     assert [row.doc_id for row in sorted(without_targets, key=lambda row: row.rank)][-3:] == [0, 1, 2]
-    kept = keep_resampled(docs, docs, k=100)
+    kept = keep_good(docs, docs.withColumn("quality", F.when(F.col("doc_id") > 3, 1)))
     assert kept.columns == docs.columns and kept.count() == 6
     assert resample(docs.limit(0), docs).collect() == []
     assert resample(docs.where("doc_id < 3"), docs).where("kept").count() == 0
