@@ -139,8 +139,10 @@ def fit(
     summary = _summarize(model._stored("ngrams"), order, n_shards)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary)))).write.text(f"{folder}/summary")
     for n in range(2, order + 1):
-        sums = _evaluate(chunks, answers, summary, partial(_context_sums, n=n), BLOCKS)
-        answers = answers.unionByName(store(tally(sums, _normalise), f"contexts-{n}"))
+        # Saving the sums frees the shuffle that made them before the next one takes its room.
+        with Workspace(spark) as workspace:
+            sums = workspace.save(_evaluate(chunks, answers, summary, partial(_context_sums, n=n), BLOCKS))
+            answers = answers.unionByName(store(tally(sums, _normalise), f"contexts-{n}"))
     return model, _evaluate(chunks, answers, summary, _scores, _SCORES)
 
 
