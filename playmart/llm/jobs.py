@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import exact, importance, katz, lines, mixing, packing, sharding, simhash, style_tree, tokens
+from playmart.llm.fingerprints import fingerprint_documents
 from playmart.llm.frames import Workspace, with_row_numbers
 
 SHINGLE_WORDS = 3
@@ -35,6 +36,11 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, from which its likeness to any other can be estimated."""
+    return fingerprint_documents(table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the smallest id among those that near copies connect it to."""
     groups = simhash.near_duplicate_groups(table(spark, folder, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.llm import frames, jobs
+from playmart.llm.__main__ import main
 from tests.llm.support import odd_documents
 
 
@@ -40,3 +41,8 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, tokenizer_folder, n_
     docs.select("doc_id", F.lit(None).cast("int").alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
     packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed - {7} == ({3, 5, 6} if n_rows else set())
+
+
+def test_the_command_line_stores_a_jobs_result(spark, sample, tmp_path):
+    main(["page_texts", sample, str(tmp_path / "texts")], spark)
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == jobs.table(spark, sample, "pages").count()
