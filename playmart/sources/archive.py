@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.values import or_zero
 from playmart.session import shuffle_partitions
-from playmart.sources.files import Tree, absolute, file_system
+from playmart.sources.files import Tree, file_system, qualified
 
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,7 +70,7 @@ def restore_tree(archive: DataFrame, root: str, lines_per_part: int = 100_000) -
         .repartition(n_tasks, "file_path", "part")
         .sortWithinPartitions("file_path", "line_no")
         .select("file_path", "part", "body")
-        .mapInArrow(partial(_write_files, absolute(root)), "file_path string")
+        .mapInArrow(partial(_write_files, qualified(spark, root)), "file_path string")
     )
     written.write.format("noop").mode("append").save()
     return RestoredTree(root)

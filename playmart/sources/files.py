@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyarrow import fs
@@ -150,28 +151,32 @@ class Listing:
         return read.select("file_path", split, F.col("body").cast("string"), "split_row")
 
     def _split_bytes(self) -> int:
-        return self.files.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        """As in Spark's own sources: the configured size, or less if cores would otherwise idle."""
+        spark = self.files.sparkSession
+        per_core = max(self.cost // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
+        return min(per_core, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
 
 
-def file_system(url: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path or URL as Spark spells it, and the path within it."""
-    scheme, separator, rest = url.partition(":/")
-    if not separator or "/" in scheme:
-        return fs.LocalFileSystem(), os.path.abspath(url)
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.abspath("/" + rest.lstrip("/"))
-    return fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URL. One without a scheme lies on the cluster's default file system."""
+    if ":/" in path and urlparse(path).scheme:
+        return path
+    default = spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration())
+    home = urlparse(default.getWorkingDirectory().toString())
+    return f"{home.scheme}://{home.netloc}{posixpath.join(home.path, path)}"
 
 
-def absolute(url: str) -> str:
-    """The same place, however a task's working folder differs."""
-    return url if ":/" in url else os.path.abspath(url)
+def file_system(url: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a URL as Spark spells it, and the path within it."""
+    if url.startswith("file:"):
+        return fs.LocalFileSystem(), posixpath.normpath("/" + url.removeprefix("file:").lstrip("/"))
+    return fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
 
 
 def list_tree(root: Root, pattern: str, scratch: Scratch, folders_per_task: int = FOLDERS_PER_TASK) -> Listing:
     """Every file at any depth whose name matches ``pattern``. Links to folders are not followed."""
     tree = Tree(root) if isinstance(root, str) else root
-    url, is_folder = absolute(tree.root), F.col("n_bytes").isNull()
+    url, is_folder = qualified(scratch.spark, tree.root), F.col("n_bytes").isNull()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = [folder for batch in batches for folder in batch["location"].to_pylist()]
@@ -246,7 +251,8 @@ def _walk(url: str, pattern: str, folders: list[str], max_folders: int) -> Itera
     """The matching files below some folders with their sizes, and then the folders left unlisted."""
     files, top, root = _locate(url)
     if root.is_file:
-        yield from [(root.base_name, root.size)] * fnmatchcase(root.base_name, pattern)
+        if fnmatchcase(root.base_name, pattern):
+            yield root.base_name, root.size
         return
     for n_listed, folder in enumerate(folders):
         if n_listed >= max_folders:
@@ -262,7 +268,8 @@ def _walk(url: str, pattern: str, folders: list[str], max_folders: int) -> Itera
 def _entries(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
     """The names in a folder, with a size for all but subfolders."""
     if not isinstance(files, fs.LocalFileSystem):
-        yield from ((entry.base_name, entry.size) for entry in files.get_file_info(fs.FileSelector(folder)))
+        for entry in files.get_file_info(fs.FileSelector(folder)):
+            yield entry.base_name, entry.size if entry.is_file else None
         return
     # Arrow would follow links in circles, and pass over a broken one instead of failing on it.
     for entry in os.scandir(folder):

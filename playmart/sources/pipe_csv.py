@@ -113,7 +113,8 @@ def _count_quotes(split: Split) -> Iterator[Mapping]:
 def _cut(split: Split) -> Iterator[Mapping]:
     position = split.fields["start"]
     if split.fields["is_unclosed"]:
-        yield from [{"position": [0], "text": [None]}] * (position == 0)
+        if position == 0:
+            yield {"position": [0], "text": [None]}
         return
     n_to_skip = 0 if split.fields["after_header"] else 1
     for texts in filter(None, _record_texts(split)):
