@@ -57,6 +57,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Re
     for batch in batches:
         for start, stop in spans_of(pc.binary_length(batch["text"]).to_numpy() + 1, n_bytes):
             yield batch.slice(start, stop - start)
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

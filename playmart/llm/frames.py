@@ -1,32 +1,41 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.scratch import Scratch
 from playmart.session import with_defaults
 
 MAX_BROADCAST_ROWS = 1_000_000
-# Left alone, Spark keeps a shuffle's files until the driver happens to collect its garbage.
-_LEAN_ON_DISK = {
+BATCH_BYTES = 16 << 20
+_LEAN = {
+    # Left alone, Spark keeps a shuffle's files until its plan happens to be garbage-collected.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch of texts is held several times over, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
 }
 
 
+def lean(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, settings that spare disk and memory, unless the session has its own."""
+    return with_defaults(spark, _LEAN)
+
+
 class Workspace(Scratch):
     """Scratch space for corpus-sized steps: files are compact, and a finished step's shuffles go."""
 
     def save(self, rows: DataFrame) -> DataFrame:
-        with with_defaults(self.spark, _LEAN_ON_DISK):
+        with lean(self.spark):
             return super().save(rows)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table as a :class:`Workspace` would, and return a scan of it."""
-    with with_defaults(rows.sparkSession, _LEAN_ON_DISK):
+    with lean(rows.sparkSession):
         rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import Words, hash_pairs, in_slices, split_words, starts_of, sums_per_part
-from playmart.llm.frames import Workspace, ids_and_texts, only_documents, uniform, with_row_numbers
+from playmart.llm.frames import Workspace, ids_and_texts, lean, only_documents, uniform, with_row_numbers
 
 _N_KINDS = 3
 _SLICE_BYTES = 4 << 20
@@ -51,14 +51,10 @@ def fit_log_ratios(
         yield pa.record_batch({"bucket": seen, "raw": raw.flat[seen], "target": target.flat[seen]})
 
     targets = _at_most(target_ids.select("doc_id").distinct(), max_target_docs).withColumn("is_target", F.lit(True))
-    totals = (
-        ids_and_texts(docs)
-        .join(F.broadcast(targets), "doc_id", "left")
-        .mapInArrow(counted, "bucket bigint, raw bigint, target bigint")
-        .groupBy("bucket")
-        .sum("raw", "target")
-        .toArrow()
-    )
+    marked = ids_and_texts(docs).join(F.broadcast(targets), "doc_id", "left")
+    counts = marked.mapInArrow(counted, "bucket bigint, raw bigint, target bigint")
+    with lean(docs.sparkSession):
+        totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
     raw, target = np.zeros((2, _N_KINDS, n_buckets))
     seen = totals[0].to_numpy()
     raw.flat[seen], target.flat[seen] = totals[1].to_numpy(), totals[2].to_numpy()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import hash_pairs, in_slices, split_words, starts_of, sums_per_part
-from playmart.llm.frames import Workspace, ids_and_texts, write_table
+from playmart.llm.frames import BATCH_BYTES, Workspace, ids_and_texts, write_table
 from playmart.llm.tallies import BLOCKS, STORED, Columns, keys_of, numbers_of, tally, to_blocks
 from playmart.session import shuffle_partitions
 
@@ -34,7 +34,6 @@ from playmart.session import shuffle_partitions
 MAX_DISCOUNTED = 5
 _END = xxhash.xxh3_64_intdigest(b"\n")
 _START = np.uint64(0)
-_CHUNK_BYTES = 14 << 20
 _TOKENS_PER_SHARD = 1_000_000
 
 _CHUNKS = "doc_ids array<bigint>, trains array<boolean>, sizes array<bigint>, words binary, tokens binary"
@@ -79,7 +78,7 @@ class KatzModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score further documents from the stored tables; the columns are those of :func:`fit`."""
         summary, workspace = self.summary(), Workspace(self.spark)
-        chunks = workspace.save(_chunks(docs, F.lit(False), _CHUNK_BYTES))
+        chunks = workspace.save(_chunks(docs, F.lit(False), BATCH_BYTES))
 
         def look_up(table: str, ask: Callable[[_Chunk], pa.Table]) -> DataFrame:
             answers = tally(_map_chunks(chunks, summary.order, ask).unionByName(self._stored(table)))
@@ -108,7 +107,7 @@ class KatzModel:
 
 
 def fit(
-    docs: DataFrame, folder: str, order: int = 2, train_on: Column | None = None, chunk_bytes: int = _CHUNK_BYTES
+    docs: DataFrame, folder: str, order: int = 2, train_on: Column | None = None, chunk_bytes: int = BATCH_BYTES
 ) -> tuple[KatzModel, DataFrame]:
     """Store a model of the documents that meet ``train_on`` in the new ``folder``, and score all.
 
