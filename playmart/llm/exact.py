@@ -5,6 +5,9 @@ select a slot of the directory, which names a bucket. A bucket that would be ove
 more bit, and the directory doubles when it has no such bit yet. Each owner task gets a run of
 neighbouring buckets, that is one range of keys. Texts with equal keys form a chain and are told
 apart by their bytes, so a hash collision never merges two texts.
+
+Copies do not all travel to their owner. One delegate stands for the equal texts of a batch, and where
+a text fills many batches, its delegates meet in teams first, each of which sends one.
 """
 
 import hashlib
@@ -20,12 +23,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.frames import Workspace, ids_and_texts, only_documents, write_table
+from playmart.llm.frames import Workspace, ids_and_texts, only_documents, sized_for_join, write_table
 from playmart.operators.joins import lookup
 from playmart.session import shuffle_partitions
 
 # The directory is broadcast, so it stops doubling at a million slots. Buckets then grow instead.
 MAX_DEPTH = 20
+# A key with more delegates than this is crowded. That changes their route, and no result.
+CROWDED = 128
 _BYTES_PER_OWNER = 128 << 20
 _BYTES_PER_BATCH = 8 << 20
 
@@ -92,7 +97,16 @@ def build_index(
             entries = entries.union(earlier.pages.select("key", "keep_id", "group_size", "n_bytes", "content"))
             depths = earlier.directory.toArrow().sort_by("slot")["depth"].to_numpy()
 
-        loads = _measure_loads(entries, len(depths), bucket_bytes)
+        is_crowded = F.col("n_delegates") > CROWDED
+        keys, measured = workspace.save_and_measure(
+            entries.groupBy("key").agg(F.max("n_bytes").alias("n_bytes"), F.count("*").alias("n_delegates")),
+            n_bytes=F.sum(F.col("n_bytes") * F.col("n_delegates")),
+            n_crowding=F.sum(F.when(is_crowded, F.col("n_delegates"))),
+        )
+        if n_crowding := measured["n_crowding"]:
+            entries, members = _merge_in_teams(entries, members, keys.where(is_crowded), n_crowding, workspace)
+
+        loads = _measure_loads(keys, measured["n_bytes"] or 0, len(depths), bucket_bytes)
         slots = _lay_out(grow_directory(depths, loads, bucket_bytes), loads, shuffle_partitions(spark))
         directory = write_table(spark.createDataFrame(slots).coalesce(1), f"{folder}/directory")
         routed = (
@@ -143,12 +157,36 @@ def _with_slots(entries: DataFrame, n_slots: int) -> DataFrame:
     return entries.withColumn("slot", F.shiftright("key", 64 - n_slots.bit_length()))
 
 
-def _measure_loads(entries: DataFrame, n_slots: int, bucket_bytes: int) -> np.ndarray:
+def _merge_in_teams(
+    entries: DataFrame, members: DataFrame, crowded: DataFrame, n_crowding: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Entries and members after the ``n_crowding`` delegates of the ``crowded`` keys have chosen fewer.
+
+    A key with ``n`` delegates gets the square root of ``n`` teams, so neither a team nor the owner
+    meets many more than that: a few thousand for a text that is in every batch of 100 TB.
+    """
+    crowded = sized_for_join(crowded.select("key", F.ceil(F.sqrt("n_delegates")).alias("n_teams")), n_crowding)
+    teams = workspace.save(
+        entries.join(crowded, "key")
+        .groupBy("key", "n_bytes", "content", F.pmod(F.xxhash64("delegate"), "n_teams").alias("team"))
+        .agg(
+            F.max("delegate").alias("delegate"),
+            F.sum("n_copies").alias("n_copies"),
+            F.collect_set("delegate").alias("replaced"),
+        )
+    )
+    successors = teams.select("key", F.col("delegate").alias("successor"), F.explode("replaced").alias("delegate"))
+    members = members.join(sized_for_join(successors, n_crowding), ["key", "delegate"], "left")
+    return (
+        entries.join(crowded, "key", "left_anti").unionByName(teams.drop("team", "replaced")),
+        members.select("doc_id", "key", F.coalesce("successor", "delegate").alias("delegate")),
+    )
+
+
+def _measure_loads(keys: DataFrame, total: int, n_slots: int, bucket_bytes: int) -> np.ndarray:
     """The bytes to be stored per range of keys, in ranges a few times finer than the buckets."""
-    total = entries.agg(F.sum("n_bytes")).first()[0] or 0
     loads = np.zeros(max(n_slots, 1 << min((4 * total // bucket_bytes).bit_length(), MAX_DEPTH)), np.int64)
-    stored = entries.groupBy("key").agg(F.max("n_bytes").alias("n_bytes"))
-    measured = _with_slots(stored, len(loads)).groupBy("slot").agg(F.sum("n_bytes")).toArrow()
+    measured = _with_slots(keys, len(loads)).groupBy("slot").agg(F.sum("n_bytes")).toArrow()
     loads[measured[0].to_numpy()] = measured[1].to_numpy()
     return loads
 

@@ -1,6 +1,7 @@
 import numpy as np
+import pytest
 
-from playmart.llm import jobs, jobs_sql
+from playmart.llm import frames, jobs, jobs_sql
 from playmart.llm.exact import build_index, drop_exact_duplicates, exact_duplicate_groups, grow_directory
 from tests.llm.support import documents, odd_documents, prose, run_sql, sample_documents
 from tests.support import assert_same_rows
@@ -41,6 +42,20 @@ def test_a_later_delivery_extends_the_index(spark, tmp_path):
     assert len(second.pages.where("group_size = 300").first().delegates) < 10
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, frames.MAX_BROADCAST_ROWS])
+def test_a_text_that_is_in_every_batch_sends_its_owner_few_delegates(
+    spark, tmp_path, configure, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    docs = documents(spark, [text for number in range(900) for text in ("Hot", "toh", f"text {number % 500}")])
+    docs = docs.union(docs.where("doc_id < 30"))
+    index = build_index(docs, str(tmp_path / "index"), hash_text=lambda content: sum(content) << 50)
+    assert_groups(index.groups(), docs)
+    first, second = index.pages.where("group_size = 910").collect()
+    assert first.key == second.key and max(len(first.delegates), len(second.delegates)) < 50
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_groups(exact_duplicate_groups(docs), docs)
