@@ -5,17 +5,21 @@ container around them. Broken markup is read as far as it makes sense, in time l
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
 # Elements that lay a page out, and elements that only begin a new block of text.
 _CONTAINERS = set(
-    "address article aside button center details dialog div dl fieldset figure footer form header"
+    "address article aside center details dialog div dl fieldset figure footer form header"
     " main menu nav ol section table td th ul".split()
 )
-_BLOCKS = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary tr".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = _HEADINGS | set("blockquote caption dd dt figcaption legend li p pre summary tr".split())
 _BREAKS = {"br", "hr", "body"}
+# Elements that stand within a line: those that never hold its text, and those that usually do.
+_EMBEDDED = {"button", "object", "svg", "template"}
+_INLINE = _EMBEDDED | set("a b em font i ins label small span strong sub sup".split())
 # Elements whose end tag may be left out, with the open elements that their start tag closes.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES["tr"] = {"td", "th", "tr"}
@@ -24,8 +28,8 @@ _TAG_BODY = r"""(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+"""
 _TOKEN = re.compile(
     r"(?P<text>[^<]+)"
     r"|<!--.*?(?:-->|\Z)"
-    r"|<(?P<unseen>script|style|title|noscript|template|textarea|select|iframe|svg|object|video|audio|canvas)"
-    rf"(?=[\s>]){_TAG_BODY}(?<!/)>.*?(?:</(?P=unseen)\s*>|\Z)"
+    r"|<(?P<unseen>script|style|title|noscript|textarea|select|iframe|video|audio|canvas)"
+    rf"""(?=[\s>]){_TAG_BODY}(?<![\s"']/)>.*?(?:</(?P=unseen)\s*>|\Z)"""
     rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_TAG_BODY})>?"
     r"|<[!?/][^>]*+>?"
     r"|(?P<bare><)",
@@ -35,6 +39,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Such a number is no character, and too long for Python to convert.
 _HUGE_CODE = re.compile(r"&#[0-9]{1000,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<!\S)(?:ads?|adsbygoogle|advert[a-z]*|sponsored)(?![a-z0-9])")
 _HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 
 
@@ -74,11 +79,10 @@ def parse_page(html: str) -> list[Node]:
         n_open[tag] -= 1
         return tag
 
-    tokens = _TOKEN.findall(html.removeprefix("\ufeff"))
-    for place, (text, _, end, tag, attributes, bare) in enumerate(tokens):
-        tag = tag.lower()
-        if text or bare:
-            pending.append(unescape(_HUGE_CODE.sub("&#0", text) if "&#" in text else text) or bare)
+    tokens = _shown_tokens(html.removeprefix("\ufeff"))
+    for place, (text, end, tag, attributes) in enumerate(tokens):
+        if text:
+            pending.append(unescape(_HUGE_CODE.sub("&#0", text) if "&#" in text else text))
             nodes[stack[-1][1]].n_linked += in_link and len(pending[-1].strip())
         elif tag == "a":
             in_link = not end and "href" in attributes.lower()
@@ -105,8 +109,41 @@ def parse_page(html: str) -> list[Node]:
     return nodes
 
 
+def _shown_tokens(html: str) -> list[tuple[str, str, str, str]]:
+    """``(text, end, tag, attributes)`` of all but the controls, adverts and hidden parts within lines.
+
+    Such an element goes only when its end tag comes, so one that is left open cannot swallow the page.
+    """
+    shown, opened = [], defaultdict(list)
+    for text, _, end, tag, attributes, bare in _TOKEN.findall(html):
+        tag = tag.lower()
+        shown.append((text or bare, end, tag, attributes))
+        if tag in _INLINE and not end:
+            opened[tag].append((len(shown) - 1, tag in _EMBEDDED or _is_hidden_or_advert(attributes)))
+        elif end and opened.get(tag):
+            start, goes = opened[tag].pop()
+            if goes:
+                del shown[start:]
+    return shown
+
+
 def _node(parent: int, tag: str, attributes: str) -> Node:
-    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    given = _values(attributes)
+    if tag in _HEADINGS:
+        # A heading's id is a link target made of its words, as in "related-work", and tells no role.
+        given.pop("id", None)
     names = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if given.get(name))
-    hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
-    return Node(parent, tag, _HUMP.sub("-", names).lower(), hidden)
+    return Node(parent, tag, _HUMP.sub("-", names).lower(), _is_hidden(given))
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(given: dict[str, str]) -> bool:
+    return "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+
+
+def _is_hidden_or_advert(attributes: str) -> bool:
+    given = _values(attributes)
+    return _is_hidden(given) or bool(_ADVERT_CLASS.search(given.get("class", "")))

@@ -29,7 +29,7 @@ from playmart.llm.markup import Node, parse_page
 from playmart.operators.joins import lookup
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-_SURROUNDING_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav"}
+_SURROUNDING_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _SURROUNDING_WORDS = set(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment"
     " comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot"

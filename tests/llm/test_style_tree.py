@@ -32,6 +32,7 @@ LAYOUTS = {
     "<div class=c><h3>{fixed}</h3><div class=d><p>{own}</p></div><div class=d><p>{own} {own} {own}</p></div></div>",
     "misleading_names": "<div class=sidebarLeft><div class=c3ad9><h1>{title}</h1><p>{one}<p>{two}"
     "<div class=sponsoredBox>{own} {own}</div></div></div><div id=ad2>{own} {own} {own}</div>",
+    "anchored": "<div class=a>{fixed}</div><div><h1>{title}</h1><h2 id=related-work>{one}</h2><p>{two}</div>",
     "recurring_line": "<div><h1>{title}</h1><p>{one}</p><p>{fixed}</p><p>{two}</p></div>",
 }
 
@@ -84,14 +85,22 @@ def test_only_a_hosts_own_pages_show_what_recurs_and_copies_show_nothing(spark):
         ("<P>a  <b>b</b>c\n&amp;lt; &#233;&nbsp;<p>d<br>e", ["a bc &lt; é", "d", "e"]),
         ('<title>t</title><SCRIPT>"</p>"</script><!-- <p>x --><p title="a>b">1 < 2<style>s', ["1 < 2"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div>d<svg/>e<p", ["a", "b", "c", "de"]),
+        ("<p>a <span hidden><span>x</span>y</span><A class='big adSlot' href=z>buy</A>b", ["a b"]),
+        ("<p>a <button><div>Click</div></button> b<ins class=adsbygoogle>buy</ins> <ins>c</ins>", ["a b c"]),
+        ("<p><span class='address no-ads'>a</span> <span style='display: none'>b<p>c", ["a b", "c"]),
+        ("<svg><svg></svg><text>x</text></svg>a<template><template></template><p>y</template>", ["a"]),
+        ('<script src=/a/>x = 1</script>a<script src="b"/>b', ["ab"]),
     ],
 )
 def test_blocks_are_decoded_and_trimmed(page, blocks):
     assert blocks_of(page) == blocks
 
 
+FRAGMENTS = ["<div", "</p>", "<td>", "<li ", "<!--", "<script>", "</body>", "<b hidden>", "</b>", "<svg>", "</svg>"]
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' a&", "<div", "</p>", "<td>", "<li ", "<!--", "<script>", "</body>"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' a&", *FRAGMENTS])))
 def test_any_markup_gives_a_tree(parts):
     nodes = parse_page("".join(parts))
     assert all(node.parent < number for number, node in enumerate(nodes))
