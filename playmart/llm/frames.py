@@ -1,6 +1,7 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,6 +41,22 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_once(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` in ``folder``; ``make`` is called only if no earlier run has stored it.
+
+    A table gets its name when it is whole, so a run that stops halfway leaves nothing to mistake for it.
+    """
+    table, attempt = (
+        spark._jvm.org.apache.hadoop.fs.Path(folder, child) for child in (name, f"{name}.unfinished-{uuid.uuid4().hex}")
+    )
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(table):
+        write_table(make(), attempt.toString())
+        if not files.rename(attempt, table):
+            raise OSError(f"Cannot rename {attempt.toString()} to {name}.")
+    return spark.read.parquet(table.toString())
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -26,14 +26,30 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum in place of its ids.
+def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents as pieces of token ids that fit a sequence, each with a checksum.
 
     The vocabulary is looked for in ``tokenizer_folder``, or else in ``$TOKENIZER_DIR``.
     """
     vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = tokens.cut_pieces(docs, vocabulary, SEQUENCE_LENGTH)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return tokens.cut_pieces(docs, vocabulary, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of the documents goes, with the checksum in place of its ids."""
+    return packing.pack(token_pieces(docs, tokenizer_folder).drop("ids"), SEQUENCE_LENGTH)
+
+
+def training_sequences(docs: DataFrame, plan: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The padded sequences of token ids that the documents' :func:`packing_plan` describes.
+
+    A planned piece that the documents do not give, because they or the vocabulary changed, fails the job.
+    """
+    key = ["doc_id", "piece", "ids_crc32"]
+    pieces = token_pieces(docs, tokenizer_folder).select(*key, "ids").dropDuplicates(key)
+    missing = F.raise_error(F.format_string("Document %d is not as it was when packing was planned.", "doc_id"))
+    filled = plan.join(pieces, key, "left").withColumn("ids", F.coalesce("ids", missing))
+    return packing.assemble(filled, SEQUENCE_LENGTH)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
