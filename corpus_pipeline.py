@@ -4,10 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return documents; the last returns the sequence and offset of every piece.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm import exact, importance, jobs, mixing, simhash
-from playmart.llm.frames import Workspace
+from playmart.llm.frames import Workspace, write_once
+from playmart.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +56,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = workspace.save(stage(spark, docs, sf_dir))
         workspace.keep_only(docs)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Keep each stage's result in ``output``, and then the ``sequences`` of token ids; count their rows.
+
+    Tables that are there already are not made again, so a stopped run goes on where it was. Other
+    documents or settings need a new ``output``.
+    """
+    docs = jobs.table(spark, sf_dir, "documents")
+    tables = {"documents": docs}
+    for name, stage in STAGES:
+        docs = tables[name] = write_once(spark, output, name, partial(stage, spark, docs, sf_dir))
+    *_, mixed, plan = tables.values()
+    tables["sequences"] = write_once(spark, output, "sequences", partial(jobs.training_sequences, mixed, plan))
+    return {name: rows.count() for name, rows in tables.items()}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    for name, n_rows in build(spark or build_session(metastore=False), args.data_dir, args.output).items():
+        print(f"{name}: {n_rows} rows")
+
+
+if __name__ == "__main__":
+    main()
