@@ -1,12 +1,14 @@
+import zlib
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.llm import frames, jobs
 from playmart.llm.__main__ import main
-from tests.llm.support import odd_documents
+from tests.llm.support import documents, odd_documents
 
 
 @pytest.fixture
@@ -43,6 +45,36 @@ def test_odd_and_empty_tables_pass_through(spark, tmp_path, tokenizer_folder, n_
     assert packed - {7} == ({3, 5, 6} if n_rows else set())
 
 
+def test_a_stopped_build_goes_on_and_gives_the_planned_sequences(spark, tmp_path, tokenizer_folder, monkeypatch):
+    odd_documents(spark).write.parquet(str(tmp_path / "documents.parquet"))
+    output = str(tmp_path / "output")
+
+    def doubled(spark, docs, folder):
+        return docs.union(docs)
+
+    def broken(spark, docs, folder):
+        return docs.where(F.assert_true(F.col("doc_id") < 7, "Stopped halfway").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", doubled), ("plan", broken)])
+    with pytest.raises(PySparkException, match="Stopped halfway"):
+        corpus_pipeline.main([str(tmp_path), output], spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mix", broken), ("plan", corpus_pipeline.pack_sequences)])
+    counts = corpus_pipeline.build(spark, str(tmp_path), output)
+
+    plan = spark.read.parquet(f"{output}/plan").collect()
+    sequences = {row.sequence_id: row for row in spark.read.parquet(f"{output}/sequences").collect()}
+    assert counts == {"documents": 10, "mix": 20, "plan": len(plan), "sequences": len(sequences)}
+    assert sum(row.n_tokens for row in sequences.values()) == sum(piece.length for piece in plan) > 120_000
+    for piece in plan:
+        assert zlib.crc32(sequences[piece.sequence_id].ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
+def test_a_plan_is_not_filled_with_other_texts(spark, tokenizer_folder):
+    plan = jobs.packing_plan(documents(spark, ["one text", "another"]))
+    with pytest.raises(PySparkException, match="Document 1 is not as it was"):
+        jobs.training_sequences(documents(spark, ["one text", "changed"]), plan).collect()
+
+
 def test_the_command_line_stores_a_jobs_result(spark, sample, tmp_path):
     main(["page_texts", sample, str(tmp_path / "texts")], spark)
     assert spark.read.parquet(str(tmp_path / "texts")).count() == jobs.table(spark, sample, "pages").count()
