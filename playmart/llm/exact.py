@@ -130,8 +130,13 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the largest id of each group; a repeated row stays once."""
-    return only_documents(docs, exact_duplicate_groups(docs).where("kept"), once=True)
+    """Keep the document with the largest id of each group; a repeated row stays once.
+
+    The index holds a copy of every distinct text, so it is removed as soon as the ids are known.
+    """
+    with Workspace(docs.sparkSession) as workspace:
+        groups = build_index(docs, workspace.path("index")).groups()
+        return only_documents(docs, groups.where("kept"), once=True)
 
 
 def grow_directory(depths: np.ndarray, loads: np.ndarray, capacity: int) -> np.ndarray:
