@@ -166,6 +166,19 @@ def test_linking_returns_each_unmatched_play_once(spark, dataset):
     assert all(r.confidence is None if r.song_id is None else 0.5 < r.confidence <= 1 for r in rows)
 
 
+def test_a_few_neighbours_link_nearly_what_whole_blocks_do(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    songs, artists = data.stored(SONGS), data.stored(ARTISTS)
+    few, whole = (
+        set(rows_of(links.plays.where("song_id IS NOT NULL"), "file_path", "line_no", "song_id"))
+        for links in (
+            linking.link_unmatched(data.events, songs, artists),
+            linking.link_unmatched(data.events, songs, artists, n_neighbours=songs.count()),
+        )
+    )
+    assert len(few & whole) > 0.95 * len(few | whole)
+
+
 def test_linking_finds_damaged_plays_and_leaves_unknown_songs_alone(spark, data_root):
     data = Dataset(spark, str(data_root / "sf0.01"))
     songs, artists = data.stored(SONGS), data.stored(ARTISTS)
