@@ -17,13 +17,17 @@ from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_k_per_group
 from playmart.operators.rows import union_batches
 from playmart.scratch import Scratch
-from playmart.session import in_parallel
+from playmart.session import in_parallel, shuffle_partitions
 
 _PAIR = ["user", "item"]
 _ITEMS_PER_CHUNK = 10_000
-_VOTES_PER_POINT = 1_000_000
+_LISTS_PER_CHUNK = 256
+# A song's point is divided among its listeners, so it needs far more votes than a hit has of those.
+_VOTES_PER_POINT = 1_000_000_000
 # Listeners that every song is taken to have beyond its own, so that a few do not count for much.
 _SHRINKAGE = 10
+# How many times further the lists are read for a user whose best songs are not yet certain.
+_DEEPENING = 8
 
 
 @dataclass(frozen=True)
@@ -68,14 +72,18 @@ def recommend(history: History, k: int = 10, n_related: int = 50, basket_size: i
 
     Whoever has too few unheard songs related to their own gets the most popular unheard songs after
     those, with negative scores.
+
+    Every shared listener counts, even a single one. ``n_related`` is how many of a song's partners
+    are read first, and ``basket_size`` how many songs are paired at once; neither changes the result.
     """
-    liked = history.heard.select(*_PAIR, F.length(F.bin("n_plays")).alias("liking"))
-    scored = (
-        lookup(liked, _related_songs(liked, history.users, n_related, basket_size), "item", "inner")
-        .groupBy("user", F.col("other").alias("item"))
-        .agg((F.sum(F.col("liking") * F.col("votes")) / _VOTES_PER_POINT).alias("score"))
-    )
-    chosen = Scratch(scored.sparkSession).save(_best(_unheard(scored, history), k))
+    if min(n_related, basket_size) < 1:
+        raise ValueError("At least one song must be read and paired at a time.")
+    spark = history.heard.sparkSession
+    with Scratch(spark) as scratch:
+        ballots, entries = _related_songs(history, basket_size, scratch)
+        scored = _with_votes(_contenders(ballots, entries, history, k, n_related, scratch), ballots, entries)
+        best = top_k_per_group(scored, ["user"], "votes", ["item"], k)
+        chosen = Scratch(spark).save(best.select(*_PAIR, (F.col("votes") / _VOTES_PER_POINT).alias("score"), "rank"))
     short = history.users.join(chosen.where(F.col("rank") == k), "user", "left_anti")
     filled = chosen.drop("rank").unionByName(_popular_unheard(short, history, k))
     return _with_ids(_best(filled, k), history)
@@ -99,26 +107,92 @@ def hit_rates(lists: dict[str, DataFrame], history: History, later_plays: DataFr
     return per_user.agg(F.count("*").alias("n_tested"), *rates).first().asDict()
 
 
-def _related_songs(liked: DataFrame, users: DataFrame, n_related: int, basket_size: int) -> DataFrame:
-    """``(item, other, votes)``: how much the listeners of each song like its most related others.
+def _related_songs(history: History, basket_size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Ballots ``(user, list, weight)`` and the lists' entries ``(list, item, shared, rank)``.
 
-    Each user's songs are dealt into baskets of about ``basket_size``, and meet only within those. So
-    an account that has heard half the catalog costs work, and has weight, in proportion to its songs.
+    A user gives ``weight * shared`` votes to each entry of their lists. A song's list has its number,
+    and counts the listeners that it shares with others. A listener who has more pairs of songs than
+    meetings with other listeners is not paired, but is a list of their own under their negative
+    number. The votes are the same, and an account that has heard half the catalog costs no square.
     """
+    heard = history.heard
+    counted = scratch.save(lookup(heard, heard.groupBy("item").agg(F.count("*").alias("n_listeners")), "item"))
+    broad = counted.groupBy("user").agg((F.count("*") ** 2 > F.sum("n_listeners")).alias("is_broad"))
+    members = scratch.save(lookup(heard.select(*_PAIR), broad.join(history.users, "user"), "user"))
+    own = members.where("is_broad").select(F.negative("user").alias("list"), "item")
+    entries = _shared_listeners(members.where("NOT is_broad"), basket_size).union(own.withColumn("shared", F.lit(1)))
+
+    weight = F.length(F.bin("n_plays")) * F.ceil(_VOTES_PER_POINT / (F.col("n_listeners") + _SHRINKAGE))
+    liked = counted.select(*_PAIR, weight.alias("weight"))
+    met = lookup(liked, own, "item", "inner").where(F.col("list") != F.negative("user"))
+    ballots = met.groupBy("user", "list").agg(F.sum("weight").alias("weight"))
+    ballots = ballots.unionByName(liked.withColumnRenamed("item", "list"))
+    return scratch.save(ballots), scratch.save(rank_all(scratch.save(entries), ["list"], "shared", ["item"]))
+
+
+def _shared_listeners(members: DataFrame, basket_size: int) -> DataFrame:
+    """``(list, item, shared)`` of all pairs: each basket of a user's songs meets each, in tiles."""
     basket = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("n_heard") / basket_size))
-    together = (
-        lookup(liked, users.select("user", "n_heard"), "user")
-        .groupBy("user", basket)
-        .agg(F.collect_list(F.struct(F.col("item").alias("other"), "liking")).alias("songs"))
-        .select(F.explode("songs.other").alias("item"), "songs")
-        .select("item", F.inline("songs"))
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.sum("liking").alias("shared"))
+    baskets = members.groupBy("user", basket).agg(F.collect_list("item").alias("songs")).select("user", "songs")
+    tiles = lookup(baskets, baskets.withColumnRenamed("songs", "others"), "user", "inner")
+    return (
+        _spread(tiles, "user", "songs", "others")
+        .select(F.explode("songs").alias("list"), "others")
+        .select("list", F.explode("others").alias("item"))
+        .where(F.col("list") != F.col("item"))
+        .groupBy("list", "item")
+        .agg(F.count("*").alias("shared"))
     )
-    closest = top_k_per_group(together, ["item"], "shared", ["other"], n_related)
-    votes = F.ceil(_VOTES_PER_POINT * F.col("shared") / (F.col("count") + _SHRINKAGE))
-    return closest.join(liked.groupBy("item").count(), "item").select("item", "other", votes.alias("votes"))
+
+
+def _contenders(
+    ballots: DataFrame, entries: DataFrame, history: History, k: int, depth: int, scratch: Scratch
+) -> DataFrame:
+    """``(user, item)``: every unheard song that could be among a user's ``k`` with the most votes.
+
+    The first unread entry of a list bounds all after it (Fagin et al., 2003). A user's lists are
+    read further until they end, or until a song that is on none so far cannot reach the ``k``-th.
+    """
+    found, weight, unread = [], F.col("weight"), or_zero("unread")
+    chunk = F.pmod(F.xxhash64("list"), F.ceil(F.col("n_heard") / _LISTS_PER_CHUNK)).alias("chunk")
+    ballots = lookup(ballots, history.users, "user").select(*ballots.columns, chunk)
+    bounds = history.users.select("user", F.lit(0).alias("bar"))
+    while True:
+        following = entries.where(F.col("rank") == depth + 1).select("list", F.col("shared").alias("unread"))
+        bounded = scratch.save(lookup(ballots, following, "list"))
+        rests = bounded.groupBy("user").agg(F.sum(weight * unread).alias("rest"))
+        asked = _spread(bounded, "user", "chunk").sortWithinPartitions("user")
+        read = lookup(asked, entries.where(F.col("rank") <= depth), "list", "inner")
+        # A song gets at most its lead plus the user's rest, which is the most that an unseen song gets.
+        leads = read.groupBy(*_PAIR).agg(F.sum(weight * (F.col("shared") - unread)).alias("lead"))
+        seen = scratch.save(_unheard(_within_reach(leads, rests.join(bounds.select("user", "bar"), "user")), history))
+        leaders = _with_votes(top_k_per_group(seen, ["user"], "lead", ["item"], k), ballots, entries)
+        bars = leaders.groupBy("user").agg(F.when(F.count("*") == k, F.min("votes")).alias("bar"))
+        is_open = (F.col("rest") > 0) & (F.col("rest") >= or_zero("bar"))
+        bounds, measured = scratch.save_and_measure(rests.join(bars, "user", "left"), n_open=F.count_if(is_open))
+        found.append(_within_reach(seen, bounds.where(~is_open)).select(*_PAIR))
+        if not measured["n_open"]:
+            return union_batches(found)
+        ballots = scratch.save(lookup(ballots, bounds.where(is_open), "user", "left_semi"))
+        depth *= _DEEPENING
+
+
+def _within_reach(leads: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The songs that may get as many votes as their user's ``bar``, which ``k`` songs are known to have."""
+    bounded = lookup(leads, bounds, "user", "inner")
+    return bounded.where(F.col("lead") + F.col("rest") >= or_zero("bar")).select(*leads.columns)
+
+
+def _with_votes(candidates: DataFrame, ballots: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(user, item, votes)`` from all of the user's lists, however far down the song is on them."""
+    asked = lookup(_spread(candidates.select(*_PAIR), *_PAIR), ballots, "user", "inner")
+    votes = F.sum(F.col("weight") * F.col("shared")).alias("votes")
+    return lookup(asked, entries, ["list", "item"], "inner").groupBy(*_PAIR).agg(votes)
+
+
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that are about to multiply, whose size would earn them too few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def _popular_unheard(users: DataFrame, history: History, k: int) -> DataFrame:

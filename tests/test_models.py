@@ -64,6 +64,34 @@ def test_every_niche_of_a_large_catalog_gets_its_own_songs(spark):
     assert rows_of(lists, "user_id", "song_id") == [(2 * niche + 1, f"{niche}-1") for niche in range(2000)]
 
 
+def recommendations_by_brute_force(n_plays, k):
+    """``(user, rank, song, score)`` from a matrix of users by songs, for songs that get any vote."""
+    heard, popularity = (n_plays > 0).astype(np.int64), n_plays.sum(axis=0)
+    weights = np.frexp(n_plays)[1] * np.ceil(1e9 / (heard.sum(axis=0) + 10)).astype(np.int64)
+    for user, votes in enumerate(weights @ (heard.T @ heard) * (1 - heard)):
+        best = sorted(np.flatnonzero(votes).tolist(), key=lambda song: (-votes[song], -popularity[song], song))
+        yield from ((user, rank, song, float(votes[song] / 1e9)) for rank, song in enumerate(best[:k], 1))
+
+
+@pytest.mark.parametrize("portions", [{}, {"n_related": 1, "basket_size": 3}])
+def test_recommendations_equal_brute_force_however_much_a_user_has_heard(spark, portions):
+    chance, appeal = np.random.default_rng(0), 1 / np.arange(1, 401)
+    n_plays = np.zeros((200, 400), np.int64)
+    for user, n_heard in enumerate([320, 200, *chance.integers(1, 45, 198)]):
+        n_plays[user, chance.choice(400, n_heard, False, appeal / appeal.sum())] = chance.integers(1, 5, n_heard)
+    rows = [(user, song) for (user, song), n in np.ndenumerate(n_plays) for _ in range(n)]
+    history = recommend.listening_history(spark.createDataFrame(rows, "user_id bigint, song_id bigint"))
+    lists = recommend.recommend(history, **portions).where("score > 0")
+    assert_same_rows(lists.collect(), recommendations_by_brute_force(n_plays, 10))
+
+
+def test_a_song_still_votes_for_a_user_who_has_heard_its_closest_partners(spark):
+    rows = [(user, song) for user in range(70) for song in range(60)] + [(70, 0), (70, 60)] + [(71, 61)] * 5
+    history = recommend.listening_history(spark.createDataFrame(rows, "user_id bigint, song_id bigint"))
+    lists = recommend.recommend(history, k=1).where("user_id < 70")
+    assert rows_of(lists, "song_id", "score") == [(60, pytest.approx(1 / 81))] * 70
+
+
 def test_hit_rates_count_only_known_users_who_return(spark):
     def plays(*pairs):
         return table(spark, "stored_plays", [{"user_id": u, "song_id": s} for u, s in pairs])
