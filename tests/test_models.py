@@ -236,3 +236,25 @@ def test_linking_finds_damaged_plays_and_leaves_unknown_songs_alone(spark, data_
     assert min(np.mean(is_right[kind : len(known) : 6]) for kind in range(6)) >= 0.9
     assert np.mean(is_right[len(known) :]) >= 0.97
     assert links.plays.where("file_path = 'twins'").first().song_id is None
+
+
+def test_linking_finds_songs_and_rivals_in_crowded_blocks_whatever_the_length(spark, data_root):
+    data = Dataset(spark, str(data_root / "sf0.01"))
+    # Made-up songs that crowd every word's block, and made-up plays with a typo near the start.
+    words = ["qwerty", "zebras", "waltzing", "quietly", "xylophone", "jukebox", "fugue"]
+    crowd = [(f"{word} {n}", 50.0 + n) for word in words for n in range(12)]
+    single, twin = " ".join(words[:4]), " ".join(words[4:])
+    added = [*crowd, (single, 900.0), (twin, 900.0), (twin, 901.0), (twin, 1.0)]
+    added = [{"song_id": f"{t} {n}", "title": t, "duration": n, "artist_id": "band"} for t, n in added]
+    songs = data.stored(SONGS).union(table(spark, "stored_songs", added))
+    band = table(spark, "stored_artists", [{"artist_id": "band", "name": "The Invented Orchestra"}])
+    extra = [
+        play(0, "1", file_path="extra", song=title[0] + "a" + title[2:], artist="Invented Orchestra", length=length)
+        for title, length in [(single, None), (single, 30.0), (twin, None)]
+    ]
+    events = data.events.union(table(spark, "log_events", extra))
+    # Without a bar on the confidence, each play shows its best candidate.
+    links = linking.link_unmatched(events, songs, data.stored(ARTISTS).union(band), min_confidence=0)
+    no_length, far_off, rivalled = links.plays.where("file_path = 'extra'").orderBy("line_no").collect()
+    assert no_length.song_id == far_off.song_id == f"{single} 900.0"
+    assert rivalled.song_id == f"{twin} 1.0" and rivalled.confidence < min(1 / 3, no_length.confidence)
