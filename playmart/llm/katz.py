@@ -13,6 +13,7 @@ entries back, and evaluates its own tokens. No task holds a vocabulary or all fo
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -30,6 +31,8 @@ from playmart.llm.frames import BATCH_BYTES, Workspace, ids_and_texts, write_tab
 from playmart.llm.tallies import BLOCKS, STORED, Columns, keys_of, numbers_of, tally, to_blocks
 from playmart.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # Counts above this are taken as reliable and are not discounted.
 MAX_DISCOUNTED = 5
 _END = xxhash.xxh3_64_intdigest(b"\n")
@@ -136,6 +139,9 @@ def fit(
     model = KatzModel(spark, folder)
     answers = store(tally(_map_chunks(chunks, order, partial(_ngram_counts, n_shards=n_shards))), "ngrams")
     summary = _summarize(model._stored("ngrams"), order, n_shards)
+    for n, spectrum in enumerate(summary.spectra, 1):
+        if (good_turing(spectrum) == 1).all():
+            logger.warning("Order %d is left undiscounted: no discounts fit its counts of counts, %s.", n, spectrum[1:])
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary)))).write.text(f"{folder}/summary")
     for n in range(2, order + 1):
         # Saving the sums frees the shuffle that made them before the next one takes its room.
@@ -148,10 +154,34 @@ def fit(
 def good_turing(spectrum: list[int]) -> np.ndarray:
     """The factor that discounts a count of ``r``, for each ``r`` in the spectrum; the last is 1.
 
-    Where the spectrum is too uneven for factors between 0 and 1, fewer counts are discounted.
+    Where the spectrum is too uneven for factors between 0 and 1, fewer counts are discounted, and
+    failing that it is smoothed. All factors are 1 only if the smoothed one gives none either.
+    """
+    seen = np.array(spectrum, float)
+    factors = _katz_factors(seen)
+    return factors if (factors < 1).any() else _katz_factors(_smoothed(seen))
+
+
+def _smoothed(seen: np.ndarray) -> np.ndarray:
+    """The power law that Simple Good-Turing (Gale and Sampson, 1995) fits to a spectrum.
+
+    It takes two counts that occur, and a law that falls faster than ``1 / r``; any other would raise
+    the counts. Without those, the spectrum comes back as it is.
     """
-    seen, factors = np.array(spectrum, float), np.ones(len(spectrum))
-    for limit in range(len(spectrum) - 2, 1, -1):
+    r = np.flatnonzero(seen[1:]) + 1
+    if len(r) < 2:
+        return seen
+    # Each count stands also for the half of the empty ones on either side of it.
+    around = np.concatenate([[0], r, [2 * r[-1] - r[-2]]])
+    slope, intercept = np.polyfit(np.log(r), np.log(2 * seen[r] / (around[2:] - around[:-2])), 1)
+    if slope > -1 or np.isclose(slope, -1):
+        return seen
+    return np.append(0, np.exp(intercept + slope * np.log(np.arange(1, len(seen)))))
+
+
+def _katz_factors(seen: np.ndarray) -> np.ndarray:
+    factors = np.ones(len(seen))
+    for limit in range(len(seen) - 2, 1, -1):
         if seen[1 : limit + 2].all() and (reliable := (limit + 1) * seen[limit + 1] / seen[1]) < 1:
             r = np.arange(1, limit + 1)
             found = ((r + 1) * seen[r + 1] / (r * seen[r]) - reliable) / (1 - reliable)

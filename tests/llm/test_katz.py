@@ -55,6 +55,25 @@ def test_discounts_follow_good_turing_and_free_the_share_of_singletons():
     assert (katz.good_turing([0, 5, 0, 9, 0, 0, 0]) == 1).all()
 
 
+@pytest.mark.parametrize("spectrum", [[0, 1000, 900, 140, 200, 50, 35], [0, 0, 1000, 0, 300, 0, 140]])
+def test_the_spectrum_of_doubled_texts_is_smoothed_into_discounts(spectrum):
+    factors = katz.good_turing(spectrum)
+    assert factors[1] > 0 and (np.diff(factors[1:]) > 0).all() and factors[6] == 1
+
+
+def test_doubled_texts_are_discounted_and_an_undiscounted_order_is_reported(spark, tmp_path, caplog):
+    texts = [prose(number, 20, vocabulary=300) for number in range(30)] * 2
+    plain = PlainKatz(texts, 2)
+    assert all(factors[2] < 1 for factors in plain.factors)
+    words = [*plain.followers[()], ANY_UNKNOWN_WORD]
+    assert sum(plain.probability(("<s>",), word) for word in words) == pytest.approx(1)
+    _, scores = katz.fit(documents(spark, texts), str(tmp_path / "doubled"))
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(list(map(plain.score, texts)))
+    assert "undiscounted" not in caplog.text
+    katz.fit(documents(spark, ["each word once"]), str(tmp_path / "tiny"), order=1)
+    assert "Order 1 is left undiscounted" in caplog.text
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_the_textbook_model_also_from_the_stored_tables(spark, tmp_path, order):
     texts = [prose(number, number % 25, vocabulary=3000) for number in range(120)]
