@@ -1,9 +1,11 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.scratch import Scratch
 from playmart.session import SETTINGS
 from playmart.warehouse.store import Warehouse
 from tests.awkward_data import write_awkward_dataset, write_empty_dataset
@@ -66,6 +68,20 @@ def warehouse(spark):
     return Warehouse.temporary(spark)
 
 
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """The row count of every intermediate result that the test writes to a scratch folder."""
+    counts, save = [], Scratch.save
+
+    def save_and_count(scratch, rows):
+        saved = save(scratch, rows)
+        counts.append(sum(pq.read_metadata(file).num_rows for file in saved.inputFiles()))
+        return saved
+
+    monkeypatch.setattr(Scratch, "save", save_and_count)
+    return counts
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
