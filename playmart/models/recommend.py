@@ -6,28 +6,32 @@ and any song of the catalog can be one. Votes are whole numbers, so the lists do
 the work is split.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.functions.values import or_zero
+from playmart.models.votes import add_up, count_shared, with_contenders, with_shared
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import rank_all, top_k_per_group
 from playmart.operators.rows import union_batches
 from playmart.scratch import Scratch
-from playmart.session import in_parallel, shuffle_partitions
+from playmart.session import in_parallel
 
 _PAIR = ["user", "item"]
 _ITEMS_PER_CHUNK = 10_000
-_LISTS_PER_CHUNK = 256
+# About how many entries of lists a task holds at a time.
+_ENTRIES_PER_BLOCK = 4_000_000
 # A song's point is divided among its listeners, so it needs far more votes than a hit has of those.
 _VOTES_PER_POINT = 1_000_000_000
 # Listeners that every song is taken to have beyond its own, so that a few do not count for much.
 _SHRINKAGE = 10
 # How many times further the lists are read for a user whose best songs are not yet certain.
-_DEEPENING = 8
+_DEEPENING = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,16 @@ class History:
     n_songs: int
 
 
+@dataclass(frozen=True)
+class _Election:
+    """``ballots`` has ``user``, ``list``, ``weight`` and the user's ``n_lists``; ``lists`` is made of ``n_pairs``."""
+
+    ballots: DataFrame
+    lists: DataFrame
+    n_ballots: int
+    n_pairs: int
+
+
 def listening_history(plays: DataFrame) -> History:
     scratch = Scratch(plays.sparkSession)
     matched = plays.where(F.col("song_id").isNotNull())
@@ -80,8 +94,9 @@ def recommend(history: History, k: int = 10, n_related: int = 50, basket_size: i
         raise ValueError("At least one song must be read and paired at a time.")
     spark = history.heard.sparkSession
     with Scratch(spark) as scratch:
-        ballots, entries = _related_songs(history, basket_size, scratch)
-        scored = _with_votes(_contenders(ballots, entries, history, k, n_related, scratch), ballots, entries)
+        election = _related_songs(history, n_related, basket_size, scratch)
+        settled, heavy = _contenders(election, k, n_related, scratch)
+        scored = _with_votes(settled, election, k).union(_votes_by_listeners(heavy, history))
         best = top_k_per_group(scored, ["user"], "votes", ["item"], k)
         chosen = Scratch(spark).save(best.select(*_PAIR, (F.col("votes") / _VOTES_PER_POINT).alias("score"), "rank"))
     short = history.users.join(chosen.where(F.col("rank") == k), "user", "left_anti")
@@ -107,92 +122,94 @@ def hit_rates(lists: dict[str, DataFrame], history: History, later_plays: DataFr
     return per_user.agg(F.count("*").alias("n_tested"), *rates).first().asDict()
 
 
-def _related_songs(history: History, basket_size: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Ballots ``(user, list, weight)`` and the lists' entries ``(list, item, shared, rank)``.
+def _related_songs(history: History, depth: int, basket_size: int, scratch: Scratch) -> _Election:
+    """The lists of related songs, and every user's ballots for them.
 
-    A user gives ``weight * shared`` votes to each entry of their lists. A song's list has its number,
-    and counts the listeners that it shares with others. A listener who has more pairs of songs than
-    meetings with other listeners is not paired, but is a list of their own under their negative
-    number. The votes are the same, and an account that has heard half the catalog costs no square.
+    A song's list has its number, and counts the listeners that it shares with others. A listener whose
+    pairs of songs cost more than ``depth`` entries for each meeting with another listener is not paired,
+    but is a list of their own under their negative number. The votes are the same, and an account that
+    has heard half the catalog costs no square.
     """
-    heard = history.heard
+    heard, n_heard, is_broad = history.heard, F.count("*"), F.col("is_broad")
     counted = scratch.save(lookup(heard, heard.groupBy("item").agg(F.count("*").alias("n_listeners")), "item"))
-    broad = counted.groupBy("user").agg((F.count("*") ** 2 > F.sum("n_listeners")).alias("is_broad"))
-    members = scratch.save(lookup(heard.select(*_PAIR), broad.join(history.users, "user"), "user"))
-    own = members.where("is_broad").select(F.negative("user").alias("list"), "item")
-    entries = _shared_listeners(members.where("NOT is_broad"), basket_size).union(own.withColumn("shared", F.lit(1)))
-
+    broad = (n_heard**2 > F.sum("n_listeners") * depth).alias("is_broad")
     weight = F.length(F.bin("n_plays")) * F.ceil(_VOTES_PER_POINT / (F.col("n_listeners") + _SHRINKAGE))
-    liked = counted.select(*_PAIR, weight.alias("weight"))
-    met = lookup(liked, own, "item", "inner").where(F.col("list") != F.negative("user"))
-    ballots = met.groupBy("user", "list").agg(F.sum("weight").alias("weight"))
-    ballots = ballots.unionByName(liked.withColumnRenamed("item", "list"))
-    return scratch.save(ballots), scratch.save(rank_all(scratch.save(entries), ["list"], "shared", ["item"]))
-
+    members = lookup(counted, counted.groupBy("user").agg(n_heard.alias("n_heard"), broad), "user", "inner")
+    members, paired = scratch.save_and_measure(
+        members.select(*_PAIR, weight.alias("weight"), "n_heard", "is_broad"),
+        n_pairs=or_zero(F.sum(F.when(is_broad, 1).otherwise(F.col("n_heard")))),
+    )
 
-def _shared_listeners(members: DataFrame, basket_size: int) -> DataFrame:
-    """``(list, item, shared)`` of all pairs: each basket of a user's songs meets each, in tiles."""
     basket = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("n_heard") / basket_size))
-    baskets = members.groupBy("user", basket).agg(F.collect_list("item").alias("songs")).select("user", "songs")
-    tiles = lookup(baskets, baskets.withColumnRenamed("songs", "others"), "user", "inner")
-    return (
-        _spread(tiles, "user", "songs", "others")
-        .select(F.explode("songs").alias("list"), "others")
-        .select("list", F.explode("others").alias("item"))
-        .where(F.col("list") != F.col("item"))
-        .groupBy("list", "item")
-        .agg(F.count("*").alias("shared"))
+    baskets = members.groupBy("user", "is_broad", basket).agg(F.collect_list("item").alias("items"))
+    offers = lookup(members.where(~is_broad).select(*_PAIR), baskets.select("user", "items"), "user", "inner")
+    song_list, own_list = F.col("item").alias("list"), F.negative("user").alias("list")
+    offers = offers.select(song_list, "items").union(baskets.where(is_broad).select(own_list, "items"))
+    blocks = offers.withColumn("block", _block(offers, "list", paired["n_pairs"])).groupBy("block")
+    lists = blocks.applyInArrow(count_shared, "list int, items array<int>, shared array<int>")
+
+    met = lookup(members, members.where(is_broad).select(own_list, "item"), "item", "inner")
+    ballots = met.where("list != -user").groupBy("user", "list").agg(F.sum("weight").alias("weight"))
+    ballots = ballots.union(members.select("user", song_list, "weight"))
+    ballots, cast = scratch.save_and_measure(
+        lookup(ballots, ballots.groupBy("user").agg(F.count("*").alias("n_lists")), "user"), n_ballots=F.count("*")
     )
+    return _Election(ballots, scratch.save(lists), **cast, **paired)
 
 
-def _contenders(
-    ballots: DataFrame, entries: DataFrame, history: History, k: int, depth: int, scratch: Scratch
-) -> DataFrame:
-    """``(user, item)``: every unheard song that could be among a user's ``k`` with the most votes.
+def _contenders(election: _Election, k: int, depth: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Ballots with the ``items`` that could be among their user's best ``k``, and the ballots of heavy users.
 
-    The first unread entry of a list bounds all after it (Fagin et al., 2003). A user's lists are
-    read further until they end, or until a song that is on none so far cannot reach the ``k``-th.
+    A user's lists are read further until they end, or until a song that is on none so far cannot reach
+    the ``k``-th. A user is heavy if that takes more entries than a block holds or than there are ballots.
     """
-    found, weight, unread = [], F.col("weight"), or_zero("unread")
-    chunk = F.pmod(F.xxhash64("list"), F.ceil(F.col("n_heard") / _LISTS_PER_CHUNK)).alias("chunk")
-    ballots = lookup(ballots, history.users, "user").select(*ballots.columns, chunk)
-    bounds = history.users.select("user", F.lit(0).alias("bar"))
+    ballots, n_open, settled, heavy = election.ballots, election.n_ballots, [], []
     while True:
-        following = entries.where(F.col("rank") == depth + 1).select("list", F.col("shared").alias("unread"))
-        bounded = scratch.save(lookup(ballots, following, "list"))
-        rests = bounded.groupBy("user").agg(F.sum(weight * unread).alias("rest"))
-        asked = _spread(bounded, "user", "chunk").sortWithinPartitions("user")
-        read = lookup(asked, entries.where(F.col("rank") <= depth), "list", "inner")
-        # A song gets at most its lead plus the user's rest, which is the most that an unseen song gets.
-        leads = read.groupBy(*_PAIR).agg(F.sum(weight * (F.col("shared") - unread)).alias("lead"))
-        seen = scratch.save(_unheard(_within_reach(leads, rests.join(bounds.select("user", "bar"), "user")), history))
-        leaders = _with_votes(top_k_per_group(seen, ["user"], "lead", ["item"], k), ballots, entries)
-        bars = leaders.groupBy("user").agg(F.when(F.count("*") == k, F.min("votes")).alias("bar"))
-        is_open = (F.col("rest") > 0) & (F.col("rest") >= or_zero("bar"))
-        bounds, measured = scratch.save_and_measure(rests.join(bars, "user", "left"), n_open=F.count_if(is_open))
-        found.append(_within_reach(seen, bounds.where(~is_open)).select(*_PAIR))
-        if not measured["n_open"]:
-            return union_batches(found)
-        ballots = scratch.save(lookup(ballots, bounds.where(is_open), "user", "left_semi"))
+        is_heavy = F.col("n_lists") * depth > min(election.n_ballots, _ENTRIES_PER_BLOCK)
+        asked = ballots.where(~is_heavy).withColumn("block", _block(ballots, "user", n_open * depth))
+        # A block gets each list once, however many of its users vote with it.
+        wanted = scratch.save(asked.select("block", "list").distinct())
+        heads = election.lists.withColumns({name: F.slice(name, 1, depth + 1) for name in ("items", "shared")})
+        schema = ballots.withColumn("items", F.lit(None).cast("array<int>")).schema
+        judged = _by_block(asked, wanted.join(heads, "list"), partial(with_contenders, k=k, depth=depth), schema)
+        judged, measured = scratch.save_and_measure(judged, n_open=F.count_if(F.isnull("items")))
+        settled.append(judged.where(F.size("items") > 0).drop("n_lists"))
+        heavy.append(ballots.where(is_heavy))
+        if not (n_open := measured["n_open"]):
+            return union_batches(settled), union_batches(heavy)
+        ballots = judged.where(F.isnull("items")).drop("items")
         depth *= _DEEPENING
 
 
-def _within_reach(leads: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The songs that may get as many votes as their user's ``bar``, which ``k`` songs are known to have."""
-    bounded = lookup(leads, bounds, "user", "inner")
-    return bounded.where(F.col("lead") + F.col("rest") >= or_zero("bar")).select(*leads.columns)
+def _with_votes(ballots: DataFrame, election: _Election, k: int) -> DataFrame:
+    """``(user, item, votes)`` of the contenders, from all of the user's lists, however far down they are."""
+    block = _block(ballots, "list", election.n_pairs + election.n_ballots * k)
+    schema = ballots.withColumn("shared", F.col("items")).schema
+    counts = _by_block(*(rows.withColumn("block", block) for rows in (ballots, election.lists)), with_shared, schema)
+    users = counts.withColumn("block", _block(counts, "user", election.n_ballots * k)).groupBy("block")
+    return users.applyInArrow(add_up, "user int, item int, votes bigint")
+
+
+def _votes_by_listeners(ballots: DataFrame, history: History) -> DataFrame:
+    """The same votes for all unheard songs, summed per fellow listener: a user costs two passes at most."""
+    liked = ballots.where("list > 0").select("user", F.col("list").alias("item"), "weight")
+    others = history.heard.select(F.col("user").alias("other"), "item")
+    met = lookup(liked, others, "item", "inner").where("user != other")
+    fellows = met.groupBy("user", "other").agg(F.sum("weight").alias("weight"))
+    votes = lookup(fellows, others, "other", "inner").groupBy(*_PAIR).agg(F.sum("weight").alias("votes"))
+    return _unheard(votes, history)
 
 
-def _with_votes(candidates: DataFrame, ballots: DataFrame, entries: DataFrame) -> DataFrame:
-    """``(user, item, votes)`` from all of the user's lists, however far down the song is on them."""
-    asked = lookup(_spread(candidates.select(*_PAIR), *_PAIR), ballots, "user", "inner")
-    votes = F.sum(F.col("weight") * F.col("shared")).alias("votes")
-    return lookup(asked, entries, ["list", "item"], "inner").groupBy(*_PAIR).agg(votes)
+def _block(rows: DataFrame, number: str, n_entries: int) -> Column:
+    """Users and songs are numbered by size, so dealing them in turn gives even blocks."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return F.pmod(number, max(n_entries // _ENTRIES_PER_BLOCK, 2 * n_cores))
 
 
-def _spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal out rows that are about to multiply, whose size would earn them too few tasks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def _by_block(ballots: DataFrame, lists: DataFrame, work: Callable, schema: StructType) -> DataFrame:
+    # Fresh column names keep Spark from taking two sides of one origin for an ambiguous self-join.
+    left, right = (rows.toDF(*rows.columns).groupBy("block") for rows in (ballots, lists))
+    return left.cogroup(right).applyInArrow(lambda own, listed: work(own, listed), schema)
 
 
 def _popular_unheard(users: DataFrame, history: History, k: int) -> DataFrame:

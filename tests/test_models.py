@@ -92,6 +92,15 @@ def test_a_song_still_votes_for_a_user_who_has_heard_its_closest_partners(spark)
     assert rows_of(lists, "song_id", "score") == [(60, pytest.approx(1 / 81))] * 70
 
 
+def test_ties_through_a_shared_account_do_not_cost_users_times_songs(spark, saved_rows):
+    # One account has heard all 600 songs and everybody else one, so all their unheard songs tie.
+    n_plays = np.vstack([np.ones(600, np.int64), np.eye(600, dtype=np.int64)])
+    plays = spark.createDataFrame(np.argwhere(n_plays).tolist(), "user_id bigint, song_id bigint")
+    lists = recommend.recommend(recommend.listening_history(plays))
+    assert_same_rows(lists.collect(), recommendations_by_brute_force(n_plays, 10))
+    assert sum(saved_rows) < n_plays.size / 10
+
+
 def test_hit_rates_count_only_known_users_who_return(spark):
     def plays(*pairs):
         return table(spark, "stored_plays", [{"user_id": u, "song_id": s} for u, s in pairs])
