@@ -74,8 +74,11 @@ def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(SONGS, SONGPLAYS, USERS, TIME)
     loads.load_events(warehouse, data.events)
-    plays = flag_new(warehouse.read(SONGPLAYS), data.stored(SONGPLAYS), SONGPLAYS.key)
-    return with_attributes(plays, warehouse.read, ["last_name", "user_level", "week", "weekday"])
+    plays = with_attributes(warehouse.read(SONGPLAYS), warehouse.read, ["last_name", "user_level"])
+    # The flag and the calendar share one shuffle by time.
+    plays = flag_new(plays, data.stored(SONGPLAYS), SONGPLAYS.key)
+    plays = plays.select(*SONGPLAYS.names, "is_new", "last_name", "user_level")
+    return with_attributes(plays, warehouse.read, ["week", "weekday"])
 
 
 def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

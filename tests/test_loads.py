@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from playmart import cli
+from playmart.jobs import loading
 from playmart.operators.rows import MissingColumnError
 from playmart.plans import loads, maintenance, relational, repairs, star
 from playmart.plans.events import coerce_types
@@ -25,7 +26,7 @@ from playmart.warehouse.specs import (
     refused_files,
 )
 from playmart.warehouse.store import Warehouse
-from tests.support import at, play, rows_of, table, write_files
+from tests.support import at, final_plan, play, rows_of, table, write_files
 
 CATALOG = [
     dict(zip(["song_id", "title", "duration", "artist_id", "artist_name", "artist_location"], row))
@@ -262,3 +263,10 @@ def test_the_command_line_from_reset_to_report(spark, warehouse, roots, tmp_path
 def test_the_command_line_runs_a_job_by_name(spark, data_root, tmp_path):
     cli.main(["job", "top_songs", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+@pytest.mark.parametrize("dataset", ["awkward"], indirect=True)
+def test_merged_plays_get_their_flag_and_calendar_in_one_shuffle(spark, dataset, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Two shuffles of the plays, by user and by time, and one of each dimension.
+    assert final_plan(loading.load_events(spark, dataset)).count("Exchange hashpartitioning") == 4
